@@ -26,17 +26,33 @@ def date_text(date: Column) -> Column:
     return F.date_format(date, "yyyy-MM-dd")
 
 
-def day_hash(text: Column) -> Column:
-    """32-bit Java string hash of a 10-character date text, as INT.
+def day_hash(date: Column) -> Column:
+    """32-bit Java string hash of a DATE's ``yyyy-MM-dd`` text, as INT.
 
-    ``sum(code(c_i) * 31^(9-i))`` wrapped to two's complement.  The sum is
-    computed exactly in BIGINT (each term is below 2^52) and stays inside
-    whole-stage code generation, unlike a higher-order ``aggregate``.
+    The text has digits at fixed places and ``-`` at places 4 and 7, so
+    ``sum(code(c_i) * 31^(9-i))`` is plain arithmetic on the year, month and day
+    digits (code of a digit is 48 + digit).  The sum is exact in BIGINT and the
+    expression stays small and inside whole-stage code generation.
     """
-    total = None
-    for i in range(DATE_TEXT_LENGTH):
-        term = F.ascii(F.substring(text, i + 1, 1)).cast("bigint") * F.lit(31 ** (DATE_TEXT_LENGTH - 1 - i))
-        total = term if total is None else total + term
+    year, month, day = F.year(date), F.month(date), F.dayofmonth(date)
+    digits = {
+        0: F.floor(year / 1000) % 10,
+        1: F.floor(year / 100) % 10,
+        2: F.floor(year / 10) % 10,
+        3: year % 10,
+        5: F.floor(month / 10),
+        6: month % 10,
+        8: F.floor(day / 10),
+        9: day % 10,
+    }
+    dash = ord("-")
+    zero = ord("0")
+    constant = sum(
+        (dash if i in (4, 7) else zero) * 31 ** (DATE_TEXT_LENGTH - 1 - i) for i in range(DATE_TEXT_LENGTH)
+    )
+    total = F.lit(constant).cast("bigint")
+    for i, digit in digits.items():
+        total = total + digit.cast("bigint") * F.lit(31 ** (DATE_TEXT_LENGTH - 1 - i))
     wrapped = F.pmod(total + F.lit(TWO_31), F.lit(TWO_32)) - F.lit(TWO_31)
     return wrapped.cast("int")
 
@@ -51,24 +67,31 @@ def unsigned_salt(hash_value: Column) -> Column:
     return F.pmod(hash_value, F.lit(SALT_BUCKETS))
 
 
+def _label_text(salt: int) -> str:
+    text = str(salt)
+    if len(text) >= 3:
+        return "0error|"
+    return text.rjust(3, "0") + "|"
+
+
+# Labels of the salts -29..29 in order, from the padding rule above:
+# the salt's text padded with zeros on the left to three characters, then "|";
+# text that is already three characters long (-29..-10) gives "0error|".
+SALT_LABELS = [_label_text(s) for s in range(-(SALT_BUCKETS - 1), SALT_BUCKETS)]
+
+
 def salt_label(salt: Column) -> Column:
-    """Pad the salt text to three characters and add ``|``.
+    """Key label of a salt in -29..29: ``00n|``, ``0nn|``, ``0-n|`` or ``0error|``.
 
-    0..9 give ``00n|``; 10..29 and -9..-1 give ``0nn|`` (``0-2|``); -29..-10,
-    whose text is already three characters, give ``0error|``.
+    A lookup in the 59-entry label list keeps the expression to one reference
+    of the salt, which matters because keys are inlined into pushed filters.
     """
-    text = salt.cast("string")
-    padded = (
-        F.when(F.length(text) == 1, F.concat(F.lit("00"), text))
-        .when(F.length(text) == 2, F.concat(F.lit("0"), text))
-        .otherwise(F.lit("0error"))
-    )
-    return F.concat(padded, F.lit("|"))
+    return F.element_at(F.array(*[F.lit(x) for x in SALT_LABELS]), salt + F.lit(SALT_BUCKETS))
 
 
 def date_label(date: Column) -> Column:
     """Key label of a DATE: its signed salt label."""
-    return salt_label(signed_salt(day_hash(date_text(date))))
+    return salt_label(signed_salt(day_hash(date)))
 
 
 def digest8(text: Column) -> Column:

@@ -117,7 +117,15 @@ def seed_state(spark: SparkSession, kind: StateKind, cells: DataFrame, tables: S
     write_partitioned(rows.select(*kind.schema.fieldNames()), tables.table, BUCKET, ["device_id"])
 
 
-def merge_batch(spark: SparkSession, kind: StateKind, batch: DataFrame, tables: StateTables, batch_id: str) -> None:
+def merge_batch(
+    spark: SparkSession,
+    kind: StateKind,
+    batch: DataFrame,
+    tables: StateTables,
+    batch_id: str,
+    after_data_write=None,
+    monotonic_offsets: bool = False,
+) -> None:
     """Apply one batch of the collection topic to a state table.
 
     Rejects first, then the upsert of the touched buckets, then the group's
@@ -135,10 +143,12 @@ def merge_batch(spark: SparkSession, kind: StateKind, batch: DataFrame, tables:
     upsert_partitions(
         spark, tables.table, kind.schema, BUCKET, touched, combine, f"{tables.staging}/batch={batch_id}", ["device_id"]
     )
+    if after_data_write is not None:
+        after_data_write(batch_id)
     marks = offset_marks(batch).select(
         F.lit(kind.group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
     )
-    LedgerStore(spark, tables.ledger).commit(marks)
+    LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
 
 
 def read_state(spark: SparkSession, kind: StateKind, tables: StateTables) -> DataFrame:

@@ -9,6 +9,8 @@ for the consumer group.  The reports below read the same plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,7 +50,7 @@ from fleetlog.operators.history import STORED_HISTORY_COLUMNS, history_from_log,
 from fleetlog.operators.history import in_time_range
 from fleetlog.operators.latest import latest_by_key, rank_by_time
 from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, distinct_records
-from fleetlog.operators.offsets import group_marks, offset_marks
+from fleetlog.operators.offsets import offset_marks, resume
 from fleetlog.session import new_work_dir
 from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sinks.rejects import reject_rows, write_rejects
@@ -93,13 +95,22 @@ class HistoryTables:
         self.staging = f"{self.root}/staging"
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, tables: HistoryTables, batch_id: str, group: str = HISTORY_GROUP) -> None:
+def ingest_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    tables: HistoryTables,
+    batch_id: str,
+    group: str = HISTORY_GROUP,
+    after_data_write: Callable[[str], None] | None = None,
+    monotonic_offsets: bool = False,
+) -> None:
     """Apply one batch of the history topic: rejects, history upsert, then offsets.
 
     Every step is idempotent per ``batch_id``: the rejects folder and the staging
     folder are named for the batch, and the upsert keeps the newest arrival per
     identity, so re-running a batch after any failure ends in the same tables.
-    Offsets are stored last, only after the data they cover is written.
+    Offsets are stored last, only after the data they cover is written;
+    ``after_data_write`` (if given) is called between the two with the batch id.
     """
     classified = classify_envelopes(batch)
     write_rejects(reject_rows(classified, HISTORY_JOB), tables.rejects, HISTORY_JOB, batch_id)
@@ -122,10 +133,32 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, tables: HistoryTables, b
         f"{tables.staging}/batch={batch_id}",
         HISTORY_CLUSTER,
     )
+    if after_data_write is not None:
+        after_data_write(batch_id)
     marks = offset_marks(batch).select(
         F.lit(group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
     )
-    LedgerStore(spark, tables.ledger).commit(marks)
+    LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
+
+
+def ingest_by_day(
+    spark: SparkSession,
+    log: DataFrame,
+    tables: HistoryTables,
+    group: str = HISTORY_GROUP,
+    after_data_write: Callable[[str], None] | None = None,
+) -> None:
+    """Ingest a log batch by batch (one UTC arrival day each), resuming from the ledger.
+
+    Each batch reads only what the group's ledger says is unprocessed, so a
+    restart after a failure re-reads exactly the batch whose offsets were not
+    stored, and the idempotent upsert makes the replay change nothing.
+    """
+    days = [r.d for r in log.select(utc_date(F.col("timestamp")).alias("d")).distinct().orderBy("d").collect()]
+    store = LedgerStore(spark, tables.ledger)
+    for day in days:
+        pending = resume(log.where(utc_date(F.col("timestamp")) == F.lit(day)), store.read(), group)
+        ingest_batch(spark, pending, tables, f"day-{day.isoformat()}", group, after_data_write)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -271,7 +304,7 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def day_salts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signed day salt and key label of every event date in the history table."""
     dates = _accepted(spark, tables_dir).select(utc_date(F.col("event_time")).alias("event_date")).distinct()
-    h = day_hash(date_text(F.col("event_date")))
+    h = day_hash(F.col("event_date"))
     return dates.select(
         "event_date",
         date_text(F.col("event_date")).alias("date_text"),

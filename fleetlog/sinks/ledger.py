@@ -9,6 +9,7 @@ a crash mid-write leaves the previous version current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlog.operators.offsets import LEDGER_KEY, merge_ledger
 from fleetlog.sinks.files import is_complete, list_dirs
@@ -46,7 +47,15 @@ class LedgerStore:
             f"{self.root}/{VERSION_PREFIX}{nxt:08d}"
         )
 
-    def commit(self, updates: DataFrame) -> None:
-        """Replace or add the rows named by ``updates`` in one new version."""
-        merged = merge_ledger(self.read(), updates)
-        self.replace(merged)
+    def commit(self, updates: DataFrame, monotonic: bool = False) -> None:
+        """Replace or add the rows named by ``updates`` in one new version.
+
+        ``monotonic`` keeps the greater of the stored and the new offset, for
+        consumers whose batches may reach a partition out of offset order.
+        """
+        if monotonic:
+            current = self.read().select(*LEDGER_KEY, F.col("until_offset").alias("__old"))
+            updates = updates.join(current, LEDGER_KEY, "left").select(
+                *LEDGER_KEY, F.greatest(F.col("until_offset"), F.coalesce(F.col("__old"), F.col("until_offset"))).alias("until_offset")
+            )
+        self.replace(merge_ledger(self.read(), updates))
