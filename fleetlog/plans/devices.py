@@ -114,7 +114,7 @@ class StateTables:
 def seed_state(spark: SparkSession, kind: StateKind, cells: DataFrame, tables: StateTables) -> None:
     """Write the stored rows read from cells as the initial state table."""
     rows = kind.stored(cells).withColumn(BUCKET, device_bucket(tables.buckets))
-    write_partitioned(rows.select(*kind.schema.fieldNames()), tables.table, BUCKET, ["device_id"])
+    write_partitioned(rows.select(*kind.schema.fieldNames()), tables.table, BUCKET, ["device_id"], by_range=False)
 
 
 def merge_batch(
@@ -141,7 +141,8 @@ def merge_batch(
         return merged.withColumn(BUCKET, device_bucket(tables.buckets))
 
     upsert_partitions(
-        spark, tables.table, kind.schema, BUCKET, touched, combine, f"{tables.staging}/batch={batch_id}", ["device_id"]
+        spark, tables.table, kind.schema, BUCKET, touched, combine, f"{tables.staging}/batch={batch_id}", ["device_id"],
+        by_range=False,
     )
     if after_data_write is not None:
         after_data_write(batch_id)

@@ -141,24 +141,32 @@ def ingest_batch(
     LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
 
 
-def ingest_by_day(
+BATCH_DAYS = 7
+
+
+def ingest_in_batches(
     spark: SparkSession,
     log: DataFrame,
     tables: HistoryTables,
     group: str = HISTORY_GROUP,
+    batch_days: int = BATCH_DAYS,
     after_data_write: Callable[[str], None] | None = None,
 ) -> None:
-    """Ingest a log batch by batch (one UTC arrival day each), resuming from the ledger.
+    """Ingest a log batch by batch (``batch_days`` UTC arrival days each), resuming from the ledger.
 
     Each batch reads only what the group's ledger says is unprocessed, so a
     restart after a failure re-reads exactly the batch whose offsets were not
-    stored, and the idempotent upsert makes the replay change nothing.
+    stored, and the idempotent upsert makes the replay change nothing.  Batches
+    with nothing left to read are skipped.
     """
-    days = [r.d for r in log.select(utc_date(F.col("timestamp")).alias("d")).distinct().orderBy("d").collect()]
+    day_no = F.floor(F.unix_seconds(F.col("timestamp")) / F.lit(86400 * batch_days)).cast("bigint")
+    windows = [r.w for r in log.select(day_no.alias("w")).distinct().orderBy("w").collect()]
     store = LedgerStore(spark, tables.ledger)
-    for day in days:
-        pending = resume(log.where(utc_date(F.col("timestamp")) == F.lit(day)), store.read(), group)
-        ingest_batch(spark, pending, tables, f"day-{day.isoformat()}", group, after_data_write)
+    for w in windows:
+        pending = resume(log.where(day_no == F.lit(w)), store.read(), group)
+        if pending.isEmpty():
+            continue
+        ingest_batch(spark, pending, tables, f"window-{w}", group, after_data_write)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -34,15 +34,23 @@ def write_partitioned(
     partition_col: str,
     cluster_by: Sequence[str] = (),
     dynamic: bool = False,
+    by_range: bool = True,
 ) -> None:
     """Write ``df`` partitioned by ``partition_col``.
 
-    Rows are range-partitioned on the partition column and ``cluster_by`` and
-    sorted within tasks, so each task writes few files per partition and each
-    file covers a narrow key range (tight min/max statistics for pushdown).
+    With ``by_range`` rows are range-partitioned on the partition column and
+    ``cluster_by``, so a large partition (one busy day) is split over many
+    tasks, each task writes few files, and each file covers a narrow key range
+    (tight min/max statistics for pushdown).  Otherwise rows are hashed on the
+    partition column: right for many small partitions such as hash buckets.
+    Rows are sorted within tasks either way.
     """
     order = [partition_col, *cluster_by]
-    shaped = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
+    if by_range:
+        shaped = df.repartitionByRange(*[F.col(c) for c in order])
+    else:
+        shaped = df.repartition(F.col(partition_col))
+    shaped = shaped.sortWithinPartitions(*order)
     writer = shaped.write.mode("overwrite").partitionBy(partition_col)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -58,6 +66,7 @@ def upsert_partitions(
     combine: Callable[[DataFrame | None], DataFrame],
     staging: str,
     cluster_by: Sequence[str] = (),
+    by_range: bool = True,
 ) -> None:
     """Replace the ``touched`` partitions of ``target`` with ``combine(existing)``.
 
@@ -66,15 +75,15 @@ def upsert_partitions(
     (``None`` for a new table) and returns their full new content.
     """
     if not is_complete(spark, target):
-        write_partitioned(combine(None).select(*schema.fieldNames()), target, partition_col, cluster_by)
+        write_partitioned(combine(None).select(*schema.fieldNames()), target, partition_col, cluster_by, by_range=by_range)
         return
     if not is_complete(spark, staging):
         keys = bounded_broadcast(touched.distinct(), MAX_TOUCHED_PARTITIONS)
         existing = read_stored(spark, target, schema).join(keys, partition_col, "left_semi")
         merged = combine(existing).select(*schema.fieldNames())
-        write_partitioned(merged, staging, partition_col, cluster_by)
+        write_partitioned(merged, staging, partition_col, cluster_by, by_range=by_range)
     staged = read_stored(spark, staging, schema)
-    write_partitioned(staged, target, partition_col, cluster_by, dynamic=True)
+    write_partitioned(staged, target, partition_col, cluster_by, dynamic=True, by_range=by_range)
 
 
 def replace_partition(df: DataFrame, target: str, partition_col: str, cluster_by: Sequence[str] = ()) -> None:

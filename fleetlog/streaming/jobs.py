@@ -45,7 +45,13 @@ def start_history_stream(
     """History ingest per micro-batch: rejects, history upsert, then offsets."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        ingest_batch(spark, batch, tables, f"epoch-{epoch_id}", after_data_write=after_data_write, monotonic_offsets=True)
+        # A micro-batch is bounded by the trigger's rate limit and is read by
+        # several writes, so it is kept for the length of the batch.
+        batch.persist()
+        try:
+            ingest_batch(spark, batch, tables, f"epoch-{epoch_id}", after_data_write=after_data_write, monotonic_offsets=True)
+        finally:
+            batch.unpersist()
 
     return _start(log_stream, process, checkpoint, trigger, "history_stream")
 
@@ -65,7 +71,11 @@ def start_state_stream(
         seed_state(spark, kind, cells, tables)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(spark, kind, batch, tables, f"epoch-{epoch_id}", after_data_write, monotonic_offsets=True)
+        batch.persist()
+        try:
+            merge_batch(spark, kind, batch, tables, f"epoch-{epoch_id}", after_data_write, monotonic_offsets=True)
+        finally:
+            batch.unpersist()
 
     return _start(log_stream, process, checkpoint, trigger, f"{kind.name}_stream")
 
