@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetlog.functions.envelope import MSG_FIELDS, is_json_object, is_missing_time, parse_data, parse_outer
 from fleetlog.functions.keys import row_key
 from fleetlog.functions.times import parse_utc_time, utc_date
-from fleetlog.operators.logs import with_arrival
+from fleetlog.operators.logs import with_arrival, with_computed
 
 TS_TYPE = "ts"
 PARSED_COLUMNS = [
@@ -40,19 +40,23 @@ def parse_envelopes(log: DataFrame) -> DataFrame:
 
     ``parsed`` is true when the value is a JSON object; otherwise every parsed
     column is NULL.  Leaves come back exactly as sent after JSON unescaping.
+    Each value is parsed once: the outer envelope, then the data object.
     """
-    outer = parse_outer(F.col("value"))
-    staged = log.withColumn("__outer", outer).withColumn("parsed", is_json_object(F.col("__outer")))
-    ok = F.col("parsed")
-    staged = staged.withColumn("__data", F.when(ok, parse_data(F.col("__outer.data"))))
+    staged = with_computed(log, __outer=parse_outer(F.col("value")))
+    ok = is_json_object(F.col("__outer"))
+    staged = with_computed(
+        staged,
+        parsed=ok,
+        msg_type=F.when(ok, F.col("__outer.type")),
+        data_json=F.when(ok, F.col("__outer.data")),
+        __data=F.when(ok, parse_data(F.col("__outer.data"))),
+    )
     msg = F.col("__data.content.msg")
     cols = [
-        F.when(ok, F.col("__outer.type")).alias("msg_type"),
         F.col("__data.businessSysId").alias("business_sys_id"),
         *[msg.getField(src).alias(dst) for src, dst in MSG_FIELDS.items()],
-        F.when(ok, F.col("__outer.data")).alias("data_json"),
     ]
-    return staged.select(*[c for c in log.columns], "parsed", *cols)
+    return staged.select(*log.columns, "parsed", "msg_type", *cols, "data_json")
 
 
 def is_ts_type(msg_type) -> F.Column:
@@ -62,11 +66,9 @@ def is_ts_type(msg_type) -> F.Column:
 def resolve_event_time(parsed: DataFrame) -> DataFrame:
     """Add ``event_text``, ``fallback`` and ``event_time`` (UTC)."""
     fallback = is_missing_time(F.col("device_time"))
-    return (
-        parsed.withColumn("fallback", fallback)
-        .withColumn("event_text", F.when(fallback, F.col("service_time")).otherwise(F.col("device_time")))
-        .withColumn("event_time", parse_utc_time(F.col("event_text")))
-    )
+    text = F.when(fallback, F.col("service_time")).otherwise(F.col("device_time"))
+    staged = with_computed(parsed, fallback=fallback, event_text=text)
+    return with_computed(staged, event_time=parse_utc_time(F.col("event_text")))
 
 
 def classify_envelopes(log: DataFrame) -> DataFrame:
@@ -87,8 +89,9 @@ def classify_envelopes(log: DataFrame) -> DataFrame:
         )
         .when(F.col("event_time").isNull(), F.lit("bad_time"))
     )
-    status = F.when(reason.isNotNull(), F.lit("rejected")).when(ts, F.lit("kept")).otherwise(F.lit("dropped"))
-    return df.withColumn("reason", reason).withColumn("status", status)
+    staged = with_computed(df, reason=reason)
+    status = F.when(F.col("reason").isNotNull(), F.lit("rejected")).when(ts, F.lit("kept")).otherwise(F.lit("dropped"))
+    return staged.withColumn("status", status)
 
 
 def accepted_readings(log: DataFrame) -> DataFrame:

@@ -37,3 +37,16 @@ def with_arrival(df: DataFrame) -> DataFrame:
 def arrival_order() -> list[Column]:
     """Ordering columns of arrival, most significant first."""
     return [F.col(c) for c in ARRIVAL_COLUMNS]
+
+
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` computed exactly once per row.
+
+    The optimizer pushes a filter below the projection that defines the
+    columns it tests, and does so by copying each column's expression into the
+    filter; a JSON parse referenced ten times would then run ten times per
+    record.  Producing the columns from a one-row generator keeps later filters
+    on the generated attributes, so each expression is evaluated once.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(row)))

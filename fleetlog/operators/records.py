@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlog.functions.envelope import PAYLOAD_FIELDS, is_json_object, parse_payload
 from fleetlog.functions.fields import REQUIRED_FIELDS, field, is_device_msg, split_fields, to_double
 from fleetlog.functions.times import parse_utc_time
-from fleetlog.operators.logs import with_arrival
+from fleetlog.operators.logs import with_arrival, with_computed
 
 POSITION_VALUES = ["device_time", "service_time", "longitude", "latitude"]
 POSITION_COLUMNS = ["device_id", *POSITION_VALUES]
@@ -37,14 +37,16 @@ PROFILE_COLUMNS = ["device_id", *PROFILE_VALUES]
 
 
 def _with_position_fields(df: DataFrame) -> DataFrame:
+    staged = with_computed(df, __parts=split_fields(F.col("value")))
     parts = F.col("__parts")
-    return (
-        df.withColumn("field_count", F.size(parts))
-        .withColumn("device_id", field(parts, "device_id"))
-        .withColumn("device_time", parse_utc_time(field(parts, "device_time")))
-        .withColumn("service_time", parse_utc_time(field(parts, "service_time")))
-        .withColumn("longitude", to_double(field(parts, "longitude")))
-        .withColumn("latitude", to_double(field(parts, "latitude")))
+    return with_computed(
+        staged,
+        field_count=F.size(parts),
+        device_id=field(parts, "device_id"),
+        device_time=parse_utc_time(field(parts, "device_time")),
+        service_time=parse_utc_time(field(parts, "service_time")),
+        longitude=to_double(field(parts, "longitude")),
+        latitude=to_double(field(parts, "latitude")),
     )
 
 
@@ -54,14 +56,14 @@ def _short(df_count) -> F.Column:
 
 def classify_positions(log: DataFrame) -> DataFrame:
     """Every record with position columns, ``status`` (kept/rejected) and ``reason``."""
-    df = _with_position_fields(log.withColumn("__parts", split_fields(F.col("value"))))
+    df = _with_position_fields(log)
     reason = (
         F.when(_short(F.col("field_count")), F.lit("short_record"))
         .when(F.col("device_id") == F.lit(""), F.lit("missing_key"))
         .when(F.col("device_time").isNull(), F.lit("bad_time"))
     )
     return (
-        df.withColumn("reason", reason)
+        with_computed(df, reason=reason)
         .withColumn("status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")))
         .drop("__parts")
     )
@@ -74,8 +76,8 @@ def classify_profiles(log: DataFrame) -> DataFrame:
     status ``dropped``.
     """
     parts = F.col("__parts")
-    df = _with_position_fields(log.withColumn("__parts", split_fields(F.col("value"))))
-    df = df.withColumn("__payload", parse_payload(field(parts, "payload")))
+    df = _with_position_fields(log)
+    df = with_computed(df, __payload=parse_payload(field(parts, "payload")), __msg=is_device_msg(parts))
     pay = F.col("__payload")
     df = df.select(
         "*",
@@ -84,7 +86,7 @@ def classify_profiles(log: DataFrame) -> DataFrame:
         field(parts, "router_type").alias("router_type"),
         *[F.when(is_json_object(pay), pay.getField(src)).alias(dst) for src, dst in PAYLOAD_FIELDS.items()],
     )
-    msg = is_device_msg(parts)
+    msg = F.col("__msg")
     reason = (
         F.when(~msg, F.lit(None))
         .when(_short(F.col("field_count")), F.lit("short_record"))
@@ -92,8 +94,9 @@ def classify_profiles(log: DataFrame) -> DataFrame:
         .when(F.col("device_id") == F.lit(""), F.lit("missing_key"))
         .when(F.col("device_time").isNull(), F.lit("bad_time"))
     )
-    status = F.when(reason.isNotNull(), F.lit("rejected")).when(msg, F.lit("kept")).otherwise(F.lit("dropped"))
-    return df.withColumn("reason", reason).withColumn("status", status).drop("__parts", "__payload")
+    staged = with_computed(df, reason=reason)
+    status = F.when(F.col("reason").isNotNull(), F.lit("rejected")).when(msg, F.lit("kept")).otherwise(F.lit("dropped"))
+    return staged.withColumn("status", status).drop("__parts", "__payload", "__msg")
 
 
 def position_candidates(log: DataFrame) -> DataFrame:
