@@ -10,14 +10,14 @@ id, so a micro-batch rewrites only the buckets it touches.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlog.functions.fields import RECORD_FIELDS, field, is_device_msg, split_fields
-from fleetlog.functions.times import SECONDS_PER_HOUR, utc_date, utc_text
+from fleetlog.functions.times import SECONDS_PER_HOUR, utc_date, utc_literal, utc_text
 from fleetlog.operators.cells import INFO_FAMILY, PROFILE_QUALIFIERS, cells_to_rows, rows_to_cells
 from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, distinct_records
 from fleetlog.operators.offsets import offset_marks
@@ -142,7 +142,7 @@ def merge_batch(
 
     upsert_partitions(
         spark, tables.table, kind.schema, BUCKET, touched, combine, f"{tables.staging}/batch={batch_id}", ["device_id"],
-        by_range=False,
+        by_range=False, touched_bound=tables.buckets,
     )
     if after_data_write is not None:
         after_data_write(batch_id)
@@ -192,6 +192,13 @@ def arrival_days(log: DataFrame) -> list[date]:
     return [r.d for r in days.collect()]
 
 
+def arrived_on(day: date) -> F.Column:
+    """Records that arrived on a UTC day, as a timestamp range the scan can use."""
+    start = utc_literal(f"{day.isoformat()} 00:00:00")
+    end = utc_literal(f"{(day + timedelta(days=1)).isoformat()} 00:00:00")
+    return (F.col("timestamp") >= start) & (F.col("timestamp") < end)
+
+
 def fold_by_day(spark: SparkSession, kind: StateKind, log: DataFrame, cells: DataFrame, root: str) -> StateTables:
     """Apply a log to the stored state one UTC arrival day at a time.
 
@@ -201,7 +208,7 @@ def fold_by_day(spark: SparkSession, kind: StateKind, log: DataFrame, cells: Dat
     tables = StateTables(root)
     seed_state(spark, kind, cells, tables)
     for day in arrival_days(log):
-        batch = log.where(utc_date(F.col("timestamp")) == F.lit(day))
+        batch = log.where(arrived_on(day))
         merge_batch(spark, kind, batch, tables, day.isoformat())
     return tables
 

@@ -35,6 +35,7 @@ def write_partitioned(
     cluster_by: Sequence[str] = (),
     dynamic: bool = False,
     by_range: bool = True,
+    reshuffle: bool = True,
 ) -> None:
     """Write ``df`` partitioned by ``partition_col``.
 
@@ -43,14 +44,16 @@ def write_partitioned(
     tasks, each task writes few files, and each file covers a narrow key range
     (tight min/max statistics for pushdown).  Otherwise rows are hashed on the
     partition column: right for many small partitions such as hash buckets.
-    Rows are sorted within tasks either way.
+    Rows are sorted within tasks either way.  ``reshuffle=False`` writes rows
+    as they are laid out, for input that is already clustered (a staged copy).
     """
     order = [partition_col, *cluster_by]
-    if by_range:
-        shaped = df.repartitionByRange(*[F.col(c) for c in order])
+    if not reshuffle:
+        shaped = df
+    elif by_range:
+        shaped = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
     else:
-        shaped = df.repartition(F.col(partition_col))
-    shaped = shaped.sortWithinPartitions(*order)
+        shaped = df.repartition(F.col(partition_col)).sortWithinPartitions(*order)
     writer = shaped.write.mode("overwrite").partitionBy(partition_col)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -67,23 +70,31 @@ def upsert_partitions(
     staging: str,
     cluster_by: Sequence[str] = (),
     by_range: bool = True,
+    touched_bound: int | None = None,
 ) -> None:
     """Replace the ``touched`` partitions of ``target`` with ``combine(existing)``.
 
     ``touched`` has one column, ``partition_col``, naming the partitions the
     batch writes.  ``combine`` receives the stored rows of those partitions
     (``None`` for a new table) and returns their full new content.
+    ``touched_bound`` states a known upper bound on distinct partitions (such
+    as a bucket count); within the broadcast limit it saves the size check.
+    The staged copy is already clustered, so publishing it moves no rows
+    between tasks.
     """
     if not is_complete(spark, target):
         write_partitioned(combine(None).select(*schema.fieldNames()), target, partition_col, cluster_by, by_range=by_range)
         return
     if not is_complete(spark, staging):
-        keys = bounded_broadcast(touched.distinct(), MAX_TOUCHED_PARTITIONS)
+        if touched_bound is not None and touched_bound <= MAX_TOUCHED_PARTITIONS:
+            keys = F.broadcast(touched.distinct())
+        else:
+            keys = bounded_broadcast(touched.distinct(), MAX_TOUCHED_PARTITIONS)
         existing = read_stored(spark, target, schema).join(keys, partition_col, "left_semi")
         merged = combine(existing).select(*schema.fieldNames())
         write_partitioned(merged, staging, partition_col, cluster_by, by_range=by_range)
     staged = read_stored(spark, staging, schema)
-    write_partitioned(staged, target, partition_col, cluster_by, dynamic=True, by_range=by_range)
+    write_partitioned(staged, target, partition_col, cluster_by, dynamic=True, reshuffle=False)
 
 
 def replace_partition(df: DataFrame, target: str, partition_col: str, cluster_by: Sequence[str] = ()) -> None:
