@@ -125,19 +125,22 @@ def merge_batch(
     batch_id: str,
     after_data_write=None,
     monotonic_offsets: bool = False,
+    seed: DataFrame | None = None,
 ) -> None:
     """Apply one batch of the collection topic to a state table.
 
     Rejects first, then the upsert of the touched buckets, then the group's
     offsets.  Re-running a batch gives the same tables: the staging folder is
     named for the batch and the merge keeps the arrival order with each row.
+    ``seed`` (stored rows, typed) stands in for the table when none exists yet,
+    so a first run writes the table once.
     """
     write_rejects(reject_rows(kind.classify(batch), kind.name), tables.rejects, kind.name, batch_id)
     cand = kind.candidates(batch)
     touched = cand.select(device_bucket(tables.buckets).alias(BUCKET))
 
     def combine(existing: DataFrame | None) -> DataFrame:
-        merged = kind.merge(cand, existing)
+        merged = kind.merge(cand, existing if existing is not None else seed)
         return merged.withColumn(BUCKET, device_bucket(tables.buckets))
 
     upsert_partitions(
@@ -160,11 +163,10 @@ def read_state(spark: SparkSession, kind: StateKind, tables: StateTables) -> Dat
 def run_state_merge(
     spark: SparkSession, kind: StateKind, log: DataFrame, cells: DataFrame, ledger: DataFrame, root: str
 ) -> StateTables:
-    """Seed a state table from cells and merge a whole log into it."""
+    """Merge a whole log into the stored state read from cells, writing the table once."""
     tables = StateTables(root)
     LedgerStore(spark, tables.ledger).replace(ledger)
-    seed_state(spark, kind, cells, tables)
-    merge_batch(spark, kind, log, tables, "full")
+    merge_batch(spark, kind, log, tables, "full", seed=kind.stored(cells))
     return tables
 
 

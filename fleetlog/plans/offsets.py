@@ -22,7 +22,7 @@ from fleetlog.operators.offsets import (
     resume,
     starting_offsets,
 )
-from fleetlog.plans.devices import POSITIONS, PROFILES, StateTables, merge_batch, seed_state
+from fleetlog.plans.devices import POSITIONS, PROFILES, StateTables, merge_batch
 from fleetlog.plans.history import HISTORY_GROUP, HistoryTables, ingest_batch
 from fleetlog.session import new_work_dir
 from fleetlog.sinks.ledger import LedgerStore
@@ -147,8 +147,7 @@ def run_ingest_jobs(spark: SparkSession, tables_dir: str, root: str) -> LedgerSt
     for kind in (POSITIONS, PROFILES):
         tables = StateTables(f"{root}/{kind.name}-job")
         tables.ledger = ledger.root
-        seed_state(spark, kind, cells, tables)
-        merge_batch(spark, kind, records, tables, "full")
+        merge_batch(spark, kind, records, tables, "full", seed=kind.stored(cells))
     return ledger
 
 

@@ -93,12 +93,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that yields fewer tasks than the session's parallelism.
+
+    Parsing a log is the CPU-heavy step of every job.  A log stored in a few
+    large row groups scans in a few tasks, leaving cores idle during the
+    parse; such a scan is redistributed round-robin first.  A log of many
+    files already yields enough tasks and is left as it is (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def envelope_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "envelope_log")
+    return spread(read_table(spark, tables_dir, "envelope_log"))
 
 
 def record_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "record_log")
+    return spread(read_table(spark, tables_dir, "record_log"))
 
 
 def state_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
