@@ -17,8 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.functions.times import SECONDS_PER_HOUR
+from fleetlog.operators.joins import bounded_broadcast
 
 HOUR = "__hour"
+# Request-hours shipped to every task when broadcast; beyond it both sides shuffle.
+MAX_BROADCAST_REQUEST_HOURS = 2_000_000
 
 
 def hour_of(seconds: Column) -> Column:
@@ -45,7 +48,10 @@ def range_join(
     """Pairs of ``requests`` and ``rows`` equal on ``keys`` with ``exact`` true.
 
     ``exact`` must imply ``start_seconds <= row_seconds < end_seconds``.
+    The expanded requests are broadcast only when their row count is within
+    a fixed bound (requests are few next to readings); otherwise the join
+    shuffles both sides on ``(keys, hour)``.
     """
-    left = expand_hours(requests, start_seconds, end_seconds)
+    left = bounded_broadcast(expand_hours(requests, start_seconds, end_seconds), MAX_BROADCAST_REQUEST_HOURS)
     right = rows.withColumn(HOUR, hour_of(row_seconds))
     return left.join(right, [*keys, HOUR]).where(exact).drop(HOUR)

@@ -107,3 +107,24 @@ def position_candidates(log: DataFrame) -> DataFrame:
 def profile_candidates(log: DataFrame) -> DataFrame:
     """Accepted device-message records with arrival order."""
     return with_arrival(classify_profiles(log).where(F.col("status") == "kept"))
+
+
+def classify_record_jobs(log: DataFrame) -> DataFrame:
+    """One pass over the collection topic with the verdict of both consuming jobs.
+
+    Adds ``jobs``: an array of ``(job, status, reason)`` for the ``position``
+    and ``profile`` jobs, so reports over both jobs split and parse each record
+    once.
+    """
+    prof = classify_profiles(log)
+    pos_reason = (
+        F.when(_short(F.col("field_count")), F.lit("short_record"))
+        .when(F.col("device_id") == F.lit(""), F.lit("missing_key"))
+        .when(F.col("device_time").isNull(), F.lit("bad_time"))
+    )
+    pos_status = F.when(pos_reason.isNull(), F.lit("kept")).otherwise(F.lit("rejected"))
+    jobs = F.array(
+        F.struct(F.lit("position").alias("job"), pos_status.alias("status"), pos_reason.alias("reason")),
+        F.struct(F.lit("profile").alias("job"), F.col("status"), F.col("reason")),
+    )
+    return prof.withColumn("jobs", jobs)

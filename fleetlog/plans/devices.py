@@ -39,7 +39,7 @@ from fleetlog.operators.state import (
     stored_positions,
     stored_profiles,
 )
-from fleetlog.session import new_work_dir
+from fleetlog.session import checkpoint_root, new_work_dir
 from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sinks.rejects import reject_rows, write_rejects
 from fleetlog.sinks.tables import read_stored, upsert_partitions, write_partitioned
@@ -303,7 +303,10 @@ STALE_AFTER_SECONDS = 24 * SECONDS_PER_HOUR
 
 def stale_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices whose position is over a day older than the newest position of any device."""
-    merged = merged_positions(spark, tables_dir).select("device_id", "device_time")
+    # One row per device, cut from its lineage so the newest time below reads
+    # it instead of merging the topic again.
+    checkpoint_root(spark)
+    merged = merged_positions(spark, tables_dir).select("device_id", "device_time").checkpoint()
     newest = merged.select(F.max(F.unix_micros(F.col("device_time")))).scalar()
     behind = (newest - F.unix_micros(F.col("device_time"))) / F.lit(1_000_000.0 * SECONDS_PER_HOUR)
     return merged.where(F.col("device_time").isNotNull()).select("device_id", "device_time", behind.alias("hours_behind")).where(

@@ -355,14 +355,15 @@ def digest_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def identity_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Identities carried by two or more different message texts, with the kept record."""
-    acc = _accepted(spark, tables_dir)
-    # Identities reached by one record only cannot be overwritten: find the
-    # others first without moving message text, then look at their texts.
-    multi = acc.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2).drop("__n")
-    cand = acc.join(multi, IDENTITY, "left_semi")
-    out = cand.groupBy(*IDENTITY).agg(
-        F.count_distinct("value").alias("versions"),
+    """Identities carried by two or more different message texts, with the kept record.
+
+    Texts are compared by their 128-bit MD5 digest, so message text never
+    crosses the network; identities are small groups, and the single
+    aggregation combines map-side.
+    """
+    acc = _accepted(spark, tables_dir).select(*IDENTITY, "device_id", "topic", "partition", "offset", *ARRIVAL_COLUMNS, F.md5("value").alias("__text"))
+    out = acc.groupBy(*IDENTITY).agg(
+        F.count_distinct("__text").alias("versions"),
         F.count_distinct("device_id").alias("devices"),
         F.max_by(F.struct("topic", "partition", "offset"), F.struct(*arrival_order())).alias("__kept"),
     )

@@ -24,7 +24,7 @@ from fleetlog.operators.offsets import (
 )
 from fleetlog.plans.devices import POSITIONS, PROFILES, StateTables, merge_batch
 from fleetlog.plans.history import HISTORY_GROUP, HistoryTables, ingest_batch
-from fleetlog.session import new_work_dir
+from fleetlog.session import checkpoint_root, new_work_dir
 from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sources.tables import envelope_log, offset_ledger, record_log, state_cells
 
@@ -76,20 +76,25 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records, key spread and arrival span per partition, with its share of the topic."""
+    """Records, key spread and arrival span per partition, with its share of the topic.
+
+    Distinct records are counted per (partition, key) first, which combines
+    map-side even for a hot key, and then per partition.
+    """
     rows = distinct_records(_both_logs(spark, tables_dir, *RECORD_ID, "key", "timestamp"))
-    keys = rows.where(F.col("key").isNotNull()).groupBy("topic", "partition", "key").agg(F.count(F.lit(1)).alias("__n"))
-    per_part = rows.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
-        F.min("timestamp").alias("first_arrival"),
-        F.max("timestamp").alias("last_arrival"),
+    per_key = rows.groupBy("topic", "partition", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
+    )
+    per_part = per_key.groupBy("topic", "partition").agg(
+        F.sum("n").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("null_keys"),
+        F.count("key").alias("distinct_keys"),
+        F.min("lo").alias("first_arrival"),
+        F.max("hi").alias("last_arrival"),
     )
-    distinct_keys = keys.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("distinct_keys"))
-    out = per_part.join(distinct_keys, ["topic", "partition"], "left").fillna(0, ["distinct_keys"])
     # One row per topic partition: the topic total is a window over a small table.
     share = F.col("records") / F.sum("records").over(Window.partitionBy("topic"))
-    return out.select("topic", "partition", "records", share.alias("share"), "null_keys", "distinct_keys", "first_arrival", "last_arrival")
+    return per_part.select("topic", "partition", "records", share.alias("share"), "null_keys", "distinct_keys", "first_arrival", "last_arrival")
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,9 +170,12 @@ def heavy_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     Counting per key is an aggregation with map-side combine, so a hot key
     costs one partial row per task; the total is a scalar subquery.
     """
+    checkpoint_root(spark)
     rows = distinct_records(_both_logs(spark, tables_dir, *RECORD_ID, "key").where(F.col("key").isNotNull()))
-    per_key = rows.groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
-    total = rows.select(F.count(F.lit(1))).scalar()
+    # One row per key, cut from its lineage so the total below reads it
+    # instead of recounting the logs.
+    per_key = rows.groupBy("key").agg(F.count(F.lit(1)).alias("messages")).checkpoint()
+    total = per_key.select(F.sum("messages")).scalar()
     return per_key.where(F.col("messages") > total * F.lit(HEAVY_SHARE)).select(
         "key", "messages", (F.col("messages") / total).alias("share")
     )

@@ -1,41 +1,40 @@
-"""Data-quality jobs: the rejects of every consuming job, and their daily summary."""
+"""Data-quality jobs: the rejects of every consuming job, and their daily summary.
+
+Each log is classified in one pass: the history topic for the ``history``
+job, the collection topic for the ``position`` and ``profile`` jobs at once.
+Copies of a record are removed on its identity after classification, on a
+narrow projection.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlog.functions.fields import is_device_msg, split_fields
 from fleetlog.operators.envelopes import classify_envelopes
-from fleetlog.operators.logs import RECORD_ID, distinct_records
-from fleetlog.operators.records import classify_positions, classify_profiles
+from fleetlog.operators.logs import RECORD_ID
+from fleetlog.operators.records import classify_record_jobs
 from fleetlog.session import new_work_dir
-from fleetlog.sinks.rejects import REJECT_COLUMNS, reject_rows, write_rejects
+from fleetlog.sinks.rejects import REJECT_COLUMNS, write_rejects
 from fleetlog.sources.tables import envelope_log, record_log
 
-# Consuming job -> (log it reads, classifier).
-JOBS = {
-    "history": ("envelope_log", classify_envelopes),
-    "position": ("record_log", classify_positions),
-    "profile": ("record_log", classify_profiles),
-}
-
 
-def _log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return (envelope_log if name == "envelope_log" else record_log)(spark, tables_dir).select(*RECORD_ID, "timestamp", "value")
+def verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(job, topic, partition, offset, value, status, reason)`` for every job and distinct record."""
+    env = classify_envelopes(envelope_log(spark, tables_dir).select(*RECORD_ID, "timestamp", "value")).select(
+        F.lit("history").alias("job"), *RECORD_ID, "value", "status", "reason"
+    )
+    rec = classify_record_jobs(record_log(spark, tables_dir).select(*RECORD_ID, "timestamp", "value"))
+    rec = rec.select(*RECORD_ID, "value", F.explode("jobs").alias("v")).select(
+        F.col("v.job").alias("job"), *RECORD_ID, "value", F.col("v.status").alias("status"), F.col("v.reason").alias("reason")
+    )
+    return env.unionByName(rec)
 
 
 def all_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected record of every job, one row per job and record."""
-    out = None
-    for job, (log_name, classify) in JOBS.items():
-        rej = reject_rows(classify(_log(spark, tables_dir, log_name)), job)
-        out = rej if out is None else out.unionByName(rej)
-    return distinct_records_per_job(out)
-
-
-def distinct_records_per_job(rejects: DataFrame) -> DataFrame:
-    return rejects.dropDuplicates(["job", *RECORD_ID])
+    rej = verdicts(spark, tables_dir).where(F.col("status") == "rejected")
+    return rej.dropDuplicates(["job", *RECORD_ID]).select(*REJECT_COLUMNS)
 
 
 def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,18 +45,18 @@ def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected records per job and reason, next to the records each job examined."""
-    rej = all_rejects(spark, tables_dir).groupBy("job", "topic", "reason").agg(F.count(F.lit(1)).alias("rejected"))
-    env = distinct_records(envelope_log(spark, tables_dir).select(*RECORD_ID))
-    rec = distinct_records(record_log(spark, tables_dir).select(*RECORD_ID, "value"))
-    read_hist = env.groupBy("topic").agg(F.count(F.lit(1)).alias("read")).select(F.lit("history").alias("job"), "topic", "read")
-    read_pos = rec.groupBy("topic").agg(F.count(F.lit(1)).alias("read")).select(F.lit("position").alias("job"), "topic", "read")
-    read_prof = (
-        rec.where(is_device_msg(split_fields(F.col("value"))))
-        .groupBy("topic")
-        .agg(F.count(F.lit(1)).alias("read"))
-        .select(F.lit("profile").alias("job"), "topic", "read")
+    """Rejected records per job and reason, next to the records each job examined.
+
+    A job examines every record of its topic except those it drops by type
+    (the profile job looks at device-message records only).
+    """
+    v = verdicts(spark, tables_dir).select("job", *RECORD_ID, "status", "reason")
+    v = v.dropDuplicates(["job", *RECORD_ID])
+    examined = v.where((F.col("job") == "history") | (F.col("status") != "dropped"))
+    per_reason = examined.groupBy("job", "topic", "reason").agg(F.count(F.lit(1)).alias("n"))
+    # One row per job, topic and reason: the job total is a window over a small table.
+    read = F.sum("n").over(Window.partitionBy("job", "topic"))
+    out = per_reason.select("job", "topic", "reason", F.col("n").alias("rejected"), read.alias("read"))
+    return out.where(F.col("reason").isNotNull()).select(
+        "job", "topic", "reason", "rejected", "read", (F.col("rejected") / F.col("read")).alias("share")
     )
-    reads = read_hist.unionByName(read_pos).unionByName(read_prof)
-    out = rej.join(reads, ["job", "topic"], "left")
-    return out.select("job", "topic", "reason", "rejected", "read", (F.col("rejected") / F.col("read")).alias("share"))
