@@ -47,7 +47,9 @@ from fleetlog.sources.tables import offset_ledger, record_log, state_cells
 
 POSITION_GROUP = "position-merger"
 PROFILE_GROUP = "profile-merger"
-DEFAULT_BUCKETS = 64
+# Hash buckets of a state table: a micro-batch rewrites only the buckets it
+# touches.  Size it so one bucket holds a few hundred MB of state.
+DEFAULT_BUCKETS = 16
 BUCKET = "bucket"
 
 _TYPES = {

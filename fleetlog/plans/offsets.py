@@ -98,9 +98,14 @@ def partition_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic: records, distinct value texts and how many records are resends."""
-    rows = distinct_records(_both_logs(spark, tables_dir, *RECORD_ID, "value").where(F.col("value").isNotNull()))
-    per_value = rows.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("copies"))
+    """Per topic: records, distinct value texts and how many records are resends.
+
+    Texts are compared by their 128-bit MD5 digest, so only digests cross the
+    network.
+    """
+    logs = _both_logs(spark, tables_dir, *RECORD_ID, "value").where(F.col("value").isNotNull())
+    rows = distinct_records(logs.select(*RECORD_ID, F.md5("value").alias("text")))
+    per_value = rows.groupBy("topic", "text").agg(F.count(F.lit(1)).alias("copies"))
     out = per_value.groupBy("topic").agg(
         F.sum("copies").alias("records"),
         F.count(F.lit(1)).alias("distinct_values"),
