@@ -94,9 +94,14 @@ def date_label(date: Column) -> Column:
     return salt_label(signed_salt(day_hash(date)))
 
 
+def digest(text: Column, length: int = DIGEST_LENGTH) -> Column:
+    """First ``length`` lower-case hex digits of the MD5 of the UTF-8 text."""
+    return F.substring(F.md5(text), 1, length)
+
+
 def digest8(text: Column) -> Column:
     """First 8 lower-case hex digits of the MD5 of the UTF-8 text."""
-    return F.substring(F.md5(text), 1, DIGEST_LENGTH)
+    return digest(text, DIGEST_LENGTH)
 
 
 def entity_digest(business_sys_id: Column, instruction_type: Column) -> Column:

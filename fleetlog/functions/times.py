@@ -28,6 +28,23 @@ def parse_utc_time(text: Column) -> Column:
     return F.when(F.length(head) == 19, parsed)
 
 
+def parse_local_time(text: Column, zone: str = "UTC") -> Column:
+    """Strictly parse zoneless wall-time text as a time in ``zone``.
+
+    ``zone`` is a region id (``Asia/Shanghai``) or an offset (``+08:00``).
+    The instant does not depend on the session time zone.
+    """
+    wall = parse_utc_time(text)
+    if zone in ("UTC", "Z", "+00:00"):
+        return wall
+    return F.to_utc_timestamp(wall, zone)
+
+
+def millis_to_timestamp(text: Column) -> Column:
+    """Epoch milliseconds given as text to a timestamp; non-numbers give NULL."""
+    return F.timestamp_millis(text.try_cast("bigint"))
+
+
 def utc_literal(text: str) -> Column:
     """A ``yyyy-MM-dd HH:mm:ss`` literal read as UTC wall time."""
     return parse_utc_time(F.lit(text))

@@ -63,6 +63,12 @@ def is_ts_type(msg_type) -> F.Column:
     return F.coalesce(F.lower(msg_type) == F.lit(TS_TYPE), F.lit(False))
 
 
+def filter_message_type(parsed: DataFrame, msg_type: str = TS_TYPE) -> DataFrame:
+    """Parsed envelopes whose ``type`` equals ``msg_type`` ignoring case (no trimming)."""
+    wanted = F.coalesce(F.lower(F.col("msg_type")) == F.lit(msg_type.lower()), F.lit(False))
+    return parsed.where(F.col("parsed") & wanted)
+
+
 def resolve_event_time(parsed: DataFrame) -> DataFrame:
     """Add ``event_text``, ``fallback`` and ``event_time`` (UTC)."""
     fallback = is_missing_time(F.col("device_time"))

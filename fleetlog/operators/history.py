@@ -55,3 +55,18 @@ def in_time_range(history: DataFrame, start, end) -> DataFrame:
         & (F.col("event_time") >= start_c)
         & (F.col("event_time") < end_c)
     )
+
+
+def history_range(history: DataFrame, business_sys_id: str, instruction_type: str, start: str, end: str) -> DataFrame:
+    """Readings of one entity with ``start <= event_time < end`` (UTC text bounds).
+
+    Equality on the entity and the date-and-time range are all pushed into a
+    scan of a stored table; the date predicate prunes partitions.
+    """
+    scoped = history.where((F.col("business_sys_id") == business_sys_id) & (F.col("instruction_type") == instruction_type))
+    return in_time_range(scoped, start, end)
+
+
+def reading_names(history: DataFrame) -> DataFrame:
+    """Range results reduced to their row key and reading name."""
+    return history.select("row_key", "data_name")

@@ -7,11 +7,13 @@ combines map-side, so a hot topic partition never lands whole in one task.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.operators.joins import bounded_broadcast
-from fleetlog.operators.logs import RECORD_ID, distinct_records
+from fleetlog.operators.logs import RECORD_ID
 
 LEDGER_KEY = ["group_id", "topic", "partition"]
 EARLIEST = -2
@@ -79,6 +81,20 @@ def starting_offsets(bounds: DataFrame, ledger: DataFrame, groups: dict[str, str
     return joined.select(*LEDGER_KEY, start.alias("starting_offset"))
 
 
+def kafka_starting_offsets(seed: DataFrame, group_id: str) -> str:
+    """The ``startingOffsets`` option of Spark's Kafka source for one group.
+
+    ``seed`` is the output of :func:`starting_offsets`; it has one row per topic
+    partition, so collecting it is bounded by the topic's partition count.
+    Every partition is named; -2 means earliest.
+    """
+    rows = seed.where(F.col("group_id") == group_id).select("topic", "partition", "starting_offset").collect()
+    spec: dict[str, dict[str, int]] = {}
+    for r in rows:
+        spec.setdefault(r.topic, {})[str(r.partition)] = int(r.starting_offset)
+    return json.dumps(spec, sort_keys=True)
+
+
 def consumer_lag(bounds: DataFrame, ledger: DataFrame) -> DataFrame:
     """Lag of every group on every partition of each topic it has a ledger row for."""
     group_topics = ledger.select("group_id", "topic").distinct()
@@ -92,17 +108,3 @@ def consumer_lag(bounds: DataFrame, ledger: DataFrame) -> DataFrame:
     lag = F.greatest(F.col("end_offset") - read_from, F.lit(0).cast("bigint"))
     return rows.select(*LEDGER_KEY, "first_offset", "end_offset", "committed", lag.alias("lag"))
 
-
-__all__ = [
-    "EARLIEST",
-    "LEDGER_KEY",
-    "consumer_lag",
-    "distinct_records",
-    "group_ledger",
-    "group_marks",
-    "merge_ledger",
-    "offset_marks",
-    "partition_bounds",
-    "resume",
-    "starting_offsets",
-]

@@ -50,6 +50,12 @@ def _with_position_fields(df: DataFrame) -> DataFrame:
     )
 
 
+def filter_data_code(log: DataFrame, data_code: str = "deviceMsg") -> DataFrame:
+    """Records whose field 5 equals ``data_code`` ignoring case (no trimming)."""
+    code = F.get(split_fields(F.col("value")), 5)
+    return log.where(F.coalesce(F.lower(code) == F.lit(data_code.lower()), F.lit(False)))
+
+
 def _short(df_count) -> F.Column:
     return df_count.isNull() | (df_count < REQUIRED_FIELDS)
 

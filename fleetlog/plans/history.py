@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlog.functions.keys import (
-    date_label,
     date_text,
     day_hash,
     digest8,
@@ -27,17 +26,16 @@ from fleetlog.functions.keys import (
     unsigned_salt,
 )
 from fleetlog.functions.times import (
-    PLUS8_OFFSET_SECONDS,
     day_label,
     epoch_seconds,
     epoch_text,
     hour_label,
+    parse_local_time,
     seconds_between,
     utc_date,
 )
 from fleetlog.operators.cells import HISTORY_FAMILY, HISTORY_QUALIFIERS, rows_to_cells
 from fleetlog.operators.envelopes import (
-    HISTORY_COLUMNS,
     HISTORY_VALUES,
     IDENTITY,
     accepted_readings,
@@ -46,7 +44,7 @@ from fleetlog.operators.envelopes import (
     parse_envelopes,
     resolve_event_time,
 )
-from fleetlog.operators.history import STORED_HISTORY_COLUMNS, history_from_log, history_view, reduce_history
+from fleetlog.operators.history import history_from_log, history_view, reduce_history
 from fleetlog.operators.history import in_time_range
 from fleetlog.operators.latest import latest_by_key, rank_by_time
 from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, distinct_records
@@ -58,6 +56,7 @@ from fleetlog.sinks.tables import read_stored, replace_partition, upsert_partiti
 from fleetlog.sources.tables import envelope_log, offset_ledger
 
 HISTORY_GROUP = "ts-history-writer"
+PLUS8_ZONE = "+08:00"
 HISTORY_JOB = "history"
 
 STORED_HISTORY_SCHEMA = T.StructType(
@@ -254,10 +253,11 @@ def epoch_seconds_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Epoch seconds of each parsable ts event time, in UTC and at +08:00."""
     ts = resolve_event_time(_ts_envelopes(envelope_log(spark, tables_dir).select(*RECORD_ID, "value")))
     secs = epoch_seconds(F.col("event_time"))
+    plus8 = epoch_seconds(parse_local_time(F.col("event_text"), PLUS8_ZONE))
     out = ts.where(F.col("event_time").isNotNull()).select(
         *RECORD_ID,
         secs.alias("epoch_utc"),
-        (secs - F.lit(PLUS8_OFFSET_SECONDS)).alias("epoch_plus8"),
+        plus8.alias("epoch_plus8"),
         epoch_text(secs).alias("epoch_text"),
     )
     return distinct_records(out)
@@ -453,13 +453,3 @@ def device_history_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     device_id, start, end = DEVICE_RANGE
     return device_range(_history(spark, tables_dir), device_id, start, end)
 
-
-__all__ = [
-    "BACKFILL_DATE",
-    "HISTORY_COLUMNS",
-    "HISTORY_GROUP",
-    "HistoryTables",
-    "STORED_HISTORY_COLUMNS",
-    "date_label",
-    "history_ingest",
-]

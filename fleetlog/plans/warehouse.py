@@ -13,17 +13,19 @@ from fleetlog.functions.times import parse_utc_time
 from fleetlog.sources.tables import WAREHOUSE_COLUMNS, warehouse_readings
 
 
+def scan_warehouse_day(readings: DataFrame, year: str, month: str, day: str) -> DataFrame:
+    """All rows of one day partition; the parts are zero-padded text (``'03'``)."""
+    return readings.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+
+
 def slice_day(readings: DataFrame, dtype: str, year: str, month: str, day: str, dataname: str, after: str, before: str) -> DataFrame:
     """One day of readings for one device type and name, ``after < devicetime < before``.
 
     On a table partitioned by ``year/month/day`` the day predicate prunes
     partitions; the rest are pushed into the scan.
     """
-    return readings.where(
-        (F.col("year") == year)
-        & (F.col("month") == month)
-        & (F.col("day") == day)
-        & (F.col("dtype") == dtype)
+    return scan_warehouse_day(readings, year, month, day).where(
+        (F.col("dtype") == dtype)
         & (F.col("dataname") == dataname)
         & (F.col("devicetime") > after)
         & (F.col("devicetime") < before)

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from fleetlog.operators.envelopes import classify_envelopes
 from fleetlog.operators.history import history_from_log
 from fleetlog.operators.offsets import offset_marks, resume

@@ -6,11 +6,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fleetlog.operators.envelopes import classify_envelopes
-from fleetlog.operators.logs import RECORD_ID, distinct_records
-from fleetlog.operators.records import classify_positions, classify_profiles, profile_candidates
-from fleetlog.operators.state import merge_profiles, stored_profiles
+from fleetlog.operators.logs import distinct_records
+from fleetlog.operators.records import classify_positions, classify_profiles
+from fleetlog.operators.state import stored_profiles
 from fleetlog.plans import devices, history
-from fleetlog.plans.devices import POSITIONS, StateTables, fold_by_day, read_state, run_state_merge
+from fleetlog.plans.devices import POSITIONS, fold_by_day, read_state, run_state_merge
 from fleetlog.plans.history import HistoryTables, ingest_batch, ingest_in_batches, read_history
 from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sources.streams import read_log_stream
