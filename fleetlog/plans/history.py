@@ -47,7 +47,7 @@ from fleetlog.operators.envelopes import (
 from fleetlog.operators.history import history_from_log, history_view, reduce_history
 from fleetlog.operators.history import in_time_range
 from fleetlog.operators.latest import latest_by_key, rank_by_time
-from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, distinct_records
+from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, distinct_records, with_computed
 from fleetlog.operators.offsets import offset_marks, resume
 from fleetlog.session import new_work_dir
 from fleetlog.sinks.ledger import LedgerStore
@@ -287,13 +287,23 @@ MSG_TEXT_SCHEMA = T.StructType(
 
 
 def envelope_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many envelopes carry each key of the message body, and how many leave it empty."""
+    """How many envelopes carry each key of the message body, and how many leave it empty.
+
+    A body is read as a map in one parse.  A body that repeats a key cannot be
+    a map, so its distinct keys are read one path at a time instead.
+    """
     parsed = parse_envelopes(envelope_log(spark, tables_dir).select(*RECORD_ID, "value")).where(F.col("parsed"))
     msg_text = F.from_json(F.col("data_json"), MSG_TEXT_SCHEMA).getField("content").getField("msg")
     body = distinct_records(parsed.select(*RECORD_ID, msg_text.alias("msg")))
-    as_map = F.from_json(F.col("msg"), T.MapType(T.StringType(), T.StringType()))
-    objects = body.where(F.json_object_keys(F.col("msg")).isNotNull())
-    entries = objects.select(F.explode(as_map).alias("field", "v"))
+    body = with_computed(body, __keys=F.json_object_keys(F.col("msg"))).where(F.col("__keys").isNotNull())
+    distinct_keys = F.size(F.col("__keys")) == F.size(F.array_distinct(F.col("__keys")))
+    as_map = F.map_entries(F.from_json(F.col("msg"), T.MapType(T.StringType(), T.StringType())))
+    by_path = F.expr(
+        "transform(array_distinct(__keys), k -> named_struct("
+        "'key', k, 'value', get_json_object(msg, concat('$[\\'', k, '\\']'))))"
+    )
+    entries = body.select(F.explode(F.when(distinct_keys, as_map).otherwise(by_path)).alias("e"))
+    entries = entries.select(F.col("e.key").alias("field"), F.col("e.value").alias("v"))
     empty = F.col("v").isNull() | (F.col("v") == "") | (F.col("v") == "null")
     out = entries.groupBy("field").agg(
         F.count(F.lit(1)).alias("envelopes"),

@@ -78,3 +78,20 @@ def test_envelope_field_census_by_brute_force(spark, small):
             if x is None or x == "" or x == "null":
                 want[k][1] += 1
     assert got == {k: (a, b, k in expected) for k, (a, b) in want.items()}
+
+
+def test_field_census_survives_a_repeated_key(spark, tmp_path):
+    from fleetlog.sources.tables import LOG_SCHEMA
+    from tests.logs import at
+
+    # made-up envelopes; the second repeats the key "a" inside the message body
+    values = [
+        '{"type":"ts","data":{"content":{"msg":{"a":"1","b":""}}}}',
+        '{"type":"ts","data":{"content":{"msg":{"a":"null","a":"2","c":null}}}}',
+        '{"type":"ts","data":{"content":{"msg":"not an object"}}}',
+    ]
+    rows = [("t", 0, i, at(i), "k", v) for i, v in enumerate(values)]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(str(folder / "envelope_log.parquet"))
+    got = {r.field: (r.envelopes, r.empty_or_null) for r in history.envelope_field_census(spark, str(folder)).collect()}
+    assert got["a"][0] == 2 and got["b"] == (1, 1) and got["c"] == (1, 1)
