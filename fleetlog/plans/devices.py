@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from fleetlog.functions.fields import RECORD_FIELDS, field, is_device_msg, split_fields
 from fleetlog.functions.times import SECONDS_PER_HOUR, utc_date, utc_literal, utc_text
 from fleetlog.operators.cells import INFO_FAMILY, PROFILE_QUALIFIERS, cells_to_rows, rows_to_cells
-from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, distinct_records
+from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, distinct_records, with_arrival
 from fleetlog.operators.offsets import offset_marks
 from fleetlog.operators.records import (
     POSITION_COLUMNS,
@@ -137,24 +137,38 @@ def merge_batch(
     ``seed`` (stored rows, typed) stands in for the table when none exists yet,
     so a first run writes the table once.
     """
-    write_rejects(reject_rows(kind.classify(batch), kind.name), tables.rejects, kind.name, batch_id)
-    cand = kind.candidates(batch)
-    touched = cand.select(device_bucket(tables.buckets).alias(BUCKET))
-
-    def combine(existing: DataFrame | None) -> DataFrame:
-        merged = kind.merge(cand, existing if existing is not None else seed)
-        return merged.withColumn(BUCKET, device_bucket(tables.buckets))
-
-    upsert_partitions(
-        spark, tables.table, kind.schema, BUCKET, touched, combine, f"{tables.staging}/batch={batch_id}", ["device_id"],
-        by_range=False, touched_bound=tables.buckets,
-    )
-    if after_data_write is not None:
-        after_data_write(batch_id)
-    marks = offset_marks(batch).select(
-        F.lit(kind.group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
-    )
-    LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
+    # Split and classify once; rejects, candidates and offset marks all read
+    # this narrow projection (message text is kept for rejected records only).
+    verdicts = kind.classify(batch).select(
+        *RECORD_ID,
+        "timestamp",
+        "status",
+        "reason",
+        F.when(F.col("status") == "rejected", F.col("value")).alias("value"),
+        "device_id",
+        *kind.values,
+    ).persist()
+    try:
+        write_rejects(reject_rows(verdicts, kind.name), tables.rejects, kind.name, batch_id)
+        cand = with_arrival(verdicts.where(F.col("status") == "kept"))
+        touched = cand.select(device_bucket(tables.buckets).alias(BUCKET))
+
+        def combine(existing: DataFrame | None) -> DataFrame:
+            merged = kind.merge(cand, existing if existing is not None else seed)
+            return merged.withColumn(BUCKET, device_bucket(tables.buckets))
+
+        upsert_partitions(
+            spark, tables.table, kind.schema, BUCKET, touched, combine, f"{tables.staging}/batch={batch_id}", ["device_id"],
+            by_range=False, touched_bound=tables.buckets,
+        )
+        if after_data_write is not None:
+            after_data_write(batch_id)
+        marks = offset_marks(verdicts).select(
+            F.lit(kind.group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
+        )
+        LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
+    finally:
+        verdicts.unpersist()
 
 
 def read_state(spark: SparkSession, kind: StateKind, tables: StateTables) -> DataFrame:

@@ -47,7 +47,7 @@ from fleetlog.operators.envelopes import (
 from fleetlog.operators.history import history_from_log, history_view, reduce_history
 from fleetlog.operators.history import in_time_range
 from fleetlog.operators.latest import latest_by_key, rank_by_time
-from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, distinct_records, with_computed
+from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, distinct_records, with_arrival, with_computed
 from fleetlog.operators.offsets import offset_marks, resume
 from fleetlog.session import new_work_dir
 from fleetlog.sinks.ledger import LedgerStore
@@ -111,33 +111,47 @@ def ingest_batch(
     Offsets are stored last, only after the data they cover is written;
     ``after_data_write`` (if given) is called between the two with the batch id.
     """
-    classified = classify_envelopes(batch)
-    write_rejects(reject_rows(classified, HISTORY_JOB), tables.rejects, HISTORY_JOB, batch_id)
-    readings = accepted_readings(batch).select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
-    touched = readings.select(utc_date(F.col("event_time")).alias("event_date"))
-
-    def combine(existing: DataFrame | None) -> DataFrame:
-        if existing is None:
-            return reduce_history(readings)
-        stored = existing.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
-        return reduce_history(readings.unionByName(stored))
-
-    upsert_partitions(
-        spark,
-        tables.history,
-        STORED_HISTORY_SCHEMA,
-        "event_date",
-        touched,
-        combine,
-        f"{tables.staging}/batch={batch_id}",
-        HISTORY_CLUSTER,
-    )
-    if after_data_write is not None:
-        after_data_write(batch_id)
-    marks = offset_marks(batch).select(
-        F.lit(group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
-    )
-    LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
+    # Parse and classify once; rejects, readings and offset marks all read this
+    # narrow projection (message text is kept for rejected records only).  It
+    # spills to disk when large and is recomputed from the log if lost.
+    verdicts = classify_envelopes(batch).select(
+        *RECORD_ID,
+        "timestamp",
+        "status",
+        "reason",
+        F.when(F.col("status") == "rejected", F.col("value")).alias("value"),
+        *IDENTITY,
+        *[F.when(F.col("status") == "kept", F.col(c)).alias(c) for c in HISTORY_VALUES],
+    ).persist()
+    try:
+        write_rejects(reject_rows(verdicts, HISTORY_JOB), tables.rejects, HISTORY_JOB, batch_id)
+        readings = with_arrival(verdicts.where(F.col("status") == "kept")).select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
+        touched = readings.select(utc_date(F.col("event_time")).alias("event_date"))
+
+        def combine(existing: DataFrame | None) -> DataFrame:
+            if existing is None:
+                return reduce_history(readings)
+            stored = existing.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
+            return reduce_history(readings.unionByName(stored))
+
+        upsert_partitions(
+            spark,
+            tables.history,
+            STORED_HISTORY_SCHEMA,
+            "event_date",
+            touched,
+            combine,
+            f"{tables.staging}/batch={batch_id}",
+            HISTORY_CLUSTER,
+        )
+        if after_data_write is not None:
+            after_data_write(batch_id)
+        marks = offset_marks(verdicts).select(
+            F.lit(group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
+        )
+        LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
+    finally:
+        verdicts.unpersist()
 
 
 BATCH_DAYS = 7
