@@ -36,6 +36,11 @@ def split_fields(value: Column) -> Column:
     return F.split(value, r"\|", -1)
 
 
+def field_count(value: Column) -> Column:
+    """Number of fields of a record (NULL for a NULL value, in any SQL mode)."""
+    return F.when(value.isNotNull(), F.size(split_fields(value))).cast("int")
+
+
 def field(parts: Column, name: str) -> Column:
     """Field ``name`` of split parts, NULL when the record is too short."""
     return F.get(parts, FIELD_INDEX[name])

@@ -41,7 +41,7 @@ def _with_position_fields(df: DataFrame) -> DataFrame:
     parts = F.col("__parts")
     return with_computed(
         staged,
-        field_count=F.size(parts),
+        field_count=F.when(F.col("value").isNotNull(), F.size(parts)),
         device_id=field(parts, "device_id"),
         device_time=parse_utc_time(field(parts, "device_time")),
         service_time=parse_utc_time(field(parts, "service_time")),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlog.functions.fields import RECORD_FIELDS, field, is_device_msg, split_fields
+from fleetlog.functions.fields import RECORD_FIELDS, field, field_count, is_device_msg, split_fields
 from fleetlog.functions.times import SECONDS_PER_HOUR, utc_date, utc_literal, utc_text
 from fleetlog.operators.cells import INFO_FAMILY, PROFILE_QUALIFIERS, cells_to_rows, rows_to_cells
 from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, distinct_records, with_arrival
@@ -404,7 +404,7 @@ def record_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct record split into its fourteen named fields."""
     log = record_log(spark, tables_dir).select(*RECORD_ID, "value")
     parts = split_fields(F.col("value"))
-    out = log.select(*RECORD_ID, F.size(parts).cast("int").alias("field_count"), *[F.get(parts, i).alias(n) for i, n in enumerate(RECORD_FIELDS)])
+    out = log.select(*RECORD_ID, field_count(F.col("value")).alias("field_count"), *[F.get(parts, i).alias(n) for i, n in enumerate(RECORD_FIELDS)])
     return distinct_records(out)
 
 
@@ -412,7 +412,7 @@ def record_shape_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per field count and data-code class, with empty device ids."""
     log = record_log(spark, tables_dir).select(*RECORD_ID, "value")
     parts = split_fields(F.col("value"))
-    n = F.size(parts).cast("int")
+    n = field_count(F.col("value"))
     rows = distinct_records(
         log.select(
             *RECORD_ID,
