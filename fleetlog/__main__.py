@@ -4,8 +4,8 @@
     python -m fleetlog run latest_positions --tables /data/telemetry --show 20
     python -m fleetlog run history_ingest --tables /data/telemetry --output /data/out/history
 
-``--output`` writes the result as Parquet (overwriting that folder); without
-it the first ``--show`` rows are printed.  Jobs that keep tables write them
+``--output`` writes the result as Parquet to a folder that must not exist
+yet; without it the first ``--show`` rows are printed.  Jobs that keep tables write them
 under the session's ``spark.checkpoint.dir``.
 """
 
@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one query")
     run.add_argument("query", choices=sorted(batch_queries()))
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
-    run.add_argument("--output", help="write the result here as Parquet")
+    run.add_argument("--output", help="write the result here as Parquet (a new folder)")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"fleetlog-{args.query}", args.master)
     df = batch_queries()[args.query](spark, args.tables)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.mode("errorifexists").parquet(args.output)
     else:
         df.show(args.show, truncate=False)
     return 0
