@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600
-PLUS8_OFFSET_SECONDS = 8 * SECONDS_PER_HOUR
 
 
 def parse_utc_time(text: Column) -> Column:

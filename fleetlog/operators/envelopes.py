@@ -23,13 +23,6 @@ from fleetlog.functions.times import parse_utc_time, utc_date
 from fleetlog.operators.logs import with_arrival, with_computed
 
 TS_TYPE = "ts"
-PARSED_COLUMNS = [
-    "parsed",
-    "msg_type",
-    "business_sys_id",
-    *MSG_FIELDS.values(),
-    "data_json",
-]
 IDENTITY = ["business_sys_id", "instruction_type", "event_time", "data_code"]
 HISTORY_VALUES = ["data_json", "data_name", "device_type", "device_id"]
 HISTORY_COLUMNS = [*IDENTITY, "row_key", *HISTORY_VALUES, "event_date"]
@@ -60,6 +53,7 @@ def parse_envelopes(log: DataFrame) -> DataFrame:
 
 
 def is_ts_type(msg_type) -> F.Column:
+    """``type`` equals ``ts`` ignoring case, without trimming; NULL counts as false."""
     return F.coalesce(F.lower(msg_type) == F.lit(TS_TYPE), F.lit(False))
 
 

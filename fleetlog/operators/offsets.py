@@ -37,12 +37,6 @@ def offset_marks(log: DataFrame) -> DataFrame:
     )
 
 
-def group_marks(marks: DataFrame, groups: dict[str, str]) -> DataFrame:
-    """Next offsets of ``groups`` (group -> topic) from the partition marks."""
-    pairs = marks.sparkSession.createDataFrame(list(groups.items()), "group_id string, topic string")
-    return marks.join(F.broadcast(pairs), "topic").select("group_id", "topic", "partition", F.col("next_offset").alias("until_offset"))
-
-
 def merge_ledger(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace or add the ledger rows named by ``updates``; others stay."""
     u = updates.select(*LEDGER_KEY, F.col("until_offset").alias("__new"))

@@ -15,7 +15,6 @@ from fleetlog.operators.logs import RECORD_ID, distinct_records
 from fleetlog.plans.devices import StateKind, StateTables, merge_batch, seed_state
 from fleetlog.plans.history import HistoryTables, ingest_batch
 from fleetlog.sinks.files import is_complete
-from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sinks.tables import read_stored, replace_partition
 
 HISTORY_TRIGGER = "5 seconds"
@@ -138,7 +137,3 @@ def start_hourly_counts(
 
 def read_counts(spark: SparkSession, tables: HourlyCountTables) -> DataFrame:
     return read_stored(spark, tables.counts, COUNT_SCHEMA).select("hour_start", "data_code", "records", "identities")
-
-
-def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return LedgerStore(spark, root).read()

@@ -73,3 +73,11 @@ def test_time_parsing_is_strict_and_zone_free(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [1585749683, None, None, None, None, None, 788918400]
     assert texts[-1] == "0788918400"
+
+
+def test_row_key_parts_read_back(spark):
+    from fleetlog.functions.keys import row_key_prefix, row_key_seconds
+
+    df = spark.createDataFrame([("0error|6ad48ce31585749683afbe94cd",), ("013|6ad48ce30788918400afbe94cd",)], "k string")
+    got = [tuple(r) for r in df.select(row_key_prefix(F.col("k")), row_key_seconds(F.col("k"))).collect()]
+    assert got == [("0error|6ad48ce3", 1585749683), ("013|6ad48ce3", 788918400)]
