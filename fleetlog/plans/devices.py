@@ -10,6 +10,8 @@ id, so a micro-batch rewrites only the buckets it touches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -72,32 +74,33 @@ def _state_schema(values: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, _TYPES.get(c, T.StringType())) for c in cols])
 
 
+@dataclass(frozen=True)
 class StateKind:
     """What distinguishes the position job from the profile job."""
 
-    def __init__(self, name, group, values, columns, classify, candidates, merge, stored):
-        self.name = name
-        self.group = group
-        self.values = values
-        self.columns = columns
-        self.classify = classify
-        self.candidates = candidates
-        self.merge = merge
-        self.stored = stored
-        self.schema = _state_schema(values)
+    name: str
+    group: str
+    values: list[str]
+    columns: list[str]
+    classify: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame, DataFrame | None], DataFrame]
+    stored: Callable[[DataFrame], DataFrame]
+
+    @property
+    def schema(self) -> T.StructType:
+        return _state_schema(self.values)
 
 
 POSITIONS = StateKind(
-    "position", POSITION_GROUP, POSITION_VALUES, POSITION_COLUMNS,
-    classify_positions, position_candidates, merge_positions, stored_positions,
+    "position", POSITION_GROUP, POSITION_VALUES, POSITION_COLUMNS, classify_positions, merge_positions, stored_positions
 )
 PROFILES = StateKind(
-    "profile", PROFILE_GROUP, PROFILE_VALUES, PROFILE_COLUMNS,
-    classify_profiles, profile_candidates, merge_profiles, stored_profiles,
+    "profile", PROFILE_GROUP, PROFILE_VALUES, PROFILE_COLUMNS, classify_profiles, merge_profiles, stored_profiles
 )
 
 
 def device_bucket(buckets: int) -> F.Column:
+    """Hash bucket of the device id, the partition column of state tables."""
     return F.pmod(F.xxhash64(F.col("device_id")), F.lit(buckets)).cast("int")
 
 
