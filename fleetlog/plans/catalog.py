@@ -45,6 +45,7 @@ def batch_queries() -> dict[str, Query]:
         "recent_positions_top3": devices.recent_positions_top3,
         "clock_skew_by_device": devices.clock_skew_by_device,
         "position_change_feed": devices.position_change_feed,
+        "profile_change_feed": devices.profile_change_feed,
         "positions_without_fix": devices.positions_without_fix,
         "stale_devices": devices.stale_devices,
         "firmware_changes": devices.firmware_changes,

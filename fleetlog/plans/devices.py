@@ -296,19 +296,32 @@ def clock_skew_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def position_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Devices inserted or updated by the position merge, relative to stored state."""
-    merged = merged_positions(spark, tables_dir).select(*POSITION_COLUMNS)
-    stored = stored_positions(state_cells(spark, tables_dir)).select(
-        "device_id", *[F.col(c).alias(f"__old_{c}") for c in POSITION_VALUES], F.lit(True).alias("__stored")
-    )
-    joined = merged.join(stored, "device_id", "left")
+def change_feed(merged: DataFrame, stored: DataFrame, values: list[str]) -> DataFrame:
+    """Rows of ``merged`` that are new (``insert``) or differ NULL-safely from ``stored`` (``update``)."""
+    old = stored.select("device_id", *[F.col(c).alias(f"__old_{c}") for c in values], F.lit(True).alias("__stored"))
+    joined = merged.select("device_id", *values).join(old, "device_id", "left")
     changed = None
-    for c in POSITION_VALUES:
+    for c in values:
         diff = ~F.col(c).eqNullSafe(F.col(f"__old_{c}"))
         changed = diff if changed is None else changed | diff
     change = F.when(F.col("__stored").isNull(), F.lit("insert")).when(changed, F.lit("update"))
-    return joined.select(*POSITION_COLUMNS, change.alias("change")).where(F.col("change").isNotNull())
+    return joined.select("device_id", *values, change.alias("change")).where(F.col("change").isNotNull())
+
+
+def position_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices inserted or updated by the position merge, relative to stored state."""
+    stored = stored_positions(state_cells(spark, tables_dir))
+    return change_feed(merged_positions(spark, tables_dir), stored, POSITION_VALUES)
+
+
+def profile_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices inserted or updated by the profile merge, relative to stored profiles.
+
+    Downstream firmware and routing consumers read only the devices whose
+    location, router, firmware or protocol changed.
+    """
+    stored = stored_profiles(state_cells(spark, tables_dir))
+    return change_feed(merged_profiles(spark, tables_dir), stored, PROFILE_VALUES)
 
 
 def positions_without_fix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ PLANS = {
     "positions_without_fix": devices.positions_without_fix,
     "stale_devices": devices.stale_devices,
     "position_change_feed": devices.position_change_feed,
+    "profile_change_feed": devices.profile_change_feed,
     "firmware_changes": devices.firmware_changes,
     "router_fanout": devices.router_fanout,
     "profile_version_mix": devices.profile_version_mix,
