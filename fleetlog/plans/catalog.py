@@ -31,6 +31,7 @@ def batch_queries() -> dict[str, Query]:
         "late_readings_daily": history.late_readings_daily,
         "lateness_quantiles": history.lateness_quantiles,
         "daily_reading_counts": history.daily_reading_counts,
+        "hourly_value_stats": history.hourly_value_stats,
         "top_entities_daily": history.top_entities_daily,
         "history_cells": history.history_cells,
         "device_history_range": history.device_history_range,
@@ -41,6 +42,7 @@ def batch_queries() -> dict[str, Query]:
         "profile_merge": devices.profile_merge,
         "position_batch_fold": devices.position_batch_fold,
         "latest_positions": devices.latest_positions,
+        "device_daily_activity": devices.device_daily_activity,
         "latest_profiles": devices.latest_profiles,
         "recent_positions_top3": devices.recent_positions_top3,
         "clock_skew_by_device": devices.clock_skew_by_device,

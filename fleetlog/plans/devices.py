@@ -45,7 +45,8 @@ from fleetlog.session import checkpoint_root, new_work_dir
 from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sinks.rejects import reject_rows, write_rejects
 from fleetlog.sinks.tables import read_stored, upsert_partitions, write_partitioned
-from fleetlog.sources.tables import offset_ledger, record_log, state_cells
+from fleetlog.operators.envelopes import accepted_readings
+from fleetlog.sources.tables import envelope_log, offset_ledger, record_log, state_cells
 
 POSITION_GROUP = "position-merger"
 PROFILE_GROUP = "profile-merger"
@@ -373,6 +374,28 @@ def profile_version_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def device_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and UTC arrival day: accepted readings and position records, first and last arrival.
+
+    Both topics are classified and their distinct accepted records counted per
+    device id (``deviceID`` of a reading, field 13 of a record); a device that
+    sends through one topic only has 0 for the other.
+    """
+    readings = accepted_readings(envelope_log(spark, tables_dir)).where(F.col("device_id").isNotNull())
+    readings = distinct_records(readings.select(*RECORD_ID, "device_id", "timestamp")).select(
+        "device_id", "timestamp", F.lit(1).alias("r"), F.lit(0).alias("p")
+    )
+    records = distinct_records(position_candidates(record_log(spark, tables_dir)).select(*RECORD_ID, "device_id", "timestamp"))
+    records = records.select("device_id", "timestamp", F.lit(0).alias("r"), F.lit(1).alias("p"))
+    both = readings.unionByName(records)
+    return both.groupBy("device_id", utc_date(F.col("timestamp")).alias("arrival_day")).agg(
+        F.sum("r").cast("bigint").alias("readings"),
+        F.sum("p").cast("bigint").alias("position_records"),
+        F.min("timestamp").alias("first_arrival"),
+        F.max("timestamp").alias("last_arrival"),
+    )
+
+
 # ---------------------------------------------------------------- cells
 
 

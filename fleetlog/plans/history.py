@@ -33,6 +33,7 @@ from fleetlog.functions.times import (
     parse_local_time,
     seconds_between,
     utc_date,
+    utc_hour_start,
 )
 from fleetlog.operators.cells import HISTORY_FAMILY, HISTORY_QUALIFIERS, rows_to_cells
 from fleetlog.operators.envelopes import (
@@ -458,6 +459,41 @@ def history_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_to_cells(per_key, "row_key", HISTORY_QUALIFIERS, HISTORY_FAMILY)
 
 
+VALUE_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            "content",
+            T.StructType(
+                [T.StructField("msg", T.StructType([T.StructField("value", T.StringType()), T.StructField("unit", T.StringType())]))]
+            ),
+        )
+    ]
+)
+
+
+def hourly_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC event hour, data code and unit: readings and the range and mean of their values.
+
+    Reads the deduplicated history, so resends and copies count once; a value
+    that is not a number counts as a reading but not in the statistics.
+    """
+    h = _history(spark, tables_dir).select("event_time", "data_code", "data_json")
+    msg = F.from_json(F.col("data_json"), VALUE_SCHEMA).getField("content").getField("msg")
+    rows = h.select(
+        utc_hour_start(F.col("event_time")).alias("hour_start"),
+        "data_code",
+        msg.getField("unit").alias("unit"),
+        msg.getField("value").try_cast("double").alias("v"),
+    )
+    return rows.groupBy("hour_start", "data_code", "unit").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("v").alias("numeric"),
+        F.min("v").alias("min_value"),
+        F.max("v").alias("max_value"),
+        F.avg("v").alias("mean_value"),
+    )
+
+
 DEVICE_RANGE = ("3999999000017", "2026-03-10 00:00:00", "2026-03-11 00:00:00")
 
 

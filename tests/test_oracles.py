@@ -18,6 +18,8 @@ PLANS = {
     "key_digests": history.key_digests,
     "late_readings_daily": history.late_readings_daily,
     "daily_reading_counts": history.daily_reading_counts,
+    "hourly_value_stats": history.hourly_value_stats,
+    "device_daily_activity": devices.device_daily_activity,
     "top_entities_daily": history.top_entities_daily,
     "history_cells": history.history_cells,
     "device_history_range": history.device_history_range,
