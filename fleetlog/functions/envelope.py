@@ -54,7 +54,10 @@ PAYLOAD_FIELDS = {
 }
 PAYLOAD_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in PAYLOAD_FIELDS] + [T.StructField(CORRUPT, T.StringType())])
 
-JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+# Standard JSON only: no single-quoted strings.
+JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# A JSON object's text ends at its closing brace (whitespace may follow).
+OBJECT_END = r"\}[ \t\r\n]*$"
 
 
 def parse_outer(value: Column) -> Column:
@@ -62,14 +65,21 @@ def parse_outer(value: Column) -> Column:
     return F.from_json(value, OUTER_SCHEMA, JSON_OPTIONS)
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when a permissive parse produced an object with no corrupt record."""
-    return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), F.lit(False))
+def is_json_object(parsed: Column, text: Column | None = None) -> Column:
+    """True when a permissive parse produced an object with no corrupt record.
+
+    Given the parsed ``text``, also require that nothing but whitespace follows
+    the object (the parser itself stops reading at its closing brace).
+    """
+    ok = parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    if text is not None:
+        ok = ok & text.rlike(OBJECT_END)
+    return F.coalesce(ok, F.lit(False))
 
 
 def parse_data(data_text: Column) -> Column:
     """Struct of the business id and message leaves read from the data object."""
-    return F.from_json(data_text, DATA_SCHEMA)
+    return F.from_json(data_text, DATA_SCHEMA, {"allowSingleQuotes": "false"})
 
 
 def parse_payload(payload: Column) -> Column:

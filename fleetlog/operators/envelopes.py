@@ -36,7 +36,7 @@ def parse_envelopes(log: DataFrame) -> DataFrame:
     Each value is parsed once: the outer envelope, then the data object.
     """
     staged = with_computed(log, __outer=parse_outer(F.col("value")))
-    ok = is_json_object(F.col("__outer"))
+    ok = is_json_object(F.col("__outer"), F.col("value"))
     staged = with_computed(
         staged,
         parsed=ok,

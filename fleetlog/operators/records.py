@@ -83,26 +83,32 @@ def classify_profiles(log: DataFrame) -> DataFrame:
     """
     parts = F.col("__parts")
     df = _with_position_fields(log)
-    df = with_computed(df, __payload=parse_payload(field(parts, "payload")), __msg=is_device_msg(parts))
+    df = with_computed(
+        df,
+        __payload=parse_payload(field(parts, "payload")),
+        __msg=is_device_msg(parts),
+        __payload_text=field(parts, "payload"),
+    )
     pay = F.col("__payload")
+    pay_ok = is_json_object(pay, F.col("__payload_text"))
     df = df.select(
         "*",
         field(parts, "device_type").alias("device_type"),
         field(parts, "router_id").alias("router_id"),
         field(parts, "router_type").alias("router_type"),
-        *[F.when(is_json_object(pay), pay.getField(src)).alias(dst) for src, dst in PAYLOAD_FIELDS.items()],
+        *[F.when(pay_ok, pay.getField(src)).alias(dst) for src, dst in PAYLOAD_FIELDS.items()],
     )
     msg = F.col("__msg")
     reason = (
         F.when(~msg, F.lit(None))
         .when(_short(F.col("field_count")), F.lit("short_record"))
-        .when(~is_json_object(pay), F.lit("bad_json"))
+        .when(~pay_ok, F.lit("bad_json"))
         .when(F.col("device_id") == F.lit(""), F.lit("missing_key"))
         .when(F.col("device_time").isNull(), F.lit("bad_time"))
     )
     staged = with_computed(df, reason=reason)
     status = F.when(F.col("reason").isNotNull(), F.lit("rejected")).when(msg, F.lit("kept")).otherwise(F.lit("dropped"))
-    return staged.withColumn("status", status).drop("__parts", "__payload", "__msg")
+    return staged.withColumn("status", status).drop("__parts", "__payload", "__msg", "__payload_text")
 
 
 def position_candidates(log: DataFrame) -> DataFrame:

@@ -213,3 +213,17 @@ def test_offsets_advance_when_every_record_is_filtered(spark):
     rows = [(T, 0, o, o, "k", envelope(type_="alarm")) for o in (10, 11, 12)]
     m = offset_marks(log(spark, rows)).first()
     assert m.next_offset == 13 and m.records == 3
+
+
+def test_only_standard_json_objects_parse(spark):
+    rows = [
+        (T, 0, 1, 1, "k", '{"type":"ts"} trailing'),
+        (T, 0, 2, 2, "k", "{'type':'ts'}"),
+        (T, 0, 3, 3, "k", '{"type":"alarm"}  \n'),
+        (R, 0, 4, 4, "k", record(code="deviceMsg", payload="{'softVersion':'s'}")),
+        (R, 0, 5, 5, "k", record(code="deviceMsg", payload='{"softVersion":"s"} x')),
+    ]
+    env = reasons(classify_envelopes(log(spark, rows[:3])))
+    assert env == {1: ("rejected", "bad_json"), 2: ("rejected", "bad_json"), 3: ("dropped", None)}
+    prof = reasons(classify_profiles(log(spark, rows[3:])))
+    assert prof == {4: ("rejected", "bad_json"), 5: ("rejected", "bad_json")}
