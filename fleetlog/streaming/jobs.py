@@ -15,7 +15,7 @@ from fleetlog.operators.logs import RECORD_ID, distinct_records
 from fleetlog.plans.devices import StateKind, StateTables, merge_batch, seed_state
 from fleetlog.plans.history import HistoryTables, ingest_batch
 from fleetlog.sinks.files import is_complete
-from fleetlog.sinks.tables import read_stored, replace_partition
+from fleetlog.sinks.tables import read_stored, upsert_partitions
 
 HISTORY_TRIGGER = "5 seconds"
 STATE_TRIGGER = "60 seconds"
@@ -76,6 +76,7 @@ class HourlyCountTables:
         self.root = root.rstrip("/")
         self.readings = f"{self.root}/readings"
         self.counts = f"{self.root}/counts"
+        self.staging = f"{self.root}/staging"
 
 
 READING_SCHEMA = T.StructType(
@@ -87,6 +88,7 @@ READING_SCHEMA = T.StructType(
         T.StructField("instruction_type", T.StringType()),
         T.StructField("event_time", T.TimestampType()),
         T.StructField("data_code", T.StringType()),
+        T.StructField("event_hour", T.LongType()),
         T.StructField("epoch", T.LongType()),
         T.StructField("event_date", T.DateType()),
     ]
@@ -97,9 +99,16 @@ COUNT_SCHEMA = T.StructType(
         T.StructField("data_code", T.StringType()),
         T.StructField("records", T.LongType()),
         T.StructField("identities", T.LongType()),
+        T.StructField("event_hour", T.LongType()),
         T.StructField("event_date", T.DateType()),
     ]
 )
+TOUCHED_SCHEMA = T.StructType([T.StructField("event_hour", T.LongType()), T.StructField("event_date", T.DateType())])
+
+
+def event_hour(ts: F.Column) -> F.Column:
+    """Whole UTC hours since the epoch."""
+    return F.floor(F.unix_seconds(ts) / F.lit(3600)).cast("bigint")
 
 
 def hourly_counts(readings: DataFrame) -> DataFrame:
@@ -117,20 +126,43 @@ def start_hourly_counts(
     """Hourly reading counts by event time, exact under any lateness.
 
     Each micro-batch appends its accepted records to a reading log (one folder
-    per epoch, rewritten on replay), then recomputes the counts of the event
-    dates it touched from that log and replaces only those date partitions.
+    per epoch, rewritten on replay, partitioned by event date and sorted by
+    event hour), recomputes the counts of exactly the hours it touched from
+    that log (date partitions pruned, other hours' row groups skipped), and
+    upserts those hours into the counts table, keeping every other hour.
     """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        acc = accepted_readings(batch).select(*RECORD_ID, *IDENTITY, utc_date(F.col("event_time")).alias("event_date"))
-        acc.write.mode("overwrite").partitionBy("event_date").parquet(f"{tables.readings}/epoch={epoch_id}")
-        dates = [r.event_date for r in acc.select("event_date").distinct().collect()]
-        if not dates:
+        acc = accepted_readings(batch).select(
+            *RECORD_ID,
+            *IDENTITY,
+            event_hour(F.col("event_time")).alias("event_hour"),
+            utc_date(F.col("event_time")).alias("event_date"),
+        )
+        folder = f"{tables.readings}/epoch={epoch_id}"
+        acc.sortWithinPartitions("event_hour").write.mode("overwrite").partitionBy("event_date").parquet(folder)
+        # Hours touched by this batch: one row per hour, a bounded list.
+        touched = spark.read.schema(TOUCHED_SCHEMA).parquet(folder).distinct().collect()
+        if not touched:
             return
+        hours = sorted({r.event_hour for r in touched})
+        dates = sorted({r.event_date for r in touched})
         stored = spark.read.schema(READING_SCHEMA).option("basePath", tables.readings).parquet(tables.readings)
-        touched = stored.where(F.col("event_date").isin(dates))
-        counts = hourly_counts(touched).withColumn("event_date", utc_date(F.col("hour_start")))
-        replace_partition(counts.select(*COUNT_SCHEMA.fieldNames()), tables.counts, "event_date", ["hour_start", "data_code"])
+        readings = stored.where(F.col("event_date").isin(dates) & F.col("event_hour").isin(hours))
+        fresh = hourly_counts(readings).select(
+            "*", event_hour(F.col("hour_start")).alias("event_hour"), utc_date(F.col("hour_start")).alias("event_date")
+        )
+
+        def combine(existing: DataFrame | None) -> DataFrame:
+            if existing is None:
+                return fresh
+            return existing.where(~F.col("event_hour").isin(hours)).unionByName(fresh)
+
+        date_rows = spark.createDataFrame([(d,) for d in dates], "event_date date")
+        upsert_partitions(
+            spark, tables.counts, COUNT_SCHEMA, "event_date", date_rows, combine,
+            f"{tables.staging}/epoch={epoch_id}", ["hour_start", "data_code"], touched_bound=len(dates),
+        )
 
     return _start(log_stream, process, checkpoint, trigger, "hourly_reading_counts")
 
