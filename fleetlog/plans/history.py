@@ -432,31 +432,48 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_from_log(envelope_log(spark, tables_dir))
 
 
-def daily_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per event date and data code: history rows, entities and devices."""
-    h = _history(spark, tables_dir)
-    return h.groupBy("event_date", "data_code").agg(
+def daily_counts(history: DataFrame) -> DataFrame:
+    """Per event date and data code of a history table: rows, entities and devices."""
+    return history.groupBy("event_date", "data_code").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("business_sys_id", "instruction_type").alias("entities"),
         F.count_distinct("device_id").alias("devices"),
     )
 
 
+def daily_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date and data code: history rows, entities and devices."""
+    return daily_counts(_history(spark, tables_dir))
+
+
 TOP_ENTITIES = 10
 
 
+def top_entities(history: DataFrame, k: int = TOP_ENTITIES) -> DataFrame:
+    """The ``k`` business systems with most rows of a history table per event date."""
+    counts = history.groupBy("event_date", "business_sys_id").agg(F.count(F.lit(1)).alias("readings"))
+    ranked = rank_by_time(counts, ["event_date"], [F.col("readings").desc(), F.col("business_sys_id").asc()], k)
+    return ranked.select("event_date", F.col("rank").cast("int").alias("rank"), "business_sys_id", "readings")
+
+
 def top_entities_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten business systems with most history rows per event date."""
-    counts = _history(spark, tables_dir).groupBy("event_date", "business_sys_id").agg(F.count(F.lit(1)).alias("readings"))
-    ranked = rank_by_time(counts, ["event_date"], [F.col("readings").desc(), F.col("business_sys_id").asc()], TOP_ENTITIES)
-    return ranked.select("event_date", F.col("rank").cast("int").alias("rank"), "business_sys_id", "readings")
+    return top_entities(_history(spark, tables_dir))
+
+
+def history_to_cells(history: DataFrame) -> DataFrame:
+    """A stored history table (with arrival columns) as ``data`` cells keyed by row key.
+
+    Rows whose keys collide (digest collisions) share one key; the newest
+    arrival supplies every cell of it, as in a key-ordered store.
+    """
+    per_key = latest_by_key(history, ["row_key"], arrival_order(), HISTORY_VALUES)
+    return rows_to_cells(per_key, "row_key", HISTORY_QUALIFIERS, HISTORY_FAMILY)
 
 
 def history_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history table as wide-column cells keyed by row key (family ``data``)."""
-    h = _history(spark, tables_dir)
-    per_key = latest_by_key(h, ["row_key"], arrival_order(), HISTORY_VALUES)
-    return rows_to_cells(per_key, "row_key", HISTORY_QUALIFIERS, HISTORY_FAMILY)
+    return history_to_cells(_history(spark, tables_dir))
 
 
 VALUE_SCHEMA = T.StructType(
@@ -471,13 +488,12 @@ VALUE_SCHEMA = T.StructType(
 )
 
 
-def hourly_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per UTC event hour, data code and unit: readings and the range and mean of their values.
+def value_stats(history: DataFrame) -> DataFrame:
+    """Per UTC event hour, data code and unit of a history table: readings and value range and mean.
 
-    Reads the deduplicated history, so resends and copies count once; a value
-    that is not a number counts as a reading but not in the statistics.
+    A value that is not a number counts as a reading but not in the statistics.
     """
-    h = _history(spark, tables_dir).select("event_time", "data_code", "data_json")
+    h = history.select("event_time", "data_code", "data_json")
     msg = F.from_json(F.col("data_json"), VALUE_SCHEMA).getField("content").getField("msg")
     rows = h.select(
         utc_hour_start(F.col("event_time")).alias("hour_start"),
@@ -494,6 +510,14 @@ def hourly_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def hourly_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC event hour, data code and unit: readings and the range and mean of their values.
+
+    Reads the deduplicated history, so resends and copies count once.
+    """
+    return value_stats(_history(spark, tables_dir))
+
+
 DEVICE_RANGE = ("3999999000017", "2026-03-10 00:00:00", "2026-03-11 00:00:00")
 
 

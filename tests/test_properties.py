@@ -127,3 +127,16 @@ def test_history_stream_with_restart_equals_batch(spark, small):
     led = {(r.partition, r.until_offset) for r in LedgerStore(spark, tables.ledger).read().collect()}
     ends = {(r.partition, r.m + 1) for r in log_df.groupBy("partition").agg(F.max("offset").alias("m")).collect()}
     assert led == ends
+
+
+def test_reports_over_the_stored_table_equal_reports_over_the_log(spark, small):
+    from fleetlog.plans.history import STORED_HISTORY_SCHEMA, daily_counts, history_to_cells, top_entities, value_stats
+    from fleetlog.sinks.tables import read_stored
+
+    tables = HistoryTables(tempfile.mkdtemp(prefix="stored-"))
+    ingest_batch(spark, envelope_log(spark, small), tables, "full")
+    stored = read_stored(spark, tables.history, STORED_HISTORY_SCHEMA)
+    assert rows_of(daily_counts(stored)) == rows_of(history.daily_reading_counts(spark, small))
+    assert rows_of(top_entities(stored)) == rows_of(history.top_entities_daily(spark, small))
+    assert rows_of(history_to_cells(stored)) == rows_of(history.history_cells(spark, small))
+    assert rows_of(value_stats(stored)) == rows_of(history.hourly_value_stats(spark, small))
