@@ -46,3 +46,20 @@ def test_top3_limits_rows_before_the_shuffle(spark, small):
     df = devices.recent_positions_top3(spark, small)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_warehouse_day_scan_prunes_day_partitions(spark, small, tmp_path):
+    from fleetlog.plans.warehouse import scan_warehouse_day, slice_day
+    from fleetlog.sources.tables import WAREHOUSE_SCHEMA, warehouse_readings
+
+    folder = str(tmp_path / "warehouse")
+    warehouse_readings(spark, small).write.partitionBy("year", "month", "day").parquet(folder)
+    stored = spark.read.schema(WAREHOUSE_SCHEMA).parquet(folder)
+    day = scan_warehouse_day(stored, "2026", "03", "15")
+    text = plan_text(day)
+    partition_filters = text.split("PartitionFilters")[1].split("\n")[0]
+    assert "day#" in partition_filters and "month#" in partition_filters
+    sliced = slice_day(stored, "1031", "2026", "03", "15", "cabin_temp", "2026-03-15 13:50:00", "2026-03-15 15:50:00")
+    text = plan_text(sliced)
+    assert "PushedFilters" in text and "EqualTo(dataname,cabin_temp)" in text
+    assert day.count() == warehouse_readings(spark, small).where("year='2026' AND month='03' AND day='15'").count()
