@@ -122,7 +122,7 @@ def profile_candidates(log: DataFrame) -> DataFrame:
 
 
 def classify_record_jobs(log: DataFrame) -> DataFrame:
-    """One pass over the collection topic with the verdict of both consuming jobs.
+    """One pass over the collection topic with the outcome of both consuming jobs.
 
     Adds ``jobs``: an array of ``(job, status, reason)`` for the ``position``
     and ``profile`` jobs, so reports over both jobs split and parse each record

@@ -143,7 +143,7 @@ def merge_batch(
     """
     # Split and classify once; rejects, candidates and offset marks all read
     # this narrow projection (message text is kept for rejected records only).
-    verdicts = kind.classify(batch).select(
+    outcomes = kind.classify(batch).select(
         *RECORD_ID,
         "timestamp",
         "status",
@@ -153,8 +153,8 @@ def merge_batch(
         *kind.values,
     ).persist()
     try:
-        write_rejects(reject_rows(verdicts, kind.name), tables.rejects, kind.name, batch_id)
-        cand = with_arrival(verdicts.where(F.col("status") == "kept"))
+        write_rejects(reject_rows(outcomes, kind.name), tables.rejects, kind.name, batch_id)
+        cand = with_arrival(outcomes.where(F.col("status") == "kept"))
         touched = cand.select(device_bucket(tables.buckets).alias(BUCKET))
 
         def combine(existing: DataFrame | None) -> DataFrame:
@@ -167,12 +167,12 @@ def merge_batch(
         )
         if after_data_write is not None:
             after_data_write(batch_id)
-        marks = offset_marks(verdicts).select(
+        marks = offset_marks(outcomes).select(
             F.lit(kind.group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
         )
         LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
     finally:
-        verdicts.unpersist()
+        outcomes.unpersist()
 
 
 def read_state(spark: SparkSession, kind: StateKind, tables: StateTables) -> DataFrame:

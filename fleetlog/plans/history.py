@@ -115,7 +115,7 @@ def ingest_batch(
     # Parse and classify once; rejects, readings and offset marks all read this
     # narrow projection (message text is kept for rejected records only).  It
     # spills to disk when large and is recomputed from the log if lost.
-    verdicts = classify_envelopes(batch).select(
+    outcomes = classify_envelopes(batch).select(
         *RECORD_ID,
         "timestamp",
         "status",
@@ -125,8 +125,8 @@ def ingest_batch(
         *[F.when(F.col("status") == "kept", F.col(c)).alias(c) for c in HISTORY_VALUES],
     ).persist()
     try:
-        write_rejects(reject_rows(verdicts, HISTORY_JOB), tables.rejects, HISTORY_JOB, batch_id)
-        readings = with_arrival(verdicts.where(F.col("status") == "kept")).select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
+        write_rejects(reject_rows(outcomes, HISTORY_JOB), tables.rejects, HISTORY_JOB, batch_id)
+        readings = with_arrival(outcomes.where(F.col("status") == "kept")).select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
         touched = readings.select(utc_date(F.col("event_time")).alias("event_date"))
 
         def combine(existing: DataFrame | None) -> DataFrame:
@@ -147,12 +147,12 @@ def ingest_batch(
         )
         if after_data_write is not None:
             after_data_write(batch_id)
-        marks = offset_marks(verdicts).select(
+        marks = offset_marks(outcomes).select(
             F.lit(group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
         )
         LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
     finally:
-        verdicts.unpersist()
+        outcomes.unpersist()
 
 
 BATCH_DAYS = 7

@@ -19,7 +19,7 @@ from fleetlog.sinks.rejects import REJECT_COLUMNS, write_rejects
 from fleetlog.sources.tables import envelope_log, record_log
 
 
-def verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(job, topic, partition, offset, value, status, reason)`` for every job and distinct record."""
     env = classify_envelopes(envelope_log(spark, tables_dir).select(*RECORD_ID, "timestamp", "value")).select(
         F.lit("history").alias("job"), *RECORD_ID, "value", "status", "reason"
@@ -33,7 +33,7 @@ def verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected record of every job, one row per job and record."""
-    rej = verdicts(spark, tables_dir).where(F.col("status") == "rejected")
+    rej = outcomes(spark, tables_dir).where(F.col("status") == "rejected")
     return rej.dropDuplicates(["job", *RECORD_ID]).select(*REJECT_COLUMNS)
 
 
@@ -50,7 +50,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     A job examines every record of its topic except those it drops by type
     (the profile job looks at device-message records only).
     """
-    v = verdicts(spark, tables_dir).select("job", *RECORD_ID, "status", "reason")
+    v = outcomes(spark, tables_dir).select("job", *RECORD_ID, "status", "reason")
     v = v.dropDuplicates(["job", *RECORD_ID])
     examined = v.where((F.col("job") == "history") | (F.col("status") != "dropped"))
     per_reason = examined.groupBy("job", "topic", "reason").agg(F.count(F.lit(1)).alias("n"))

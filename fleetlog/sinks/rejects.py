@@ -1,7 +1,8 @@
 """The rejects table: malformed records kept with the reason they were set aside.
 
-Rejects are written per job and batch with overwrite, so replaying a batch
-rewrites the same folder instead of adding copies.
+Rejects are written once per job and batch: replaying a batch whose rejects
+are already committed leaves them as they are instead of adding copies, and
+an uncommitted leftover of a failed attempt is replaced.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlog.sinks.files import is_complete
+
 REJECT_COLUMNS = ["job", "topic", "partition", "offset", "value", "reason"]
 
 
@@ -22,5 +25,6 @@ def reject_rows(classified: DataFrame, job: str) -> DataFrame:
 def write_rejects(rejects: DataFrame, root: str, job: str, batch: str) -> str:
     """Write one batch of ``job``'s rejects; returns the folder written."""
     path = f"{root.rstrip('/')}/job={job}/batch={batch}"
-    rejects.write.mode("overwrite").parquet(path)
+    if not is_complete(rejects.sparkSession, path):
+        rejects.write.mode("overwrite").parquet(path)
     return path

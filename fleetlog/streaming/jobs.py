@@ -126,7 +126,7 @@ def start_hourly_counts(
     """Hourly reading counts by event time, exact under any lateness.
 
     Each micro-batch appends its accepted records to a reading log (one folder
-    per epoch, rewritten on replay, partitioned by event date and sorted by
+    per epoch, written once, partitioned by event date and sorted by
     event hour), recomputes the counts of exactly the hours it touched from
     that log (date partitions pruned, other hours' row groups skipped), and
     upserts those hours into the counts table, keeping every other hour.
@@ -140,7 +140,8 @@ def start_hourly_counts(
             utc_date(F.col("event_time")).alias("event_date"),
         )
         folder = f"{tables.readings}/epoch={epoch_id}"
-        acc.sortWithinPartitions("event_hour").write.mode("overwrite").partitionBy("event_date").parquet(folder)
+        if not is_complete(spark, folder):
+            acc.sortWithinPartitions("event_hour").write.mode("overwrite").partitionBy("event_date").parquet(folder)
         # Hours touched by this batch: one row per hour, a bounded list.
         touched = spark.read.schema(TOUCHED_SCHEMA).parquet(folder).distinct().collect()
         if not touched:
