@@ -12,11 +12,14 @@ ARRIVAL_COLUMNS = ["arrival_ts", "arrival_partition", "arrival_offset", "arrival
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
-    Rows equal on the identity are copies of one record, so any survivor is
-    right.  The aggregation shuffles on the full identity, which spreads evenly
-    even when one partition or key carries a large share of the traffic.
+    Rows of a log that are equal on the identity are whole copies of one
+    record, so any frame whose columns are derived from single records
+    (including the identity) loses its copies by plain ``distinct``.  That is
+    a hash aggregation on the row, combined map-side, with no sort; it
+    shuffles on the full identity, which spreads evenly even when one
+    partition or key carries a large share of the traffic.
     """
-    return log.dropDuplicates(RECORD_ID)
+    return log.distinct()
 
 
 def with_arrival(df: DataFrame) -> DataFrame:
