@@ -34,7 +34,8 @@ def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected record of every job, one row per job and record."""
     rej = outcomes(spark, tables_dir).where(F.col("status") == "rejected")
-    return rej.dropDuplicates(["job", *RECORD_ID]).select(*REJECT_COLUMNS)
+    # Every column derives from the job and one record, so copies are whole-row equal.
+    return rej.select(*REJECT_COLUMNS).distinct()
 
 
 def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +51,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     A job examines every record of its topic except those it drops by type
     (the profile job looks at device-message records only).
     """
-    v = outcomes(spark, tables_dir).select("job", *RECORD_ID, "status", "reason")
-    v = v.dropDuplicates(["job", *RECORD_ID])
+    v = outcomes(spark, tables_dir).select("job", *RECORD_ID, "status", "reason").distinct()
     examined = v.where((F.col("job") == "history") | (F.col("status") != "dropped"))
     per_reason = examined.groupBy("job", "topic", "reason").agg(F.count(F.lit(1)).alias("n"))
     # One row per job, topic and reason: the job total is a window over a small table.
