@@ -89,9 +89,15 @@ def salt_label(salt: Column) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in SALT_LABELS]), salt + F.lit(SALT_BUCKETS))
 
 
-def date_label(date: Column) -> Column:
-    """Key label of a DATE: its signed salt label."""
-    return salt_label(signed_salt(day_hash(date)))
+def date_label(date: Column, signed: bool = True) -> Column:
+    """Key label of a DATE.
+
+    ``signed`` (the default) keeps the signed salt, so keys stay compatible
+    with an existing store; ``signed=False`` uses the remainder 0..29 and
+    never produces the ``0error|`` or ``0-n|`` labels.
+    """
+    h = day_hash(date)
+    return salt_label(signed_salt(h) if signed else unsigned_salt(h))
 
 
 def digest(text: Column, length: int = DIGEST_LENGTH) -> Column:
@@ -109,19 +115,21 @@ def entity_digest(business_sys_id: Column, instruction_type: Column) -> Column:
     return digest8(F.concat(business_sys_id, instruction_type))
 
 
-def row_key(business_sys_id: Column, instruction_type: Column, event_time: Column, data_code: Column) -> Column:
+def row_key(
+    business_sys_id: Column, instruction_type: Column, event_time: Column, data_code: Column, signed: bool = True
+) -> Column:
     """The composite history row key; NULL when any part is NULL."""
     return F.concat(
-        date_label(utc_date(event_time)),
+        date_label(utc_date(event_time), signed),
         entity_digest(business_sys_id, instruction_type),
         epoch_text(epoch_seconds(event_time)),
         digest8(data_code),
     )
 
 
-def key_prefix(business_sys_id: Column, instruction_type: Column, day: Column) -> Column:
+def key_prefix(business_sys_id: Column, instruction_type: Column, day: Column, signed: bool = True) -> Column:
     """Label of ``day`` followed by the entity digest: the scan prefix of a lookup."""
-    return F.concat(date_label(day), entity_digest(business_sys_id, instruction_type))
+    return F.concat(date_label(day, signed), entity_digest(business_sys_id, instruction_type))
 
 
 def row_key_prefix(key: Column) -> Column:

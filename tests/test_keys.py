@@ -81,3 +81,11 @@ def test_row_key_parts_read_back(spark):
     df = spark.createDataFrame([("0error|6ad48ce31585749683afbe94cd",), ("013|6ad48ce30788918400afbe94cd",)], "k string")
     got = [tuple(r) for r in df.select(row_key_prefix(F.col("k")), row_key_seconds(F.col("k"))).collect()]
     assert got == [("0error|6ad48ce3", 1585749683), ("013|6ad48ce3", 788918400)]
+
+
+def test_unsigned_labels_never_show_errors(spark):
+    df = spark.sql("SELECT explode(sequence(DATE'2024-01-01', DATE'2024-12-31')) AS d")
+    labels = {r.l for r in df.select(date_label(F.col("d"), signed=False).alias("l")).collect()}
+    assert labels <= {f"{n:03d}|" for n in range(30)}
+    signed = {r.l for r in df.select(date_label(F.col("d")).alias("l")).collect()}
+    assert "0error|" in signed
