@@ -44,7 +44,7 @@ from fleetlog.operators.state import (
 from fleetlog.session import checkpoint_root, new_work_dir
 from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sinks.rejects import reject_rows, write_rejects
-from fleetlog.sinks.tables import read_stored, upsert_partitions, write_partitioned
+from fleetlog.sinks.tables import read_stored, stage_once, upsert_partitions, write_partitioned
 from fleetlog.operators.envelopes import accepted_readings
 from fleetlog.sources.tables import envelope_log, offset_ledger, record_log, state_cells
 
@@ -114,6 +114,7 @@ class StateTables:
         self.rejects = f"{self.root}/rejects"
         self.ledger = f"{self.root}/ledger"
         self.staging = f"{self.root}/staging"
+        self.outcomes = f"{self.root}/outcomes"
         self.buckets = buckets
 
 
@@ -142,7 +143,8 @@ def merge_batch(
     so a first run writes the table once.
     """
     # Split and classify once; rejects, candidates and offset marks all read
-    # this narrow projection (message text is kept for rejected records only).
+    # this narrow projection (message text is kept for rejected records only),
+    # written once per batch to the shared file system.
     outcomes = kind.classify(batch).select(
         *RECORD_ID,
         "timestamp",
@@ -151,28 +153,26 @@ def merge_batch(
         F.when(F.col("status") == "rejected", F.col("value")).alias("value"),
         "device_id",
         *kind.values,
-    ).persist()
-    try:
-        write_rejects(reject_rows(outcomes, kind.name), tables.rejects, kind.name, batch_id)
-        cand = with_arrival(outcomes.where(F.col("status") == "kept"))
-        touched = cand.select(device_bucket(tables.buckets).alias(BUCKET))
-
-        def combine(existing: DataFrame | None) -> DataFrame:
-            merged = kind.merge(cand, existing if existing is not None else seed)
-            return merged.withColumn(BUCKET, device_bucket(tables.buckets))
-
-        upsert_partitions(
-            spark, tables.table, kind.schema, BUCKET, touched, combine, f"{tables.staging}/batch={batch_id}", ["device_id"],
-            by_range=False, touched_bound=tables.buckets,
-        )
-        if after_data_write is not None:
-            after_data_write(batch_id)
-        marks = offset_marks(outcomes).select(
-            F.lit(kind.group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
-        )
-        LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
-    finally:
-        outcomes.unpersist()
+    )
+    outcomes = stage_once(outcomes, f"{tables.outcomes}/batch={batch_id}")
+    write_rejects(reject_rows(outcomes, kind.name), tables.rejects, kind.name, batch_id)
+    cand = with_arrival(outcomes.where(F.col("status") == "kept"))
+    touched = cand.select(device_bucket(tables.buckets).alias(BUCKET))
+
+    def combine(existing: DataFrame | None) -> DataFrame:
+        merged = kind.merge(cand, existing if existing is not None else seed)
+        return merged.withColumn(BUCKET, device_bucket(tables.buckets))
+
+    upsert_partitions(
+        spark, tables.table, kind.schema, BUCKET, touched, combine, f"{tables.staging}/batch={batch_id}", ["device_id"],
+        by_range=False, touched_bound=tables.buckets,
+    )
+    if after_data_write is not None:
+        after_data_write(batch_id)
+    marks = offset_marks(outcomes).select(
+        F.lit(kind.group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
+    )
+    LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
 
 
 def read_state(spark: SparkSession, kind: StateKind, tables: StateTables) -> DataFrame:

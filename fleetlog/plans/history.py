@@ -53,7 +53,7 @@ from fleetlog.operators.offsets import offset_marks, resume
 from fleetlog.session import new_work_dir
 from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sinks.rejects import reject_rows, write_rejects
-from fleetlog.sinks.tables import read_stored, replace_partition, upsert_partitions
+from fleetlog.sinks.tables import read_stored, replace_partition, stage_once, upsert_partitions
 from fleetlog.sources.tables import envelope_log, offset_ledger
 
 HISTORY_GROUP = "ts-history-writer"
@@ -93,6 +93,7 @@ class HistoryTables:
         self.rejects = f"{self.root}/rejects"
         self.ledger = f"{self.root}/ledger"
         self.staging = f"{self.root}/staging"
+        self.outcomes = f"{self.root}/outcomes"
 
 
 def ingest_batch(
@@ -113,8 +114,8 @@ def ingest_batch(
     ``after_data_write`` (if given) is called between the two with the batch id.
     """
     # Parse and classify once; rejects, readings and offset marks all read this
-    # narrow projection (message text is kept for rejected records only).  It
-    # spills to disk when large and is recomputed from the log if lost.
+    # narrow projection (message text is kept for rejected records only),
+    # written once per batch to the shared file system.
     outcomes = classify_envelopes(batch).select(
         *RECORD_ID,
         "timestamp",
@@ -123,36 +124,34 @@ def ingest_batch(
         F.when(F.col("status") == "rejected", F.col("value")).alias("value"),
         *IDENTITY,
         *[F.when(F.col("status") == "kept", F.col(c)).alias(c) for c in HISTORY_VALUES],
-    ).persist()
-    try:
-        write_rejects(reject_rows(outcomes, HISTORY_JOB), tables.rejects, HISTORY_JOB, batch_id)
-        readings = with_arrival(outcomes.where(F.col("status") == "kept")).select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
-        touched = readings.select(utc_date(F.col("event_time")).alias("event_date"))
-
-        def combine(existing: DataFrame | None) -> DataFrame:
-            if existing is None:
-                return reduce_history(readings)
-            stored = existing.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
-            return reduce_history(readings.unionByName(stored))
-
-        upsert_partitions(
-            spark,
-            tables.history,
-            STORED_HISTORY_SCHEMA,
-            "event_date",
-            touched,
-            combine,
-            f"{tables.staging}/batch={batch_id}",
-            HISTORY_CLUSTER,
-        )
-        if after_data_write is not None:
-            after_data_write(batch_id)
-        marks = offset_marks(outcomes).select(
-            F.lit(group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
-        )
-        LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
-    finally:
-        outcomes.unpersist()
+    )
+    outcomes = stage_once(outcomes, f"{tables.outcomes}/batch={batch_id}")
+    write_rejects(reject_rows(outcomes, HISTORY_JOB), tables.rejects, HISTORY_JOB, batch_id)
+    readings = with_arrival(outcomes.where(F.col("status") == "kept")).select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
+    touched = readings.select(utc_date(F.col("event_time")).alias("event_date"))
+
+    def combine(existing: DataFrame | None) -> DataFrame:
+        if existing is None:
+            return reduce_history(readings)
+        stored = existing.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
+        return reduce_history(readings.unionByName(stored))
+
+    upsert_partitions(
+        spark,
+        tables.history,
+        STORED_HISTORY_SCHEMA,
+        "event_date",
+        touched,
+        combine,
+        f"{tables.staging}/batch={batch_id}",
+        HISTORY_CLUSTER,
+    )
+    if after_data_write is not None:
+        after_data_write(batch_id)
+    marks = offset_marks(outcomes).select(
+        F.lit(group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
+    )
+    LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
 
 
 BATCH_DAYS = 7

@@ -97,6 +97,19 @@ def upsert_partitions(
     write_partitioned(staged, target, partition_col, cluster_by, dynamic=True, reshuffle=False)
 
 
+def stage_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless a committed copy is there; read it back.
+
+    Cuts the lineage of a value read several times in one batch: it is
+    computed once, kept on the shared file system (so losing an executor loses
+    nothing), and a retry of the batch reuses it.
+    """
+    spark = df.sparkSession
+    if not is_complete(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def replace_partition(df: DataFrame, target: str, partition_col: str, cluster_by: Sequence[str] = ()) -> None:
     """Replace only the partitions present in ``df``; other partitions stay."""
     write_partitioned(df, target, partition_col, cluster_by, dynamic=True)
