@@ -14,6 +14,7 @@ PLANS = {
     "event_time_resolution": history.event_time_resolution,
     "epoch_seconds": history.epoch_seconds_report,
     "history_row_keys": history.history_row_keys,
+    "digest_collisions": history.digest_collisions,
     "day_salts": history.day_salts,
     "key_digests": history.key_digests,
     "late_readings_daily": history.late_readings_daily,
@@ -84,3 +85,16 @@ def test_plan_matches_sql(spark, data_root, folder, name):
         pytest.skip("day-by-day fold is checked on one table set")
     tables_dir = os.path.join(data_root, folder)
     assert_same(PLANS[name](spark, tables_dir), oracle_queries()[name], tables_dir)
+
+
+def test_colliding_digests_against_sql(spark, tmp_path):
+    from fleetlog.sources.tables import LOG_SCHEMA
+    from tests.logs import at, envelope
+
+    # made-up envelopes: 107770 and 163228 with 'collection' share a digest
+    rows = [("t", 0, i, at(i), "k", envelope(bsid=b)) for i, b in enumerate(["107770", "163228", "33", "107770"])]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(str(folder / "envelope_log.parquet"))
+    got = history.digest_collisions(spark, str(folder)).collect()
+    assert [(r.digest, r.pair_count, r.pairs) for r in got] == [("03fb717e", 2, ["107770/collection", "163228/collection"])]
+    assert_same(history.digest_collisions(spark, str(folder)), oracle_queries()["digest_collisions"], str(folder))
