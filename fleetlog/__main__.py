@@ -19,6 +19,7 @@ from fleetlog.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="fleetlog")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the queries")

@@ -25,6 +25,7 @@ MAX_BROADCAST_REQUEST_HOURS = 2_000_000
 
 
 def hour_of(seconds: Column) -> Column:
+    """Whole UTC hours since the epoch of an epoch-seconds value."""
     return F.floor(seconds / F.lit(SECONDS_PER_HOUR))
 
 

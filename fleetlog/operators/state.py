@@ -55,6 +55,11 @@ def stored_profiles(cells: DataFrame) -> DataFrame:
 
 
 def state_order() -> list:
+    """Ordering of candidates for a device, most significant first.
+
+    A parsable device time beats none, a later time beats an earlier one,
+    a log row beats the stored row, and then the later arrival wins.
+    """
     return [
         F.col("device_time").isNotNull(),
         F.col("device_time"),

@@ -108,24 +108,30 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def envelope_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history topic's log (JSON envelopes), spread if under-split."""
     return spread(read_table(spark, tables_dir, "envelope_log"))
 
 
 def record_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collection topic's log (pipe-delimited records), spread if under-split."""
     return spread(read_table(spark, tables_dir, "record_log"))
 
 
 def state_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored device state as wide-column cells."""
     return read_table(spark, tables_dir, "state_cells")
 
 
 def offset_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next offset per consumer group, topic and partition."""
     return read_table(spark, tables_dir, "offset_ledger")
 
 
 def warehouse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened readings, one row per stored reading."""
     return read_table(spark, tables_dir, "warehouse_readings")
 
 
 def range_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History lookups asked for by users."""
     return read_table(spark, tables_dir, "range_requests")

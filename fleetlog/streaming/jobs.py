@@ -169,4 +169,5 @@ def start_hourly_counts(
 
 
 def read_counts(spark: SparkSession, tables: HourlyCountTables) -> DataFrame:
+    """The hourly counts kept by :func:`start_hourly_counts`."""
     return read_stored(spark, tables.counts, COUNT_SCHEMA).select("hour_start", "data_code", "records", "identities")
