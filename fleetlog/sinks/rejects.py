@@ -28,3 +28,12 @@ def write_rejects(rejects: DataFrame, root: str, job: str, batch: str) -> str:
     if not is_complete(rejects.sparkSession, path):
         rejects.write.mode("overwrite").parquet(path)
     return path
+
+
+def quarantine(classified: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``job``'s classified log into kept records and rejects-table rows.
+
+    Records the job drops by type (not its message type) are in neither; kept,
+    dropped and rejected records add up to the input.
+    """
+    return classified.where(F.col("status") == "kept"), reject_rows(classified, job)

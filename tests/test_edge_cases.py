@@ -227,3 +227,15 @@ def test_only_standard_json_objects_parse(spark):
     assert env == {1: ("rejected", "bad_json"), 2: ("rejected", "bad_json"), 3: ("dropped", None)}
     prof = reasons(classify_profiles(log(spark, rows[3:])))
     assert prof == {4: ("rejected", "bad_json"), 5: ("rejected", "bad_json")}
+
+
+def test_quarantine_splits_kept_and_rejected(spark):
+    from fleetlog.sinks.rejects import quarantine
+
+    rows = [(R, 0, 1, 1, "k", record()), (R, 0, 2, 2, "k", "broken"), (R, 0, 3, 3, "k", record(device=""))]
+    kept, rejected = quarantine(classify_positions(log(spark, rows)), "position")
+    assert [r.offset for r in kept.collect()] == [1]
+    assert sorted((r.job, r.offset, r.reason) for r in rejected.collect()) == [
+        ("position", 2, "short_record"),
+        ("position", 3, "missing_key"),
+    ]
