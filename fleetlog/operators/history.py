@@ -9,6 +9,8 @@ replaying records never changes the table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,24 +19,28 @@ from fleetlog.operators.envelopes import HISTORY_COLUMNS, HISTORY_VALUES, IDENTI
 from fleetlog.operators.latest import latest_by_key
 from fleetlog.operators.logs import ARRIVAL_COLUMNS, arrival_order
 
-STORED_HISTORY_COLUMNS = [*HISTORY_COLUMNS, *ARRIVAL_COLUMNS]
 
 
-def reduce_history(readings: DataFrame) -> DataFrame:
+def reduce_history(readings: DataFrame, values: Sequence[str] = HISTORY_VALUES) -> DataFrame:
     """Keep the newest-arriving row per identity among history-shaped rows.
 
-    ``readings`` has the identity, value and arrival columns; the result adds
-    ``row_key`` and ``event_date``, which depend on the identity alone and are
-    therefore computed once per output row, after the shuffle.
+    ``readings`` has the identity, ``values`` and arrival columns; the result
+    adds ``row_key`` and ``event_date``, which depend on the identity alone
+    and are therefore computed once per output row, after the shuffle.
     """
-    winners = latest_by_key(readings, IDENTITY, arrival_order(), [*HISTORY_VALUES, *ARRIVAL_COLUMNS])
-    return history_attributes(winners).select(*STORED_HISTORY_COLUMNS)
+    winners = latest_by_key(readings, IDENTITY, arrival_order(), [*values, *ARRIVAL_COLUMNS])
+    return history_attributes(winners).select(*IDENTITY, "row_key", *values, "event_date", *ARRIVAL_COLUMNS)
+
 
+def history_from_log(log: DataFrame, values: Sequence[str] = HISTORY_VALUES) -> DataFrame:
+    """The stored history table (with arrival columns) computed from a log.
 
-def history_from_log(log: DataFrame) -> DataFrame:
-    """The stored history table (with arrival columns) computed from a log."""
-    readings = accepted_readings(log).select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
-    return reduce_history(readings)
+    ``values`` narrows the attributes carried through the shuffle to those a
+    report needs (the winner of each identity is the same either way); the
+    data object text is the bulk of a reading.
+    """
+    readings = accepted_readings(log).select(*IDENTITY, *values, *ARRIVAL_COLUMNS)
+    return reduce_history(readings, values)
 
 
 def history_view(history: DataFrame) -> DataFrame:

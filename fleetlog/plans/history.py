@@ -427,8 +427,8 @@ def lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("data_code", "readings", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"), F.col("__q")[2].alias("p99"))
 
 
-def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history_from_log(envelope_log(spark, tables_dir))
+def _history(spark: SparkSession, tables_dir: str, values=HISTORY_VALUES) -> DataFrame:
+    return history_from_log(envelope_log(spark, tables_dir), values)
 
 
 def daily_counts(history: DataFrame) -> DataFrame:
@@ -442,7 +442,7 @@ def daily_counts(history: DataFrame) -> DataFrame:
 
 def daily_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event date and data code: history rows, entities and devices."""
-    return daily_counts(_history(spark, tables_dir))
+    return daily_counts(_history(spark, tables_dir, ["device_id"]))
 
 
 TOP_ENTITIES = 10
@@ -457,7 +457,7 @@ def top_entities(history: DataFrame, k: int = TOP_ENTITIES) -> DataFrame:
 
 def top_entities_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten business systems with most history rows per event date."""
-    return top_entities(_history(spark, tables_dir))
+    return top_entities(_history(spark, tables_dir, []))
 
 
 def history_to_cells(history: DataFrame) -> DataFrame:
@@ -514,7 +514,7 @@ def hourly_value_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Reads the deduplicated history, so resends and copies count once.
     """
-    return value_stats(_history(spark, tables_dir))
+    return value_stats(_history(spark, tables_dir, ["data_json"]))
 
 
 DEVICE_RANGE = ("3999999000017", "2026-03-10 00:00:00", "2026-03-11 00:00:00")

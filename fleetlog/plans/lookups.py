@@ -47,7 +47,8 @@ def lookup(history: DataFrame, requests: DataFrame) -> DataFrame:
 
 def history_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every stored lookup request from the history of the whole topic."""
-    return lookup(history_from_log(envelope_log(spark, tables_dir)), range_requests(spark, tables_dir))
+    history = history_from_log(envelope_log(spark, tables_dir), ["data_name", "device_id"])
+    return lookup(history, range_requests(spark, tables_dir))
 
 
 def key_bounds(requests: DataFrame, with_parts: bool = False) -> DataFrame:
@@ -108,4 +109,5 @@ def key_range_scan(history: DataFrame, requests: DataFrame) -> DataFrame:
 
 def row_key_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve every lookup request by row-key range over the history of the whole topic."""
-    return key_range_scan(history_from_log(envelope_log(spark, tables_dir)), range_requests(spark, tables_dir))
+    history = history_from_log(envelope_log(spark, tables_dir), ["data_name"])
+    return key_range_scan(history, range_requests(spark, tables_dir))
