@@ -64,10 +64,18 @@ def resume(log: DataFrame, ledger: DataFrame, group_id: str) -> DataFrame:
     return joined.where(F.col("until_offset").isNull() | (F.col("offset") >= F.col("until_offset"))).drop("until_offset")
 
 
-def starting_offsets(bounds: DataFrame, ledger: DataFrame, groups: dict[str, str]) -> DataFrame:
-    """Starting offset per group and partition for a new stream (-2 = earliest)."""
-    pairs = bounds.sparkSession.createDataFrame(list(groups.items()), "group_id string, topic string")
-    parts = bounds.select("topic", "partition", "min_offset").join(F.broadcast(pairs), "topic")
+def for_groups(bounds: DataFrame, groups: list[str]) -> DataFrame:
+    """Partition bounds of one log, repeated for each consumer group that reads it."""
+    return bounds.withColumn("group_id", F.explode(F.array(*[F.lit(g) for g in groups])))
+
+
+def starting_offsets(group_bounds: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Starting offset per group and partition for a new stream (-2 = earliest).
+
+    ``group_bounds`` has one row per group and partition of the topic it reads
+    (see :func:`for_groups`); every such partition is named.
+    """
+    parts = group_bounds.select("group_id", "topic", "partition", "min_offset")
     joined = parts.join(ledger, LEDGER_KEY, "left")
     start = F.when(
         F.col("until_offset").isNotNull() & (F.col("until_offset") >= F.col("min_offset")), F.col("until_offset")

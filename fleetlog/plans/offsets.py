@@ -16,6 +16,7 @@ from fleetlog.operators.envelopes import parse_envelopes
 from fleetlog.operators.logs import RECORD_ID, distinct_records
 from fleetlog.operators.offsets import (
     consumer_lag as lag_of,
+    for_groups,
     group_ledger,
     offset_marks as marks_of,
     partition_bounds,
@@ -36,26 +37,6 @@ def _both_logs(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     return envelope_log(spark, tables_dir).select(*cols).unionByName(record_log(spark, tables_dir).select(*cols))
 
 
-def _topic_of(log: DataFrame) -> DataFrame:
-    return log.select("topic").distinct()
-
-
-def ingest_groups(spark: SparkSession, tables_dir: str) -> dict[str, str]:
-    """Consumer group -> topic of the three ingest jobs, topics read from the logs.
-
-    Each log holds one topic (a handful of rows after ``distinct``).
-    """
-    env = [r.topic for r in _topic_of(envelope_log(spark, tables_dir)).collect()]
-    rec = [r.topic for r in _topic_of(record_log(spark, tables_dir)).collect()]
-    groups = {}
-    for t in env:
-        groups[HISTORY_GROUP] = t
-    for t in rec:
-        groups[POSITION_GROUP] = t
-        groups[PROFILE_GROUP] = t
-    return groups
-
-
 def offset_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exclusive end offset and distinct records of every topic partition."""
     return marks_of(_both_logs(spark, tables_dir, *RECORD_ID))
@@ -136,9 +117,14 @@ def resume_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def starting_offsets_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Starting offsets of a new stream for each ingest group, every partition named."""
-    bounds = partition_bounds(_both_logs(spark, tables_dir, *RECORD_ID))
-    return starting_offsets(bounds, offset_ledger(spark, tables_dir), ingest_groups(spark, tables_dir))
+    """Starting offsets of a new stream for each ingest group, every partition named.
+
+    ts-history-writer reads the history topic; position-merger and
+    profile-merger read the collection topic.
+    """
+    env = for_groups(partition_bounds(envelope_log(spark, tables_dir).select(*RECORD_ID)), [HISTORY_GROUP])
+    rec = for_groups(partition_bounds(record_log(spark, tables_dir).select(*RECORD_ID)), [POSITION_GROUP, PROFILE_GROUP])
+    return starting_offsets(env.unionByName(rec), offset_ledger(spark, tables_dir))
 
 
 def run_ingest_jobs(spark: SparkSession, tables_dir: str, root: str) -> LedgerStore:

@@ -11,7 +11,7 @@ from fleetlog.functions.keys import digest
 from fleetlog.functions.times import day_label, epoch_seconds, hour_label, millis_to_timestamp, parse_local_time
 from fleetlog.operators.envelopes import filter_message_type, parse_envelopes
 from fleetlog.operators.history import history_range, reading_names
-from fleetlog.operators.offsets import kafka_starting_offsets, partition_bounds, starting_offsets
+from fleetlog.operators.offsets import for_groups, kafka_starting_offsets, partition_bounds, starting_offsets
 from fleetlog.operators.records import filter_data_code
 from fleetlog.plans.history import STORED_HISTORY_SCHEMA, HistoryTables, ingest_batch
 from fleetlog.plans.warehouse import scan_warehouse_day
@@ -76,5 +76,5 @@ def test_warehouse_day_scan(spark, small):
 def test_kafka_starting_offsets_name_every_partition(spark):
     logs = log(spark, [("t", p, o, o, "k", "x") for p in (0, 1, 2) for o in (10, 11, 12)])
     led = ledger(spark, [("g", "t", 0, 11), ("g", "t", 1, 5)])
-    seed = starting_offsets(partition_bounds(logs), led, {"g": "t"})
+    seed = starting_offsets(for_groups(partition_bounds(logs), ["g"]), led)
     assert json.loads(kafka_starting_offsets(seed, "g")) == {"t": {"0": 11, "1": -2, "2": -2}}
