@@ -24,9 +24,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+def committed_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` whose write committed.
+
+    One glob for the commit markers, however many sub-folders there are.
+    """
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
+    jvm = spark._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{prefix}*/{SUCCESS}"))
+    if found is None:
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+    return sorted(st.getPath().getParent().getName() for st in found)

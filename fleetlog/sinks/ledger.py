@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.operators.offsets import LEDGER_KEY, merge_ledger
-from fleetlog.sinks.files import is_complete, list_dirs
+from fleetlog.sinks.files import committed_dirs
 from fleetlog.sources.tables import LEDGER_SCHEMA
 
 VERSION_PREFIX = "v="
@@ -26,11 +26,8 @@ class LedgerStore:
         self.root = root.rstrip("/")
 
     def _versions(self) -> list[int]:
-        found = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith(VERSION_PREFIX) and is_complete(self.spark, f"{self.root}/{name}"):
-                found.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(found)
+        names = committed_dirs(self.spark, self.root, VERSION_PREFIX)
+        return sorted(int(name[len(VERSION_PREFIX):]) for name in names)
 
     def read(self) -> DataFrame:
         """The current ledger (empty before the first commit)."""

@@ -78,3 +78,19 @@ def test_kafka_starting_offsets_name_every_partition(spark):
     led = ledger(spark, [("g", "t", 0, 11), ("g", "t", 1, 5)])
     seed = starting_offsets(for_groups(partition_bounds(logs), ["g"]), led)
     assert json.loads(kafka_starting_offsets(seed, "g")) == {"t": {"0": 11, "1": -2, "2": -2}}
+
+
+def test_ledger_ignores_an_uncommitted_version(spark, tmp_path):
+    from fleetlog.sinks.ledger import LedgerStore
+
+    store = LedgerStore(spark, str(tmp_path / "ledger"))
+    store.replace(ledger(spark, [("g", "t", 0, 5)]))
+    store.commit(ledger(spark, [("g", "t", 0, 9), ("g", "t", 1, 3)]))
+    # a version whose write never committed (no _SUCCESS marker), as after a crash
+    broken = tmp_path / "ledger" / "v=00000099"
+    broken.mkdir()
+    (broken / "part-00000.parquet").write_bytes(b"not parquet")
+    assert sorted(tuple(r) for r in store.read().collect()) == [("g", "t", 0, 9), ("g", "t", 1, 3)]
+    store.commit(ledger(spark, [("g", "t", 1, 7)]), monotonic=True)
+    store.commit(ledger(spark, [("g", "t", 1, 4)]), monotonic=True)
+    assert sorted(tuple(r) for r in store.read().collect()) == [("g", "t", 0, 9), ("g", "t", 1, 7)]
