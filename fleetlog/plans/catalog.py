@@ -30,6 +30,7 @@ def batch_queries() -> dict[str, Query]:
         "identity_overwrites": history.identity_overwrites,
         "late_readings_daily": history.late_readings_daily,
         "lateness_quantiles": history.lateness_quantiles,
+        "late_readings_by_code": history.late_readings_by_code,
         "daily_reading_counts": history.daily_reading_counts,
         "hourly_value_stats": history.hourly_value_stats,
         "top_entities_daily": history.top_entities_daily,

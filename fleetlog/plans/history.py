@@ -416,6 +416,24 @@ def late_readings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Candidate lateness limits, in seconds, for choosing a watermark per data code.
+LATENESS_LIMITS = {"over_1h": 3600, "over_6h": 6 * 3600, "over_1d": 86400, "over_7d": 7 * 86400}
+
+
+def late_readings_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per data code: accepted readings, and how many arrived later than each candidate limit.
+
+    A watermark of that limit would have dropped them; resends at new offsets
+    count separately, a record stored twice once.
+    """
+    rows = _distinct_accepted(spark, tables_dir, "data_code", seconds_between(F.col("timestamp"), F.col("event_time")).alias("delay"))
+    return rows.groupBy("data_code").agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[F.count(F.when(F.col("delay") > limit, 1)).alias(name) for name, limit in LATENESS_LIMITS.items()],
+        F.max("delay").alias("max_delay"),
+    )
+
+
 QUANTILE_ACCURACY = 10_000
 
 

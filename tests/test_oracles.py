@@ -18,6 +18,7 @@ PLANS = {
     "day_salts": history.day_salts,
     "key_digests": history.key_digests,
     "late_readings_daily": history.late_readings_daily,
+    "late_readings_by_code": history.late_readings_by_code,
     "daily_reading_counts": history.daily_reading_counts,
     "hourly_value_stats": history.hourly_value_stats,
     "device_daily_activity": devices.device_daily_activity,
