@@ -146,7 +146,7 @@ def text_evidence(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     """Evidence per word of each text; 0 for a text without words."""
     words, bounds = split_words(texts)
     codes, distinct = encode_words(words)
-    values = word_evidence(model, distinct.to_pylist())
+    values = word_evidence(model, [word.decode() for word in distinct.to_pylist()])
     return sums_by_text(values[codes], bounds) / np.maximum(np.diff(bounds), 1)
 
 

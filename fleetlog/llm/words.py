@@ -6,9 +6,10 @@ lower-cased.  A null text has no words.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +24,10 @@ def lower_ascii(text: Column) -> Column:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All lower-cased words in order, and the bounds of each text in them."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    words = lists.values
-    full = pc.not_equal(pc.binary_length(words), 0)
-    before = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False), dtype=np.int64)])
-    return words.filter(full), before[offsets]
+    """All lower-cased words in order as UTF-8, and the bounds of each text in them."""
+    lists = [(text or "").encode().lower().split() for text in texts.to_pylist()]
+    bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))]).astype(np.int64)
+    return pa.array(list(chain.from_iterable(lists)), pa.large_binary()), bounds
 
 
 def encode_words(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
