@@ -132,6 +132,6 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed.withColumn("ids_crc32", F.crc32("ids")).select(*columns)
 
 
-def pack_corpus(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+def pack_corpus(documents: DataFrame) -> DataFrame:
     """The packed pieces of the documents with their ids."""
     return pack_documents(documents, os.environ["TOKENIZER_DIR"])

@@ -180,7 +180,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def drop_poor(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+def drop_poor(documents: DataFrame) -> DataFrame:
     """The documents that pass all rules, with all their columns."""
     measured = measure(documents)
     return judge(measured, language_references(measured)).where("kept").select("document.*")

@@ -177,7 +177,12 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group, with all its columns."""
-    kept = near_duplicate_groups(documents).where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The document with the smallest id of every group, with all its columns, once.
+
+    Documents without an id stay only where nobody in their group has one.
+    """
+    groups = near_duplicate_groups(documents)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept"))
+    found = documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept"]), "left_semi")
+    return found.dropDuplicates(["doc_id", "text"])

@@ -242,7 +242,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not toxic, with all their columns; learns from every label."""
-    model = train_toxicity(documents, corpus_table(spark, tables_dir, "labels"))
-    return documents.where(toxicity_column(spark, model)(F.col("text")) < 0.5)
+    model = train_toxicity(documents, labels)
+    return documents.where(toxicity_column(documents.sparkSession, model)(F.col("text")) < 0.5)
