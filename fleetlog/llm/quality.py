@@ -69,7 +69,7 @@ def measure(documents: DataFrame) -> DataFrame:
     ``n_dup_lines``, lines with a word that equal an earlier line; ``n_repeat_words``, words in
     a window of three words that is found twice or more; ``characters`` and ``common``, the
     histograms as shares.  A null text counts as empty.  ``common`` is null for a language
-    without a word list.
+    without a word list; ``row``, a number of its own.
     """
     # Each step names what the next one reads again and again, or Spark would work it out
     # anew for every word.
@@ -117,6 +117,7 @@ def measure(documents: DataFrame) -> DataFrame:
         _sum(covered).cast("bigint").alias("n_repeat_words"),
         _shares("in_class").alias("characters"),
         _shares("in_list").alias("common"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
 
@@ -183,4 +184,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_poor(documents: DataFrame) -> DataFrame:
     """The documents that pass all rules, with all their columns."""
     measured = measure(documents)
-    return judge(measured, language_references(measured)).where("kept").select("document.*")
+    judged = judge(measured, language_references(measured))
+    # Asking for the row keeps the filter above the steps of ``measure``.  Below them it would
+    # hold all of their expressions at once, each worked out again for every word.
+    return judged.where(F.col("kept") & (F.col("row") >= 0)).select("document.*")
