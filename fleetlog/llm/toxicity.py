@@ -202,9 +202,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, most: int = MAX_TEXT
         .groupBy("word", "toxic")
         .agg(F.count("*").alias("n"))
     )
-    model = fit_models(counts.toPandas())
+    model = fit_models(counts.toArrow().to_pandas())
     held = sample.where(for_curve).select("toxic", evidence_column(documents.sparkSession, model)(F.col("text")))
-    held = held.toDF("toxic", "evidence").orderBy("evidence", "toxic").toPandas()
+    held = held.toDF("toxic", "evidence").orderBy("evidence", "toxic").toArrow().to_pandas()
     slope, offset = fit_curve(held["evidence"].to_numpy(), held["toxic"].to_numpy())
     return replace(model, slope=slope, offset=offset)
 
