@@ -56,8 +56,6 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in PAYLOAD
 
 # Standard JSON only: no single-quoted strings.
 JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-# A JSON object's text ends at its closing brace (whitespace may follow).
-OBJECT_END = r"\}[ \t\r\n]*$"
 
 
 def parse_outer(value: Column) -> Column:
@@ -68,12 +66,12 @@ def parse_outer(value: Column) -> Column:
 def is_json_object(parsed: Column, text: Column | None = None) -> Column:
     """True when a permissive parse produced an object with no corrupt record.
 
-    Given the parsed ``text``, also require that nothing but whitespace follows
-    the object (the parser itself stops reading at its closing brace).
+    Given the parsed ``text``, also require that it is one JSON value and no more:
+    the parser itself stops reading at the object's closing brace.
     """
     ok = parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
     if text is not None:
-        ok = ok & text.rlike(OBJECT_END)
+        ok = ok & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
     return F.coalesce(ok, F.lit(False))
 
 

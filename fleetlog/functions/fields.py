@@ -51,6 +51,10 @@ def is_device_msg(parts: Column) -> Column:
     return F.coalesce(F.lower(field(parts, "data_code")) == F.lit(DEVICE_MSG), F.lit(False))
 
 
+# Digits with an optional sign, fraction and exponent; no type suffixes, NaN or Infinity.
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def to_double(text: Column) -> Column:
     """Coordinate text to DOUBLE; ``null``, empty or non-numeric give NULL."""
-    return text.try_cast("double")
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))

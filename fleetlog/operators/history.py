@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlog.functions.times import utc_literal
+from fleetlog.functions.times import utc_date, utc_literal
 from fleetlog.operators.envelopes import HISTORY_COLUMNS, HISTORY_VALUES, IDENTITY, accepted_readings, history_attributes
 from fleetlog.operators.latest import latest_by_key
 from fleetlog.operators.logs import ARRIVAL_COLUMNS, arrival_order
@@ -56,8 +56,8 @@ def in_time_range(history: DataFrame, start, end) -> DataFrame:
     """
     start_c, end_c = utc_literal(start), utc_literal(end)
     return history.where(
-        (F.col("event_date") >= F.to_date(start_c))
-        & (F.col("event_date") <= F.to_date(end_c))
+        (F.col("event_date") >= utc_date(start_c))
+        & (F.col("event_date") <= utc_date(end_c))
         & (F.col("event_time") >= start_c)
         & (F.col("event_time") < end_c)
     )

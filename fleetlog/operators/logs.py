@@ -22,6 +22,17 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
+def records_id(log: DataFrame) -> int:
+    """A number that changes whenever the set of records in ``log`` does.
+
+    Names what a job stores about a batch, so that a retry finds it again and
+    different records never do.
+    """
+    record = F.xxhash64(*RECORD_ID)
+    parts = (F.count(F.lit(1)), F.bit_xor(record), F.sum(F.pmod(record, F.lit(1 << 31))))
+    return log.agg(F.xxhash64(*parts).bitwiseAND(F.lit((1 << 63) - 1))).first()[0]
+
+
 def with_arrival(df: DataFrame) -> DataFrame:
     """Carry the arrival order ``(timestamp, partition, offset, topic)`` as columns.
 

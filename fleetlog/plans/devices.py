@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from fleetlog.functions.fields import RECORD_FIELDS, field, field_count, is_device_msg, split_fields
 from fleetlog.functions.times import SECONDS_PER_HOUR, utc_date, utc_literal, utc_text
 from fleetlog.operators.cells import INFO_FAMILY, PROFILE_QUALIFIERS, cells_to_rows, rows_to_cells
-from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, distinct_records, with_arrival
+from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, distinct_records, records_id, with_arrival
 from fleetlog.operators.offsets import offset_marks
 from fleetlog.operators.records import (
     POSITION_COLUMNS,
@@ -137,8 +137,8 @@ def merge_batch(
     """Apply one batch of the collection topic to a state table.
 
     Rejects first, then the upsert of the touched buckets, then the group's
-    offsets.  Re-running a batch gives the same tables: the staging folder is
-    named for the batch and the merge keeps the arrival order with each row.
+    offsets.  Re-running a batch gives the same tables: what is stored about it
+    is named for its records, and the merge keeps the arrival order with each row.
     ``seed`` (stored rows, typed) stands in for the table when none exists yet,
     so a first run writes the table once.
     """
@@ -154,8 +154,9 @@ def merge_batch(
         "device_id",
         *kind.values,
     )
-    outcomes = stage_once(outcomes, f"{tables.outcomes}/batch={batch_id}")
-    write_rejects(reject_rows(outcomes, kind.name), tables.rejects, kind.name, batch_id)
+    records = f"{batch_id}-{records_id(batch):x}"
+    outcomes = stage_once(outcomes, f"{tables.outcomes}/batch={records}")
+    write_rejects(reject_rows(outcomes, kind.name), tables.rejects, kind.name, records)
     cand = with_arrival(outcomes.where(F.col("status") == "kept"))
     touched = cand.select(device_bucket(tables.buckets).alias(BUCKET))
 
@@ -164,7 +165,7 @@ def merge_batch(
         return merged.withColumn(BUCKET, device_bucket(tables.buckets))
 
     upsert_partitions(
-        spark, tables.table, kind.schema, BUCKET, touched, combine, f"{tables.staging}/batch={batch_id}", ["device_id"],
+        spark, tables.table, kind.schema, BUCKET, touched, combine, tables.staging, ["device_id"],
         by_range=False, touched_bound=tables.buckets,
     )
     if after_data_write is not None:

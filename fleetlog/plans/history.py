@@ -48,7 +48,7 @@ from fleetlog.operators.envelopes import (
 from fleetlog.operators.history import history_from_log, history_view, reduce_history
 from fleetlog.operators.history import in_time_range
 from fleetlog.operators.latest import latest_by_key, rank_by_time
-from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, distinct_records, with_arrival, with_computed
+from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, distinct_records, records_id, with_arrival, with_computed
 from fleetlog.operators.offsets import offset_marks, resume
 from fleetlog.session import new_work_dir
 from fleetlog.sinks.ledger import LedgerStore
@@ -107,8 +107,8 @@ def ingest_batch(
 ) -> None:
     """Apply one batch of the history topic: rejects, history upsert, then offsets.
 
-    Every step is idempotent per ``batch_id``: the rejects folder and the staging
-    folder are named for the batch, and the upsert keeps the newest arrival per
+    Every step can be repeated: what is stored about a batch is named for
+    ``batch_id`` and the records in it, and the upsert keeps the newest arrival per
     identity, so re-running a batch after any failure ends in the same tables.
     Offsets are stored last, only after the data they cover is written;
     ``after_data_write`` (if given) is called between the two with the batch id.
@@ -125,8 +125,9 @@ def ingest_batch(
         *IDENTITY,
         *[F.when(F.col("status") == "kept", F.col(c)).alias(c) for c in HISTORY_VALUES],
     )
-    outcomes = stage_once(outcomes, f"{tables.outcomes}/batch={batch_id}")
-    write_rejects(reject_rows(outcomes, HISTORY_JOB), tables.rejects, HISTORY_JOB, batch_id)
+    records = f"{batch_id}-{records_id(batch):x}"
+    outcomes = stage_once(outcomes, f"{tables.outcomes}/batch={records}")
+    write_rejects(reject_rows(outcomes, HISTORY_JOB), tables.rejects, HISTORY_JOB, records)
     readings = with_arrival(outcomes.where(F.col("status") == "kept")).select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
     touched = readings.select(utc_date(F.col("event_time")).alias("event_date"))
 
@@ -143,7 +144,7 @@ def ingest_batch(
         "event_date",
         touched,
         combine,
-        f"{tables.staging}/batch={batch_id}",
+        tables.staging,
         HISTORY_CLUSTER,
     )
     if after_data_write is not None:
@@ -172,11 +173,14 @@ def ingest_in_batches(
     stored, and the idempotent upsert makes the replay change nothing.  Batches
     with nothing left to read are skipped.
     """
-    day_no = F.floor(F.unix_seconds(F.col("timestamp")) / F.lit(86400 * batch_days)).cast("bigint")
+    seconds = 86400 * batch_days
+    day_no = F.floor(F.unix_seconds(F.col("timestamp")) / F.lit(seconds)).cast("bigint")
     windows = [r.w for r in log.select(day_no.alias("w")).distinct().orderBy("w").collect()]
     store = LedgerStore(spark, tables.ledger)
     for w in windows:
-        pending = resume(log.where(day_no == F.lit(w)), store.read(), group)
+        start, end = (F.timestamp_seconds(F.lit(edge * seconds)) for edge in (w, w + 1))
+        arrived = log.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))  # a range the scan can use
+        pending = resume(arrived, store.read(), group)
         if pending.isEmpty():
             continue
         ingest_batch(spark, pending, tables, f"window-{w}", group, after_data_write)

@@ -24,14 +24,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
 
 
-def committed_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def mark(spark: SparkSession, path: str, marker: str) -> None:
+    """Put an empty file ``marker`` into folder ``path``."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{marker}")
+    fs.create(p, True).close()
+
+
+def committed_dirs(spark: SparkSession, path: str, prefix: str, marker: str = SUCCESS) -> list[str]:
     """Names of the sub-folders of ``path`` starting with ``prefix`` whose write committed.
 
     One glob for the commit markers, however many sub-folders there are.
     """
     fs, p = _fs(spark, path)
     jvm = spark._jvm
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{prefix}*/{SUCCESS}"))
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{prefix}*/{marker}"))
     if found is None:
         return []
     return sorted(st.getPath().getParent().getName() for st in found)

@@ -2,7 +2,8 @@
 
 Rejects are written once per job and batch: replaying a batch whose rejects
 are already committed leaves them as they are instead of adding copies, and
-an uncommitted leftover of a failed attempt is replaced.
+an uncommitted leftover of a failed attempt is replaced.  Different batches that
+share records each write them; a record's identity tells such copies.
 """
 
 from __future__ import annotations

@@ -1,15 +1,17 @@
 """Idempotent writes of partitioned Parquet tables.
 
 Overwriting files that the same job reads is unsafe, so an upsert first writes
-the merged rows of the touched partitions to a staging folder named for the
-batch, then publishes them with dynamic partition overwrite: only those
-partitions are replaced.  A retry of the same batch reuses a committed staging
-folder, so a crash during the publish, or a replay of the whole batch, ends in
-the same table.  One writer per table is assumed.
+the merged rows of the touched partitions to a staging folder of its own, then
+publishes them with dynamic partition overwrite: only those partitions are
+replaced.  A staged copy that was committed but not yet marked as published is
+published before anything else, so a crash in between loses nothing.  Merges
+keep the newest record, so replaying a batch ends in the same table.  One
+writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlog.operators.joins import bounded_broadcast
-from fleetlog.sinks.files import is_complete
+from fleetlog.sinks.files import committed_dirs, is_complete, mark
 
 # Upper bound on distinct partition values shipped as a broadcast filter.
 MAX_TOUCHED_PARTITIONS = 100_000
+# Marks a staged copy whose rows are in the table.
+PUBLISHED = "_PUBLISHED"
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -79,22 +83,31 @@ def upsert_partitions(
     (``None`` for a new table) and returns their full new content.
     ``touched_bound`` states a known upper bound on distinct partitions (such
     as a bucket count); within the broadcast limit it saves the size check.
-    The staged copy is already clustered, so publishing it moves no rows
-    between tasks.
+    ``staging`` is the table's folder for staged copies.  A copy is already
+    clustered, so publishing it moves no rows between tasks.
     """
+    def publish(name: str) -> None:
+        staged = read_stored(spark, f"{staging}/{name}", schema)
+        write_partitioned(staged, target, partition_col, cluster_by, dynamic=True, reshuffle=False)
+        mark(spark, f"{staging}/{name}", PUBLISHED)
+
     if not is_complete(spark, target):
         write_partitioned(combine(None).select(*schema.fieldNames()), target, partition_col, cluster_by, by_range=by_range)
         return
-    if not is_complete(spark, staging):
-        if touched_bound is not None and touched_bound <= MAX_TOUCHED_PARTITIONS:
-            keys = F.broadcast(touched.distinct())
-        else:
-            keys = bounded_broadcast(touched.distinct(), MAX_TOUCHED_PARTITIONS)
-        existing = read_stored(spark, target, schema).join(keys, partition_col, "left_semi")
-        merged = combine(existing).select(*schema.fieldNames())
-        write_partitioned(merged, staging, partition_col, cluster_by, by_range=by_range)
-    staged = read_stored(spark, staging, schema)
-    write_partitioned(staged, target, partition_col, cluster_by, dynamic=True, reshuffle=False)
+    # At most one: a writer publishes what it staged before it stages more.
+    done = set(committed_dirs(spark, staging, "merge-", PUBLISHED))
+    for name in committed_dirs(spark, staging, "merge-"):
+        if name not in done:
+            publish(name)
+    if touched_bound is not None and touched_bound <= MAX_TOUCHED_PARTITIONS:
+        keys = F.broadcast(touched.distinct())
+    else:
+        keys = bounded_broadcast(touched.distinct(), MAX_TOUCHED_PARTITIONS)
+    existing = read_stored(spark, target, schema).join(keys, partition_col, "left_semi")
+    name = f"merge-{uuid.uuid4().hex}"
+    merged = combine(existing).select(*schema.fieldNames())
+    write_partitioned(merged, f"{staging}/{name}", partition_col, cluster_by, by_range=by_range)
+    publish(name)
 
 
 def stage_once(df: DataFrame, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlog.functions.times import utc_date, utc_hour_start
 from fleetlog.operators.envelopes import IDENTITY, accepted_readings
-from fleetlog.operators.logs import RECORD_ID, distinct_records
+from fleetlog.operators.logs import RECORD_ID, distinct_records, records_id
 from fleetlog.plans.devices import StateKind, StateTables, merge_batch, seed_state
 from fleetlog.plans.history import HistoryTables, ingest_batch
 from fleetlog.sinks.files import is_complete
@@ -126,7 +126,7 @@ def start_hourly_counts(
     """Hourly reading counts by event time, exact under any lateness.
 
     Each micro-batch appends its accepted records to a reading log (one folder
-    per epoch, written once, partitioned by event date and sorted by
+    per set of records, written once, partitioned by event date and sorted by
     event hour), recomputes the counts of exactly the hours it touched from
     that log (date partitions pruned, other hours' row groups skipped), and
     upserts those hours into the counts table, keeping every other hour.
@@ -139,7 +139,7 @@ def start_hourly_counts(
             event_hour(F.col("event_time")).alias("event_hour"),
             utc_date(F.col("event_time")).alias("event_date"),
         )
-        folder = f"{tables.readings}/epoch={epoch_id}"
+        folder = f"{tables.readings}/epoch={records_id(batch)}"
         if not is_complete(spark, folder):
             acc.sortWithinPartitions("event_hour").write.mode("overwrite").partitionBy("event_date").parquet(folder)
         # Hours touched by this batch: one row per hour, a bounded list.
@@ -162,7 +162,7 @@ def start_hourly_counts(
         date_rows = spark.createDataFrame([(d,) for d in dates], "event_date date")
         upsert_partitions(
             spark, tables.counts, COUNT_SCHEMA, "event_date", date_rows, combine,
-            f"{tables.staging}/epoch={epoch_id}", ["hour_start", "data_code"], touched_bound=len(dates),
+            tables.staging, ["hour_start", "data_code"], touched_bound=len(dates),
         )
 
     return _start(log_stream, process, checkpoint, trigger, "hourly_reading_counts")
