@@ -113,7 +113,8 @@ def fit_router(vectors: np.ndarray, parts: int = PARTS, recall: float = TARGET_R
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(len(column), len(flat) // max(len(column), 1))
 
 
 def _usable(vector: Column) -> Column:
