@@ -23,6 +23,8 @@ from fleetlog.sinks.files import committed_dirs, is_complete, mark
 
 # Upper bound on distinct partition values shipped as a broadcast filter.
 MAX_TOUCHED_PARTITIONS = 100_000
+# Tasks that can write one hash bucket at the same time.
+TASKS_PER_PARTITION = 64
 # Marks a staged copy whose rows are in the table.
 PUBLISHED = "_PUBLISHED"
 
@@ -47,7 +49,8 @@ def write_partitioned(
     ``cluster_by``, so a large partition (one busy day) is split over many
     tasks, each task writes few files, and each file covers a narrow key range
     (tight min/max statistics for pushdown).  Otherwise rows are hashed on the
-    partition column: right for many small partitions such as hash buckets.
+    partition column and a share of ``cluster_by``: right for hash buckets, of
+    which a small one is written by one task and a large one by several.
     Rows are sorted within tasks either way.  ``reshuffle=False`` writes rows
     as they are laid out, for input that is already clustered (a staged copy).
     """
@@ -57,7 +60,8 @@ def write_partitioned(
     elif by_range:
         shaped = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
     else:
-        shaped = df.repartition(F.col(partition_col)).sortWithinPartitions(*order)
+        share = F.pmod(F.xxhash64(*(cluster_by or [partition_col])), F.lit(TASKS_PER_PARTITION))
+        shaped = df.repartition(F.col(partition_col), share).sortWithinPartitions(*order)
     writer = shaped.write.mode("overwrite").partitionBy(partition_col)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -96,3 +96,15 @@ def test_only_one_json_object_and_only_decimal_numbers_count(spark):
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     found = rows.select("i", to_double(F.col("v")).alias("x")).where("x IS NOT NULL").collect()
     assert {row.i: row.x for row in found} == {0: 12.5, 1: -100.0}
+
+
+def test_several_tasks_write_one_bucket(spark, tmp_path):
+    rows = spark.range(2000).select(F.col("id").alias("device_id"), F.lit(1).alias("bucket"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # so few rows would else be written by one task
+    try:
+        sinks.write_partitioned(rows, str(tmp_path / "state"), "bucket", ["device_id"], by_range=False)
+    finally:
+        spark.conf.set(setting, before)
+    assert len(list((tmp_path / "state" / "bucket=1").glob("*.parquet"))) > 1
