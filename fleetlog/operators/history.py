@@ -9,7 +9,7 @@ replaying records never changes the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,6 @@ from fleetlog.operators.envelopes import HISTORY_COLUMNS, HISTORY_VALUES, IDENTI
 from fleetlog.operators.latest import latest_by_key
 from fleetlog.operators.logs import ARRIVAL_COLUMNS, arrival_order
 
-
-
 def reduce_history(readings: DataFrame, values: Sequence[str] = HISTORY_VALUES) -> DataFrame:
     """Keep the newest-arriving row per identity among history-shaped rows.
 
@@ -32,15 +30,20 @@ def reduce_history(readings: DataFrame, values: Sequence[str] = HISTORY_VALUES)
     return history_attributes(winners).select(*IDENTITY, "row_key", *values, "event_date", *ARRIVAL_COLUMNS)
 
 
-def history_from_log(log: DataFrame, values: Sequence[str] = HISTORY_VALUES) -> DataFrame:
+def history_from_log(
+    log: DataFrame,
+    values: Sequence[str] = HISTORY_VALUES,
+    wanted: Callable[[DataFrame], DataFrame] = lambda readings: readings,
+) -> DataFrame:
     """The stored history table (with arrival columns) computed from a log.
 
     ``values`` narrows the attributes carried through the shuffle to those a
     report needs (the winner of each identity is the same either way); the
-    data object text is the bulk of a reading.
+    data object text is the bulk of a reading.  ``wanted`` may drop readings before
+    that shuffle; it must decide by the identity alone.
     """
     readings = accepted_readings(log).select(*IDENTITY, *values, *ARRIVAL_COLUMNS)
-    return reduce_history(readings, values)
+    return reduce_history(wanted(readings), values)
 
 
 def history_view(history: DataFrame) -> DataFrame:

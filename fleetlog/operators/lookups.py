@@ -37,6 +37,23 @@ def expand_hours(requests: DataFrame, start_seconds: Column, end_seconds: Column
     return requests.withColumn(HOUR, F.explode(hours))
 
 
+def in_requested_hours(
+    rows: DataFrame,
+    requests: DataFrame,
+    keys: Sequence[str],
+    row_seconds: Column,
+    start_seconds: Column,
+    end_seconds: Column,
+) -> DataFrame:
+    """The rows whose ``keys`` and UTC hour some request covers, each once.
+
+    A cheap first filter for rows that are costly to prepare for :func:`range_join`.
+    """
+    hours = expand_hours(requests, start_seconds, end_seconds).select(*keys, HOUR).distinct()
+    wanted = bounded_broadcast(hours, MAX_BROADCAST_REQUEST_HOURS)
+    return rows.withColumn(HOUR, hour_of(row_seconds)).join(wanted, [*keys, HOUR], "left_semi").drop(HOUR)
+
+
 def range_join(
     requests: DataFrame,
     rows: DataFrame,

@@ -64,6 +64,12 @@ def resume(log: DataFrame, ledger: DataFrame, group_id: str) -> DataFrame:
     return joined.where(F.col("until_offset").isNull() | (F.col("offset") >= F.col("until_offset"))).drop("until_offset")
 
 
+def consumed(log: DataFrame, ledger: DataFrame, group_id: str) -> DataFrame:
+    """Records a group has processed: those below its stored next offsets."""
+    marks = bounded_broadcast(group_ledger(ledger, group_id))
+    return log.join(marks, ["topic", "partition"]).where(F.col("offset") < F.col("until_offset")).drop("until_offset")
+
+
 def for_groups(bounds: DataFrame, groups: list[str]) -> DataFrame:
     """Partition bounds of one log, repeated for each consumer group that reads it."""
     return bounds.withColumn("group_id", F.explode(F.array(*[F.lit(g) for g in groups])))

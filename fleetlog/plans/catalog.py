@@ -37,6 +37,7 @@ def batch_queries() -> dict[str, Query]:
         "history_cells": history.history_cells,
         "device_history_range": history.device_history_range,
         "history_lookup": lookups.history_lookup,
+        "stored_history_lookup": lookups.stored_history_lookup,
         "lookup_key_bounds": lookups.lookup_key_bounds,
         "row_key_range_scan": lookups.row_key_range_scan,
         "position_merge": devices.position_merge,

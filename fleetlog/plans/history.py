@@ -53,7 +53,7 @@ from fleetlog.operators.offsets import offset_marks, resume
 from fleetlog.session import new_work_dir
 from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sinks.rejects import reject_rows, write_rejects
-from fleetlog.sinks.tables import read_stored, replace_partition, stage_once, upsert_partitions
+from fleetlog.sinks.tables import read_stored, replace_partition, stage_once, upsert_partitions, write_partitioned
 from fleetlog.sources.tables import envelope_log, offset_ledger
 
 HISTORY_GROUP = "ts-history-writer"
@@ -104,6 +104,7 @@ def ingest_batch(
     group: str = HISTORY_GROUP,
     after_data_write: Callable[[str], None] | None = None,
     monotonic_offsets: bool = False,
+    append: bool = False,
 ) -> None:
     """Apply one batch of the history topic: rejects, history upsert, then offsets.
 
@@ -112,6 +113,10 @@ def ingest_batch(
     identity, so re-running a batch after any failure ends in the same tables.
     Offsets are stored last, only after the data they cover is written;
     ``after_data_write`` (if given) is called between the two with the batch id.
+
+    With ``append`` the batch's readings are added to the table without touching stored
+    files, which suits small frequent batches.  Such a table can hold an identity more than
+    once: read it with :func:`read_appended_history`, and tidy it with :func:`compact_history`.
     """
     # Parse and classify once; rejects, readings and offset marks all read this
     # narrow projection (message text is kept for rejected records only),
@@ -137,16 +142,20 @@ def ingest_batch(
         stored = existing.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
         return reduce_history(readings.unionByName(stored))
 
-    upsert_partitions(
-        spark,
-        tables.history,
-        STORED_HISTORY_SCHEMA,
-        "event_date",
-        touched,
-        combine,
-        tables.staging,
-        HISTORY_CLUSTER,
-    )
+    if append:
+        rows = reduce_history(readings).select(*STORED_HISTORY_SCHEMA.fieldNames())
+        write_partitioned(rows, tables.history, "event_date", HISTORY_CLUSTER, append=True)
+    else:
+        upsert_partitions(
+            spark,
+            tables.history,
+            STORED_HISTORY_SCHEMA,
+            "event_date",
+            touched,
+            combine,
+            tables.staging,
+            HISTORY_CLUSTER,
+        )
     if after_data_write is not None:
         after_data_write(batch_id)
     marks = offset_marks(outcomes).select(
@@ -191,6 +200,40 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return history_view(read_stored(spark, path, STORED_HISTORY_SCHEMA))
 
 
+def read_appended_history(spark: SparkSession, path: str) -> DataFrame:
+    """A history table that batches were appended to, public columns, newest row per identity."""
+    stored = read_stored(spark, path, STORED_HISTORY_SCHEMA)
+    return history_view(reduce_history(stored.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)))
+
+
+def partition_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Rows, data files and bytes per event date of a stored history table, to plan compaction.
+
+    ``rows`` counts identities: versions that a later record replaced are not rows.
+    """
+    rows = read_stored(spark, path, STORED_HISTORY_SCHEMA).select("event_date", *IDENTITY).distinct()
+    rows = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    date = F.regexp_extract("path", r"/event_date=(\d{4}-\d{2}-\d{2})/", 1)
+    files = stored.load(path).select(F.to_date(F.when(date != "", date)).alias("event_date"), "length")
+    files = files.groupBy("event_date").agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+    return rows.join(files, "event_date")
+
+
+def compact_history(spark: SparkSession, tables: HistoryTables) -> None:
+    """Rewrite the event dates that hold an identity more than once, with its newest row alone.
+
+    Run it while no stream writes to the table.
+    """
+    stored = read_stored(spark, tables.history, STORED_HISTORY_SCHEMA)
+    repeated = stored.groupBy("event_date", *IDENTITY).count().where("count > 1").select("event_date")
+    upsert_partitions(
+        spark, tables.history, STORED_HISTORY_SCHEMA, "event_date", repeated,
+        lambda rows: reduce_history(rows.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)),
+        tables.staging, HISTORY_CLUSTER,
+    )
+
+
 def run_history_ingest(spark: SparkSession, log: DataFrame, ledger: DataFrame, root: str) -> HistoryTables:
     """Ingest a whole log into the tables under ``root`` and commit its offsets."""
     tables = HistoryTables(root)
@@ -212,11 +255,12 @@ def history_backfill(spark: SparkSession, log: DataFrame, target: str, event_dat
 
     Readings of that date can arrive days later, so the whole log is read; the
     date predicate sits below the identity aggregation, so only that date's
-    readings are shuffled.  Only that date's partition is replaced.
+    readings are shuffled.  Only that date's partition is replaced; without
+    readings it ends up empty.
     """
     readings = accepted_readings(log).where(utc_date(F.col("event_time")) == F.lit(event_date).cast("date"))
     rows = reduce_history(readings.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS))
-    replace_partition(rows.select(*STORED_HISTORY_SCHEMA.fieldNames()), target, "event_date", HISTORY_CLUSTER)
+    replace_partition(rows.select(*STORED_HISTORY_SCHEMA.fieldNames()), target, "event_date", event_date, HISTORY_CLUSTER)
 
 
 BACKFILL_DATE = "2026-03-15"

@@ -9,14 +9,20 @@ date's label, a range across midnight sees only rows under that label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.functions.keys import key_prefix
 from fleetlog.functions.times import epoch_seconds, epoch_text, parse_utc_time, utc_date
 from fleetlog.operators.history import history_from_log
-from fleetlog.operators.lookups import range_join
-from fleetlog.sources.tables import envelope_log, range_requests
+from fleetlog.operators.joins import bounded_broadcast
+from fleetlog.operators.lookups import in_requested_hours, range_join
+from fleetlog.operators.offsets import consumed
+from fleetlog.plans.history import HISTORY_GROUP, read_history, run_history_ingest
+from fleetlog.session import new_work_dir
+from fleetlog.sources.tables import envelope_log, offset_ledger, range_requests
+
+ENTITY = ["business_sys_id", "instruction_type"]
 
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
@@ -28,15 +34,30 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def on_requested_dates(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """The history rows on event dates that some request's ``[start, end)`` touches.
+
+    On a stored table the date join becomes a partition filter of the scan, so other
+    dates are not read.
+    """
+    last = utc_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
+    asked = requests.where(F.col("start") < F.col("end"))
+    dates = asked.select(F.explode(F.sequence(utc_date(F.col("start")), last)).alias("event_date")).distinct()
+    return history.join(bounded_broadcast(dates), "event_date", "left_semi")
+
+
 def lookup(history: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per request and history row of its entity inside ``[start, end)``."""
+    """One row per request and history row of its entity inside ``[start, end)``.
+
+    Of a stored history table only the event dates that requests cover are read.
+    """
     req = parsed_requests(requests).where(F.col("start").isNotNull() & F.col("end").isNotNull())
-    req = req.select("request_id", "business_sys_id", "instruction_type", "start", "end")
-    rows = history.select("business_sys_id", "instruction_type", "event_time", "data_code", "row_key", "data_name", "device_id")
+    req = req.select("request_id", *ENTITY, "start", "end")
+    rows = on_requested_dates(history, req).select(*ENTITY, "event_time", "data_code", "row_key", "data_name", "device_id")
     joined = range_join(
         req,
         rows,
-        ["business_sys_id", "instruction_type"],
+        ENTITY,
         epoch_seconds(F.col("event_time")),
         epoch_seconds(F.col("start")),
         epoch_seconds(F.col("end")),
@@ -47,8 +68,22 @@ def lookup(history: DataFrame, requests: DataFrame) -> DataFrame:
 
 def history_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every stored lookup request from the history of the whole topic."""
-    history = history_from_log(envelope_log(spark, tables_dir), ["data_name", "device_id"])
-    return lookup(history, range_requests(spark, tables_dir))
+    requests = range_requests(spark, tables_dir)
+
+    def wanted(readings: DataFrame) -> DataFrame:
+        start, end = epoch_seconds(F.col("start")), epoch_seconds(F.col("end"))
+        return in_requested_hours(readings, parsed_requests(requests), ENTITY, epoch_seconds(F.col("event_time")), start, end)
+
+    return lookup(history_from_log(envelope_log(spark, tables_dir), ["data_name", "device_id"], wanted), requests)
+
+
+def stored_history_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every lookup request from the history table as far as the ledger says it is stored."""
+    ledger = offset_ledger(spark, tables_dir)
+    log = consumed(envelope_log(spark, tables_dir), ledger, HISTORY_GROUP)
+    tables = run_history_ingest(spark, log, ledger, new_work_dir(spark, "stored-history"))
+    found = lookup(read_history(spark, tables.history), range_requests(spark, tables_dir))
+    return found.select("request_id", "event_time", "data_code", "row_key", "data_name")
 
 
 def key_bounds(requests: DataFrame, with_parts: bool = False) -> DataFrame:
@@ -79,6 +114,10 @@ def lookup_key_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_bounds(range_requests(spark, tables_dir))
 
 
+def _row_prefix(event_date: Column) -> Column:
+    return key_prefix(F.col("business_sys_id"), F.col("instruction_type"), event_date)
+
+
 def key_range_scan(history: DataFrame, requests: DataFrame) -> DataFrame:
     """History rows with ``start_key <= row_key < stop_key`` (byte order) per request.
 
@@ -90,9 +129,9 @@ def key_range_scan(history: DataFrame, requests: DataFrame) -> DataFrame:
     b = key_bounds(requests, with_parts=True).where(F.col("start_key").isNotNull())
     # A row key starts with key_prefix(entity, event date) and carries the
     # epoch seconds of event_time next, so both come from the columns.
-    rows = history.select(
+    rows = on_requested_dates(history, parsed_requests(requests)).select(
         "row_key", "business_sys_id", "instruction_type", "event_time", "data_code", "data_name",
-        key_prefix(F.col("business_sys_id"), F.col("instruction_type"), F.col("event_date")).alias("__prefix"),
+        _row_prefix(F.col("event_date")).alias("__prefix"),
         epoch_seconds(F.col("event_time")).alias("__secs"),
     )
     joined = range_join(
@@ -109,5 +148,12 @@ def key_range_scan(history: DataFrame, requests: DataFrame) -> DataFrame:
 
 def row_key_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve every lookup request by row-key range over the history of the whole topic."""
-    history = history_from_log(envelope_log(spark, tables_dir), ["data_name"])
-    return key_range_scan(history, range_requests(spark, tables_dir))
+    requests = range_requests(spark, tables_dir)
+
+    def wanted(readings: DataFrame) -> DataFrame:
+        bounds = key_bounds(requests, with_parts=True)
+        rows = readings.withColumn("__prefix", _row_prefix(utc_date(F.col("event_time"))))
+        seconds = epoch_seconds(F.col("event_time"))
+        return in_requested_hours(rows, bounds, ["__prefix"], seconds, F.col("__from"), F.col("__to")).drop("__prefix")
+
+    return key_range_scan(history_from_log(envelope_log(spark, tables_dir), ["data_name"], wanted), requests)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlog.operators.joins import bounded_broadcast
-from fleetlog.sinks.files import committed_dirs, is_complete, mark
+from fleetlog.session import checkpoint_root
+from fleetlog.sinks.files import committed_dirs, exists, is_complete, mark
 
 # Upper bound on distinct partition values shipped as a broadcast filter.
 MAX_TOUCHED_PARTITIONS = 100_000
@@ -42,8 +43,9 @@ def write_partitioned(
     dynamic: bool = False,
     by_range: bool = True,
     reshuffle: bool = True,
+    append: bool = False,
 ) -> None:
-    """Write ``df`` partitioned by ``partition_col``.
+    """Write ``df`` partitioned by ``partition_col``, or add it to what is there with ``append``.
 
     With ``by_range`` rows are range-partitioned on the partition column and
     ``cluster_by``, so a large partition (one busy day) is split over many
@@ -62,7 +64,7 @@ def write_partitioned(
     else:
         share = F.pmod(F.xxhash64(*(cluster_by or [partition_col])), F.lit(TASKS_PER_PARTITION))
         shaped = df.repartition(F.col(partition_col), share).sortWithinPartitions(*order)
-    writer = shaped.write.mode("overwrite").partitionBy(partition_col)
+    writer = shaped.write.mode("append" if append else "overwrite").partitionBy(partition_col)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -127,6 +129,16 @@ def stage_once(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def replace_partition(df: DataFrame, target: str, partition_col: str, cluster_by: Sequence[str] = ()) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay."""
-    write_partitioned(df, target, partition_col, cluster_by, dynamic=True)
+def replace_partition(df: DataFrame, target: str, partition_col: str, value: str, cluster_by: Sequence[str] = ()) -> None:
+    """Make ``df`` the whole content of the partition ``value``; other partitions stay.
+
+    All rows of ``df`` belong to that partition.  Without rows the partition ends up empty.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    rows = df.checkpoint()  # read three times: is there a row, its range bounds, the write
+    partition = f"{target.rstrip('/')}/{partition_col}={value}"
+    if not rows.isEmpty() or not exists(spark, target):
+        write_partitioned(rows, target, partition_col, cluster_by, dynamic=True)
+    elif exists(spark, partition):
+        rows.drop(partition_col).write.mode("overwrite").parquet(partition)

@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlog.functions.times import utc_date, utc_hour_start
 from fleetlog.operators.envelopes import IDENTITY, accepted_readings
 from fleetlog.operators.logs import RECORD_ID, distinct_records, records_id
+from fleetlog.operators.offsets import resume
 from fleetlog.plans.devices import StateKind, StateTables, merge_batch, seed_state
-from fleetlog.plans.history import HistoryTables, ingest_batch
+from fleetlog.plans.history import HISTORY_GROUP, HistoryTables, ingest_batch
 from fleetlog.sinks.files import is_complete
-from fleetlog.sinks.tables import read_stored, upsert_partitions
+from fleetlog.sinks.ledger import LedgerStore
+from fleetlog.sinks.tables import read_stored, stage_once, upsert_partitions
 
 HISTORY_TRIGGER = "5 seconds"
 STATE_TRIGGER = "60 seconds"
@@ -33,6 +35,17 @@ def _start(stream: DataFrame, process, checkpoint: str, trigger: str, name: str)
     )
 
 
+def unread_records(spark: SparkSession, log_stream: DataFrame, ledger: str, group: str, checkpoint: str) -> DataFrame:
+    """The stream without the records that ``group`` had processed when ``checkpoint`` was new.
+
+    The ledger moves on while the stream runs, so the offsets it starts from are kept
+    beside the checkpoint, and a restart skips the same records.  A Kafka source can be
+    started at those offsets itself, see ``kafka_starting_offsets``.
+    """
+    stored = LedgerStore(spark, ledger).read().where(F.col("group_id") == group)
+    return resume(log_stream, stage_once(stored, f"{checkpoint.rstrip('/')}-starting-offsets"), group)
+
+
 def start_history_stream(
     spark: SparkSession,
     log_stream: DataFrame,
@@ -40,11 +53,21 @@ def start_history_stream(
     checkpoint: str,
     trigger: str = HISTORY_TRIGGER,
     after_data_write: Hook | None = None,
+    from_ledger: bool = False,
 ) -> StreamingQuery:
-    """History ingest per micro-batch: rejects, history upsert, then offsets."""
+    """History ingest per micro-batch: rejects, readings, then offsets.
+
+    Readings are appended, so a batch rewrites no stored file however many dates its late
+    readings touch; ``read_appended_history`` returns the newest of each identity.  With
+    ``from_ledger`` a new stream starts at the group's stored offsets.
+    """
+    if from_ledger:
+        log_stream = unread_records(spark, log_stream, tables.ledger, HISTORY_GROUP, checkpoint)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        ingest_batch(spark, batch, tables, f"epoch-{epoch_id}", after_data_write=after_data_write, monotonic_offsets=True)
+        ingest_batch(
+            spark, batch, tables, f"epoch-{epoch_id}", after_data_write=after_data_write, monotonic_offsets=True, append=True
+        )
 
     return _start(log_stream, process, checkpoint, trigger, "history_stream")
 
@@ -58,8 +81,14 @@ def start_state_stream(
     checkpoint: str,
     trigger: str = STATE_TRIGGER,
     after_data_write: Hook | None = None,
+    from_ledger: bool = False,
 ) -> StreamingQuery:
-    """Keep a position or profile table current; seeded once from stored cells."""
+    """Keep a position or profile table current; seeded once from stored cells.
+
+    With ``from_ledger`` a new stream starts at the group's stored offsets.
+    """
+    if from_ledger:
+        log_stream = unread_records(spark, log_stream, tables.ledger, kind.group, checkpoint)
     if not is_complete(spark, tables.table):
         seed_state(spark, kind, cells, tables)
 

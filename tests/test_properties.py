@@ -11,7 +11,7 @@ from fleetlog.operators.records import classify_positions, classify_profiles
 from fleetlog.operators.state import stored_profiles
 from fleetlog.plans import devices, history
 from fleetlog.plans.devices import POSITIONS, fold_by_day, read_state, run_state_merge
-from fleetlog.plans.history import HistoryTables, ingest_batch, ingest_in_batches, read_history
+from fleetlog.plans.history import HistoryTables, ingest_batch, ingest_in_batches, read_appended_history, read_history
 from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sources.streams import read_log_stream
 from fleetlog.sources.tables import envelope_log, offset_ledger, record_log, state_cells
@@ -122,7 +122,7 @@ def test_history_stream_with_restart_equals_batch(spark, small):
     q.processAllAvailable()
     q.stop()
     assert state["failed"]
-    assert rows_of(read_history(spark, tables.history)) == rows_of(history.history_ingest(spark, small))
+    assert rows_of(read_appended_history(spark, tables.history)) == rows_of(history.history_ingest(spark, small))
     # the ledger names the end of every partition of the topic
     led = {(r.partition, r.until_offset) for r in LedgerStore(spark, tables.ledger).read().collect()}
     ends = {(r.partition, r.m + 1) for r in log_df.groupBy("partition").agg(F.max("offset").alias("m")).collect()}

@@ -7,12 +7,29 @@ from fleetlog.functions.envelope import is_json_object, parse_outer
 from fleetlog.functions.fields import to_double
 from fleetlog.functions.times import utc_date, utc_literal
 from fleetlog.operators.history import in_time_range
-from fleetlog.plans.devices import POSITIONS, read_state, run_state_merge
-from fleetlog.plans.history import HistoryTables, ingest_in_batches, read_history, run_history_ingest
+from fleetlog.plans.devices import POSITIONS, StateTables, read_state, run_state_merge
+from fleetlog.plans.history import (
+    HistoryTables,
+    compact_history,
+    history_backfill,
+    ingest_batch,
+    ingest_in_batches,
+    partition_stats,
+    read_appended_history,
+    read_history,
+    run_history_ingest,
+)
+from fleetlog.plans.lookups import key_range_scan, lookup
 from fleetlog.sinks import tables as sinks
 from fleetlog.sinks.ledger import LedgerStore
-from fleetlog.sources.tables import LOG_SCHEMA
-from fleetlog.streaming.jobs import HourlyCountTables, read_counts, start_history_stream, start_hourly_counts
+from fleetlog.sources.tables import LOG_SCHEMA, REQUEST_SCHEMA
+from fleetlog.streaming.jobs import (
+    HourlyCountTables,
+    read_counts,
+    start_history_stream,
+    start_hourly_counts,
+    start_state_stream,
+)
 from tests.logs import cells, envelope, ledger, log, record
 
 
@@ -52,7 +69,7 @@ def test_streams_with_a_new_checkpoint_keep_new_records(spark, tmp_path):
             query = start(spark, stream, tables, str(tmp_path / f"checkpoint-{name}-{turn}"), trigger="1 second")
             query.processAllAvailable()
             query.stop()
-    assert read_history(spark, history.history).count() == 6
+    assert read_appended_history(spark, history.history).count() == 6
     assert read_counts(spark, hourly).agg(F.sum("records")).first()[0] == 6
 
 
@@ -108,3 +125,75 @@ def test_several_tasks_write_one_bucket(spark, tmp_path):
     finally:
         spark.conf.set(setting, before)
     assert len(list((tmp_path / "state" / "bucket=1").glob("*.parquet"))) > 1
+
+
+def dated(spark, offset, *days, code="sn", name="temp"):
+    times = [f"2026-03-{day:02d} 10:00:00" for day in days]
+    rows = [("h", 0, offset + i, offset + i, "d1", envelope(code=code, name=name, device_time=t)) for i, t in enumerate(times)]
+    return log(spark, rows)
+
+
+def test_appended_batches_rewrite_no_file_and_compact_to_the_newest_rows(spark, tmp_path):
+    tables = HistoryTables(str(tmp_path))
+
+    def files():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "history").rglob("*.parquet")}
+
+    ingest_batch(spark, dated(spark, 0, 1, 2), tables, "a", append=True)
+    before = files()
+    for turn in range(2):  # the second turn repeats the batch, as a restart does
+        ingest_batch(spark, dated(spark, 5, 2, 3, name="new"), tables, "b", append=True)
+    assert before.items() <= files().items()
+    expected = [(1, "temp"), (2, "new"), (3, "new")]
+
+    def found(rows):
+        return sorted((row.event_date.day, row.data_name) for row in rows.collect())
+
+    assert found(read_appended_history(spark, tables.history)) == expected
+    stats = {row.event_date.day: row for row in partition_stats(spark, tables.history).collect()}
+    assert [stats[day].rows for day in (1, 2, 3)] == [1, 1, 1]
+    assert sum(row.files for row in stats.values()) == len(files())
+    assert sum(row.bytes for row in stats.values()) == sum(path.stat().st_size for path in files())
+    compact_history(spark, tables)
+    assert found(read_history(spark, tables.history)) == expected
+
+
+def test_a_backfill_replaces_one_date_alone(spark, tmp_path):
+    tables = run_history_ingest(spark, dated(spark, 0, 1, 2, 3), ledger(spark, []), str(tmp_path))
+
+    def names():
+        return {row.event_date.day: row.data_name for row in read_history(spark, tables.history).collect()}
+
+    history_backfill(spark, dated(spark, 0, 1, 2, 3, name="new"), tables.history, "2026-03-02")
+    assert names() == {1: "temp", 2: "new", 3: "temp"}
+    history_backfill(spark, dated(spark, 0, 1, 3, name="new"), tables.history, "2026-03-02")
+    assert names() == {1: "temp", 3: "temp"}
+    run_history_ingest(spark, dated(spark, 9, 2, name="late"), ledger(spark, []), str(tmp_path))
+    assert names() == {1: "temp", 2: "late", 3: "temp"}
+
+
+def test_lookups_read_only_requested_dates_of_a_stored_table(spark, tmp_path):
+    tables = run_history_ingest(spark, dated(spark, 0, 1, 2, 3, 4), ledger(spark, []), str(tmp_path))
+    asked = [(1, "33", "collection", "2026-03-02 23:00:00", "2026-03-03 12:00:00"), (2, "33", "collection", "x", "y")]
+    requests = spark.createDataFrame(asked, REQUEST_SCHEMA)
+    for search in (lookup, key_range_scan):
+        found = search(read_history(spark, tables.history), requests)
+        assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
+    assert [row.event_time.day for row in lookup(read_history(spark, tables.history), requests).collect()] == [3]
+
+
+def test_a_stream_starts_at_the_stored_offsets(spark, tmp_path):
+    rows = [("r", p, o, o, f"{p}-{o}", record(device=f"{p}-{o}")) for p in range(3) for o in range(4)]
+    log(spark, rows).write.parquet(str(tmp_path / "log"))
+    tables = StateTables(str(tmp_path / "tables"))
+    stored = [("position-merger", "r", 0, 2), ("position-merger", "r", 1, 9), ("profile-merger", "r", 2, 3)]
+    LedgerStore(spark, tables.ledger).replace(ledger(spark, stored))
+    for _ in range(2):  # the second start finds the checkpoint of the first
+        stream = spark.readStream.schema(LOG_SCHEMA).parquet(str(tmp_path / "log"))
+        query = start_state_stream(
+            spark, POSITIONS, stream, cells(spark, []), tables, str(tmp_path / "checkpoint"), "1 second", from_ledger=True
+        )
+        query.processAllAvailable()
+        query.stop()
+    devices = sorted(row.device_id for row in read_state(spark, POSITIONS, tables).collect())
+    assert devices == ["0-2", "0-3", "2-0", "2-1", "2-2", "2-3"]
