@@ -27,6 +27,7 @@ PLANS = {
     "device_history_range": history.device_history_range,
     "history_backfill_day": history.history_backfill_day,
     "history_lookup": lookups.history_lookup,
+    "stored_history_lookup": lookups.stored_history_lookup,
     "lookup_key_bounds": lookups.lookup_key_bounds,
     "row_key_range_scan": lookups.row_key_range_scan,
     "latest_profiles": devices.latest_profiles,
@@ -71,7 +72,10 @@ PLANS = {
 
 # Streamed and recovered tables are checked against their SQL where the stream
 # runners live; here every other SQL file must name a plan.
-RUN_ELSEWHERE = {"history_stream", "position_stream", "profile_stream", "hourly_reading_counts", "crash_restart_recovery"}
+RUN_ELSEWHERE = {
+    "history_stream", "position_stream", "position_stream_from_ledger", "profile_stream",
+    "hourly_reading_counts", "crash_restart_recovery",
+}
 SLOW = {"position_batch_fold"}
 
 
