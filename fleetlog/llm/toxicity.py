@@ -1,4 +1,4 @@
-"""Toxicity scores from two character models with shared backoff.
+"""Toxicity scores from two character models with shared backoff, and from whole words.
 
 One interpolated Kneser-Ney model is learnt per class over the characters of
 words: the next character given up to ``ORDER - 1`` characters before it in the
@@ -7,25 +7,30 @@ expression that neither class has seen often says nothing about either.  A text'
 evidence is the difference of its two log-likelihoods per word, where a word counts
 only as far as one class makes it ``exp(MARGIN)`` times likelier than the other: the
 many small differences of ordinary words would else add up to more than an insult.
-A logistic curve fitted on labelled texts outside the models' training part turns the
-evidence into a score.
 
-The models are fitted on a bounded sample of labelled texts, so they can be sent
-to every executor.  Scoring is one pass over the texts without a shuffle.
+The character models serve all languages and also judge words that were never seen.  Insults
+of one language may look like ordinary words of another, so whole words are counted for each
+language on its own: how much likelier a word is in its toxic texts is the second evidence.
+A logistic curve fitted on labelled texts outside the models' training part turns both into
+a score.
+
+The models are fitted on a bounded sample of the labelled texts of each language, so they can
+be sent to every executor.  Scoring is one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm.tables import corpus_table
+from fleetlog.llm.tables import computed_once, corpus_table
 from fleetlog.llm.words import WHITE_SPACE, encode_words, lower_ascii, split_words, sums_by_text
 
 #: Characters of the longest n-gram.
@@ -36,7 +41,12 @@ SHARED_ORDERS = (4, 2)
 DISCOUNT = 0.75
 #: Log-likelihood differences up to this count as none.
 MARGIN = 3.0
-#: Labelled texts of each class that are used at most.
+#: The same for whole words, which are fewer and surer.
+WORD_MARGIN = 1.5
+#: Texts that a word is taken to have been seen in beforehand, shared out like all words.
+PRIOR_TEXTS = 4.0
+#: Labelled texts of each class that are used for about: by the character models, and in each
+#: language by its words.
 MAX_TEXTS_PER_CLASS = 2500
 #: One of so many labelled texts fits the logistic curve, the others the models.
 CURVE_SHARE = 4
@@ -46,13 +56,18 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Evidence of n-grams and of contexts whose n-gram is new, sorted by hash."""
+    """Evidence of n-grams and of contexts whose n-gram is new, sorted by hash.
+
+    ``words`` has each language's telling words and their evidence.  The curve has one slope
+    for the evidence of characters and one for that of words.
+    """
 
     grams: np.ndarray
     gram_evidence: np.ndarray
     contexts: np.ndarray
     context_evidence: np.ndarray
-    slope: float = 1.0
+    words: dict[str, tuple[pa.Array, np.ndarray]] = field(default_factory=dict)
+    slopes: tuple[float, float] = (1.0, 1.0)
     offset: float = 0.0
 
 
@@ -142,91 +157,142 @@ def word_evidence(model: ToxicityModel, words: list[str]) -> np.ndarray:
     return np.sign(evidence) * np.maximum(np.abs(evidence) - MARGIN, 0)
 
 
-def text_evidence(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
-    """Evidence per word of each text; 0 for a text without words."""
+def text_evidence(model: ToxicityModel, texts: pa.Array, langs: pa.Array) -> np.ndarray:
+    """Evidence per word of each text, from characters and from whole words; 0 without words."""
     words, bounds = split_words(texts)
     codes, distinct = encode_words(words)
-    values = word_evidence(model, [word.decode() for word in distinct.to_pylist()])
-    return sums_by_text(values[codes], bounds) / np.maximum(np.diff(bounds), 1)
-
-
-def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton steps with a weak prior.
-
-    Both classes weigh the same, so a score of 0.5 is where they are equally likely.
+    lengths = np.diff(bounds)
+    characters = word_evidence(model, [word.decode() for word in distinct.to_pylist()])[codes]
+    whole = np.zeros(len(codes))
+    lang_of = np.array([lang or "" for lang in langs.to_pylist()], object)
+    for lang in model.words.keys() & set(lang_of):
+        known, evidence = model.words[lang]
+        own = np.repeat(lang_of == lang, lengths)
+        at = pc.fill_null(pc.index_in(distinct, value_set=known), len(known)).to_numpy()
+        whole[own] = np.append(evidence, 0.0)[at[codes[own]]]
+    return np.column_stack([sums_by_text(values, bounds) for values in (characters, whole)]) / np.maximum(lengths, 1)[:, None]
+
+
+def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[tuple[float, ...], float]:
+    """Slopes and offset of a logistic curve, by Newton steps with a weak prior.
+
+    ``evidence`` has one column for each slope.  Both classes weigh the same, so a score of
+    0.5 is where they are equally likely.
     """
     if len(np.unique(toxic)) < 2:
-        return 1.0, -1.0
-    scale = float(np.std(evidence)) or 1.0
+        return (1.0,) * evidence.shape[1], -1.0
+    scale = np.std(evidence, axis=0)
+    scale[scale == 0] = 1.0
     rows = np.column_stack([evidence / scale, np.ones(len(evidence))])
     weight = np.where(toxic == 1, 0.5 / np.mean(toxic == 1), 0.5 / np.mean(toxic == 0))
-    found = np.zeros(2)
+    found = np.zeros(rows.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ found, -30, 30)))
         slope = rows.T @ (weight * (toxic - p)) - 0.01 * found
-        bend = (rows * (weight * p * (1 - p))[:, None]).T @ rows + 0.01 * np.eye(2)
+        bend = (rows * (weight * p * (1 - p))[:, None]).T @ rows + 0.01 * np.eye(len(found))
         step = np.linalg.solve(bend, slope)
         found = found + np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
             break
-    return float(found[0] / scale), float(found[1])
+    return tuple((found[:-1] / scale).tolist()), float(found[-1])
 
 
-def sample_labelled(labels: DataFrame, most: int = MAX_TEXTS_PER_CLASS) -> DataFrame:
-    """Ids and labels of at most ``most`` texts of each class, the same ones on every run.
+def sample_labelled(documents: DataFrame, labels: DataFrame, most: int = MAX_TEXTS_PER_CLASS) -> DataFrame:
+    """About ``most`` labelled documents of each class and language, the same ones on every run.
 
-    A text that is labelled twice counts as toxic if either label says so.  Null
+    Columns: ``doc_id``, ``toxic``, and ``for_characters``, which holds for about ``most`` of
+    each class.  A text that is labelled twice counts as toxic if either label says so.  Null
     labels and ids are left out.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    order = (F.xxhash64("doc_id"), F.col("doc_id"))
-    toxic, ordinary = (known.where(F.col("toxic") == label).orderBy(*order).limit(most) for label in (1, 0))
-    return toxic.unionByName(ordinary)
+    known = computed_once(documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang")).join(known, "doc_id"))
+    in_lang = known.groupBy("lang", "toxic").agg(F.count("*").alias("in_lang"))
+    in_class = known.groupBy("toxic").agg(F.count("*").alias("in_class"))
+    # One row for each language and class.
+    sized = known.join(F.broadcast(in_lang.join(in_class, "toxic")), ["lang", "toxic"])
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = sized.where(place * F.col("in_lang") < most)
+    return chosen.groupBy("doc_id", "toxic").agg(F.max(place * F.col("in_class") < most).alias("for_characters"))
+
+
+def telling_words(counts: DataFrame) -> dict[str, tuple[pa.Array, np.ndarray]]:
+    """Each language's words that are much likelier in one class, with their evidence.
+
+    ``counts`` has ``lang``, ``word``, and how many ``ordinary`` and ``toxic`` texts hold it.
+    A language with texts of one class only has none.
+    """
+    totals = counts.groupBy("lang").agg((F.sum("toxic") / F.sum(F.col("toxic") + F.col("ordinary"))).alias("share"))
+    # One row for each language.
+    sized = counts.join(F.broadcast(totals.where("share > 0 AND share < 1")), "lang")
+    share = F.col("share")
+    odds = (F.col("toxic") + PRIOR_TEXTS * share) / (F.col("ordinary") + PRIOR_TEXTS * (1 - share))
+    evidence = F.log(odds * (1 - share) / share)
+    found = sized.select("lang", "word", evidence.alias("evidence")).where(F.abs("evidence") > WORD_MARGIN)
+    rows = found.orderBy("lang", "word").toArrow().to_pandas()
+    return {
+        lang: (
+            pa.array([word.encode() for word in own["word"]], pa.large_binary()),
+            (own["evidence"] - np.sign(own["evidence"]) * WORD_MARGIN).to_numpy(np.float64),
+        )
+        for lang, own in rows.groupby("lang")
+    }
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, most: int = MAX_TEXTS_PER_CLASS) -> ToxicityModel:
     """Fit the models and the curve on labelled texts.
 
-    ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``.
-    The sample is at most ``2 * most`` rows, so it is broadcast and its word counts come
-    to the driver.  With labels of one class only, every score says "ordinary".
+    ``documents`` has ``doc_id``, ``text`` and ``lang``, ``labels`` has ``doc_id`` and
+    ``toxic``.  Of the sample only the character models' word counts and the telling words
+    come to the driver.  With labels of one class only, every score says "ordinary".
     """
-    sample = documents.select("doc_id", "text").join(F.broadcast(sample_labelled(labels, most)), "doc_id")
+    sample = documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    # About ``2 * most`` rows for each language.
+    sample = computed_once(sample.join(F.broadcast(sample_labelled(documents, labels, most)), "doc_id"))
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(CURVE_SHARE)) == 0
     words = F.array_distinct(F.split(lower_ascii(F.col("text")), WHITE_SPACE))
-    counts = (
+    toxic, for_characters = F.col("toxic") == 1, F.col("for_characters")
+    counts = computed_once(
         sample.where(~for_curve)
-        .select("toxic", F.explode(words).alias("word"))
+        .select("lang", "toxic", "for_characters", F.explode(words).alias("word"))
         .where(F.col("word") != "")
-        .groupBy("word", "toxic")
-        .agg(F.count("*").alias("n"))
+        .groupBy("lang", "word")
+        .agg(
+            F.count_if(~toxic).alias("ordinary"),
+            F.count_if(toxic).alias("toxic"),
+            F.count_if(~toxic & for_characters).alias("0"),
+            F.count_if(toxic & for_characters).alias("1"),
+        )
     )
-    model = fit_models(counts.toArrow().to_pandas())
-    held = sample.where(for_curve).select("toxic", evidence_column(documents.sparkSession, model)(F.col("text")))
-    held = held.toDF("toxic", "evidence").orderBy("evidence", "toxic").toArrow().to_pandas()
-    slope, offset = fit_curve(held["evidence"].to_numpy(), held["toxic"].to_numpy())
-    return replace(model, slope=slope, offset=offset)
-
+    by_class = counts.unpivot("word", ["0", "1"], "class", "n").where("n > 0")
+    by_class = by_class.groupBy("word", F.col("class").cast("int").alias("toxic")).agg(F.sum("n").alias("n"))
+    model = replace(fit_models(by_class.toArrow().to_pandas()), words=telling_words(counts))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
-def evidence_column(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
-    """A function from a text column to its evidence per word."""
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def evidence(texts: pa.Array) -> pa.Array:
-        return pa.array(text_evidence(shared.value, texts))
+    @F.arrow_udf("array<double>")
+    def evidence(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        return pa.array(list(text_evidence(shared.value, texts, langs)), pa.list_(pa.float64()))
 
-    return evidence
+    held = sample.where(for_curve).select("toxic", evidence("text", "lang").alias("evidence"))
+    held = held.orderBy("evidence", "toxic").toArrow().to_pandas()
+    slopes, offset = fit_curve(np.array(held["evidence"].to_list()).reshape(-1, 2), held["toxic"].to_numpy())
+    return replace(model, slopes=slopes, offset=offset)
 
 
-def toxicity_column(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
-    """A function from a text column to a score in 0 to 1; 0.5 and more means toxic.
+def toxicity_column(spark: SparkSession, model: ToxicityModel) -> Callable[[Column, Column], Column]:
+    """A function from a text and its language to a score in 0 to 1; 0.5 and more means toxic.
 
     Null and empty texts have no evidence and get the score that the curve gives to none.
     """
-    evidence = evidence_column(spark, model)
-    return lambda text: 1 / (1 + F.exp(-(F.lit(model.slope) * evidence(text) + F.lit(model.offset))))
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        model = shared.value
+        with np.errstate(over="ignore"):
+            return pa.array(1 / (1 + np.exp(-(text_evidence(model, texts, langs) @ np.array(model.slopes) + model.offset))))
+
+    return score
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,14 +301,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     The fifth that is left out, by the checksum of the id, is flagged ``held_out`` so
     that the scores can be judged on it.
     """
-    documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = train_toxicity(documents, corpus_table(spark, tables_dir, "labels").where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity_column(spark, model)(F.col("text")).alias("score"))
+    score = toxicity_column(spark, model)(F.col("text"), F.col("lang"))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not toxic, with all their columns; learns from every label."""
     model = train_toxicity(documents, labels)
-    return documents.where(toxicity_column(documents.sparkSession, model)(F.col("text")) < 0.5)
+    return documents.where(toxicity_column(documents.sparkSession, model)(F.col("text"), F.col("lang")) < 0.5)

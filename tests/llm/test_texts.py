@@ -151,6 +151,22 @@ def test_toxic_texts_are_told_apart(spark, nothing):
     assert toxicity.drop_toxic(nothing, labels).count() == 0
 
 
+def test_toxic_words_of_a_rarer_language_are_found(spark):
+    # Made-up insults: one stem with many endings in French, where English has it in ordinary words.
+    def text(i, lang, toxic):
+        stem = "gredin" if (lang == "fr") == toxic else "plain"
+        ordinary = [f"{lang}{(i * 7 + j) % 40}" for j in range(60)]
+        return " ".join([*ordinary, *(f"{stem}{(i + k) % 9}" for k in range(4))])
+
+    kinds = [("fr" if i % 5 == 0 else "en", i % 4 == 0) for i in range(600)]
+    texts = [(i, text(i, *kind), kind[0]) for i, kind in enumerate(kinds)]
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, int(kinds[i][1])) for i in range(400)], "doc_id bigint, toxic int")
+    kept = {r.doc_id for r in toxicity.drop_toxic(documents, labels).collect()}
+    french = [i for i in range(400, 600) if kinds[i][0] == "fr"]
+    assert [i in kept for i in french] == [not kinds[i][1] for i in french]
+
+
 def test_no_source_is_a_block_off_its_share(documents, nothing):
     weights = mixing.whole_parts({"a": 5, "b": 3, None: 1.5, "d": 0.01})
     steps, period = mixing.schedule(weights), sum(weights.values())
