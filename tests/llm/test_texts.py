@@ -186,6 +186,19 @@ def test_a_licence_is_found_however_it_is_set(spark):
     assert found == {0: "MIT", 1: "MIT", 2: None, 3: None, 4: None}
 
 
+def test_headings_and_list_marks_do_not_matter(spark):
+    known = licence_scan.known_licences(spark)
+    texts = {r.licence: r.text for r in known.collect()}
+    mit = texts["MIT"][texts["MIT"].index("Permission is") :]
+    bsd = texts["BSD-3-Clause"][texts["BSD-3-Clause"].index("Redistribution and") :]
+    starred = re.sub(r"(?m)^(\s*)\d\.", r"\1*", bsd)
+    asked = [mit, "The MIT License (MIT)\n\n" + mit, "BSD 3-Clause License\n\n" + bsd, starred, *texts.values()]
+    found = licence_scan.find_licences(spark.createDataFrame(rows(asked), SCHEMA), known).collect()
+    found = {r.doc_id: r.licence for r in found}
+    assert [found[i] for i in range(len(asked))] == ["MIT", "MIT", "BSD-3-Clause", "BSD-3-Clause", *texts]
+    assert {"Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= set(texts)
+
+
 def test_the_longest_rule_decides(spark):
     # Made-up addresses.
     pages = ["https://A.Example.ORG/es/1?x", "http://b.org/z", "http://example.org/en/12", "x://y.com/de/", "http://c.net/q", "no", None]
