@@ -67,11 +67,14 @@ def is_json_object(parsed: Column, text: Column | None = None) -> Column:
     """True when a permissive parse produced an object with no corrupt record.
 
     Given the parsed ``text``, also require that it is one JSON value and no more:
-    the parser itself stops reading at the object's closing brace.
+    the parser itself stops reading at the object's closing brace.  Put in an array, the
+    text must be its only element; a text that closes the array itself hides what follows,
+    and shows by hiding an element put after it.
     """
     ok = parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
     if text is not None:
-        ok = ok & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+        ok = ok & alone & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
     return F.coalesce(ok, F.lit(False))
 
 

@@ -56,5 +56,6 @@ DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def to_double(text: Column) -> Column:
-    """Coordinate text to DOUBLE; ``null``, empty or non-numeric give NULL."""
-    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    """Coordinate text to DOUBLE; ``null``, empty, non-numeric or too large give NULL."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL) & (F.abs(number) < F.lit(float("inf"))), number)

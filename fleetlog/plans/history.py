@@ -10,6 +10,7 @@ for the consumer group.  The reports below read the same plan.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,10 @@ from fleetlog.operators.latest import latest_by_key, rank_by_time
 from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, distinct_records, records_id, with_arrival, with_computed
 from fleetlog.operators.offsets import offset_marks, resume
 from fleetlog.session import new_work_dir
+from fleetlog.sinks.files import is_complete
 from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sinks.rejects import reject_rows, write_rejects
-from fleetlog.sinks.tables import read_stored, replace_partition, stage_once, upsert_partitions, write_partitioned
+from fleetlog.sinks.tables import publish_staged, read_stored, replace_partition, stage_once, upsert_partitions, write_partitioned
 from fleetlog.sources.tables import envelope_log, offset_ledger
 
 HISTORY_GROUP = "ts-history-writer"
@@ -95,6 +97,49 @@ class HistoryTables:
         self.staging = f"{self.root}/staging"
         self.outcomes = f"{self.root}/outcomes"
 
+    def settle(self, spark: SparkSession) -> None:
+        """Finish a merge that broke off; anything but a merge does this before it writes."""
+        publish_staged(spark, self.history, STORED_HISTORY_SCHEMA, "event_date", self.staging)
+
+
+def merge_readings(spark: SparkSession, readings: DataFrame, tables: HistoryTables) -> None:
+    """Merge history-shaped ``readings`` with arrival columns into the table, newest row per identity."""
+    columns = [*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS]
+
+    def combine(existing: DataFrame | None) -> DataFrame:
+        return reduce_history(readings if existing is None else readings.unionByName(existing.select(*columns)))
+
+    touched = readings.select(utc_date(F.col("event_time")).alias("event_date"))
+    upsert_partitions(
+        spark, tables.history, STORED_HISTORY_SCHEMA, "event_date", touched, combine, tables.staging, HISTORY_CLUSTER
+    )
+
+
+@dataclass(frozen=True)
+class BatchReport:
+    """What one batch read and what it did to the history table."""
+
+    records: int
+    rejected: int
+    inserted: int
+    replaced: int
+    event_dates: int
+
+
+def report_batch(spark: SparkSession, outcomes: DataFrame, readings: DataFrame, tables: HistoryTables) -> BatchReport:
+    """Count a batch's distinct records and identities against the table as it is before the merge."""
+    records = distinct_records(outcomes.select(*RECORD_ID, "status"))
+    read, rejected = records.agg(F.count(F.lit(1)), F.count_if(F.col("status") == "rejected")).first()
+    found = readings.select(*IDENTITY, utc_date(F.col("event_time")).alias("event_date")).distinct()
+    known = F.lit(False)
+    if is_complete(spark, tables.history):
+        key = ["event_date", *IDENTITY]  # the date prunes the table's partitions
+        stored = read_stored(spark, tables.history, STORED_HISTORY_SCHEMA).select(*key).distinct()
+        found = found.join(stored.withColumn("known", F.lit(True)), key, "left")
+        known = F.coalesce("known", F.lit(False))
+    counts = found.agg(F.count_if(~known), F.count_if(known), F.count_distinct("event_date")).first()
+    return BatchReport(read, rejected, *counts)
+
 
 def ingest_batch(
     spark: SparkSession,
@@ -105,7 +150,8 @@ def ingest_batch(
     after_data_write: Callable[[str], None] | None = None,
     monotonic_offsets: bool = False,
     append: bool = False,
-) -> None:
+    report: bool = False,
+) -> BatchReport | None:
     """Apply one batch of the history topic: rejects, history upsert, then offsets.
 
     Every step can be repeated: what is stored about a batch is named for
@@ -117,7 +163,9 @@ def ingest_batch(
     With ``append`` the batch's readings are added to the table without touching stored
     files, which suits small frequent batches.  Such a table can hold an identity more than
     once: read it with :func:`read_appended_history`, and tidy it with :func:`compact_history`.
+    With ``report`` the batch is counted against the table before it is written.
     """
+    tables.settle(spark)
     # Parse and classify once; rejects, readings and offset marks all read this
     # narrow projection (message text is kept for rejected records only),
     # written once per batch to the shared file system.
@@ -134,34 +182,19 @@ def ingest_batch(
     outcomes = stage_once(outcomes, f"{tables.outcomes}/batch={records}")
     write_rejects(reject_rows(outcomes, HISTORY_JOB), tables.rejects, HISTORY_JOB, records)
     readings = with_arrival(outcomes.where(F.col("status") == "kept")).select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
-    touched = readings.select(utc_date(F.col("event_time")).alias("event_date"))
-
-    def combine(existing: DataFrame | None) -> DataFrame:
-        if existing is None:
-            return reduce_history(readings)
-        stored = existing.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)
-        return reduce_history(readings.unionByName(stored))
-
+    counted = report_batch(spark, outcomes, readings, tables) if report else None
     if append:
         rows = reduce_history(readings).select(*STORED_HISTORY_SCHEMA.fieldNames())
         write_partitioned(rows, tables.history, "event_date", HISTORY_CLUSTER, append=True)
     else:
-        upsert_partitions(
-            spark,
-            tables.history,
-            STORED_HISTORY_SCHEMA,
-            "event_date",
-            touched,
-            combine,
-            tables.staging,
-            HISTORY_CLUSTER,
-        )
+        merge_readings(spark, readings, tables)
     if after_data_write is not None:
         after_data_write(batch_id)
     marks = offset_marks(outcomes).select(
         F.lit(group).alias("group_id"), "topic", "partition", F.col("next_offset").alias("until_offset")
     )
     LedgerStore(spark, tables.ledger).commit(marks, monotonic=monotonic_offsets)
+    return counted
 
 
 BATCH_DAYS = 7
@@ -225,6 +258,7 @@ def compact_history(spark: SparkSession, tables: HistoryTables) -> None:
 
     Run it while no stream writes to the table.
     """
+    tables.settle(spark)
     stored = read_stored(spark, tables.history, STORED_HISTORY_SCHEMA)
     repeated = stored.groupBy("event_date", *IDENTITY).count().where("count > 1").select("event_date")
     upsert_partitions(
@@ -250,7 +284,7 @@ def history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, tables.history)
 
 
-def history_backfill(spark: SparkSession, log: DataFrame, target: str, event_date: str) -> None:
+def history_backfill(spark: SparkSession, log: DataFrame, tables: HistoryTables, event_date: str) -> None:
     """Rebuild one event date of a history table from the whole log.
 
     Readings of that date can arrive days later, so the whole log is read; the
@@ -258,9 +292,12 @@ def history_backfill(spark: SparkSession, log: DataFrame, target: str, event_dat
     readings are shuffled.  Only that date's partition is replaced; without
     readings it ends up empty.
     """
+    tables.settle(spark)
     readings = accepted_readings(log).where(utc_date(F.col("event_time")) == F.lit(event_date).cast("date"))
     rows = reduce_history(readings.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS))
-    replace_partition(rows.select(*STORED_HISTORY_SCHEMA.fieldNames()), target, "event_date", event_date, HISTORY_CLUSTER)
+    replace_partition(
+        rows.select(*STORED_HISTORY_SCHEMA.fieldNames()), tables.history, "event_date", event_date, HISTORY_CLUSTER
+    )
 
 
 BACKFILL_DATE = "2026-03-15"
@@ -268,9 +305,9 @@ BACKFILL_DATE = "2026-03-15"
 
 def history_backfill_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the 2026-03-15 partition of a history table; return that partition."""
-    target = f"{new_work_dir(spark, 'backfill')}/history"
-    history_backfill(spark, envelope_log(spark, tables_dir), target, BACKFILL_DATE)
-    return read_history(spark, target).where(F.col("event_date") == F.lit(BACKFILL_DATE).cast("date"))
+    tables = HistoryTables(new_work_dir(spark, "backfill"))
+    history_backfill(spark, envelope_log(spark, tables_dir), tables, BACKFILL_DATE)
+    return read_history(spark, tables.history).where(F.col("event_date") == F.lit(BACKFILL_DATE).cast("date"))
 
 
 # ---------------------------------------------------------------- parsing views
@@ -430,8 +467,7 @@ def identity_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identities carried by two or more different message texts, with the kept record.
 
     Texts are compared by their 128-bit MD5 digest, so message text never
-    crosses the network; identities are small groups, and the single
-    aggregation combines map-side.
+    crosses the network; identities are small groups.
     """
     acc = _accepted(spark, tables_dir).select(*IDENTITY, "device_id", "topic", "partition", "offset", *ARRIVAL_COLUMNS, F.md5("value").alias("__text"))
     out = acc.groupBy(*IDENTITY).agg(

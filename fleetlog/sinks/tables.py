@@ -4,9 +4,10 @@ Overwriting files that the same job reads is unsafe, so an upsert first writes
 the merged rows of the touched partitions to a staging folder of its own, then
 publishes them with dynamic partition overwrite: only those partitions are
 replaced.  A staged copy that was committed but not yet marked as published is
-published before anything else, so a crash in between loses nothing.  Merges
-keep the newest record, so replaying a batch ends in the same table.  One
-writer per table is assumed.
+published before anything else, so a crash in between loses nothing; whatever
+else writes to such a table calls :func:`publish_staged` first, lest the copy
+overwrite newer rows later.  Merges keep the newest record, so replaying a batch
+ends in the same table.  One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -26,10 +27,16 @@ from fleetlog.sinks.files import committed_dirs, exists, is_complete, mark
 MAX_TOUCHED_PARTITIONS = 100_000
 # Tasks that can write one hash bucket at the same time.
 TASKS_PER_PARTITION = 64
+# Starts the name of a staged copy.
+MERGE = "merge-"
 # Marks a staged copy whose rows are in the table.
 PUBLISHED = "_PUBLISHED"
 
 
+def _names(partition_by: str | Sequence[str]) -> list[str]:
+    return [partition_by] if isinstance(partition_by, str) else list(partition_by)
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its declared schema (partition column included)."""
     return spark.read.schema(schema).parquet(path)
@@ -38,16 +45,16 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 def write_partitioned(
     df: DataFrame,
     path: str,
-    partition_col: str,
+    partition_by: str | Sequence[str],
     cluster_by: Sequence[str] = (),
     dynamic: bool = False,
     by_range: bool = True,
     reshuffle: bool = True,
     append: bool = False,
 ) -> None:
-    """Write ``df`` partitioned by ``partition_col``, or add it to what is there with ``append``.
+    """Write ``df`` partitioned by ``partition_by``, or add it to what is there with ``append``.
 
-    With ``by_range`` rows are range-partitioned on the partition column and
+    With ``by_range`` rows are range-partitioned on the partition columns and
     ``cluster_by``, so a large partition (one busy day) is split over many
     tasks, each task writes few files, and each file covers a narrow key range
     (tight min/max statistics for pushdown).  Otherwise rows are hashed on the
@@ -56,64 +63,90 @@ def write_partitioned(
     Rows are sorted within tasks either way.  ``reshuffle=False`` writes rows
     as they are laid out, for input that is already clustered (a staged copy).
     """
-    order = [partition_col, *cluster_by]
+    partitions = _names(partition_by)
+    order = [*partitions, *cluster_by]
     if not reshuffle:
         shaped = df
     elif by_range:
         shaped = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
     else:
-        share = F.pmod(F.xxhash64(*(cluster_by or [partition_col])), F.lit(TASKS_PER_PARTITION))
-        shaped = df.repartition(F.col(partition_col), share).sortWithinPartitions(*order)
-    writer = shaped.write.mode("append" if append else "overwrite").partitionBy(partition_col)
+        share = F.pmod(F.xxhash64(*(cluster_by or partitions)), F.lit(TASKS_PER_PARTITION))
+        shaped = df.repartition(*map(F.col, partitions), share).sortWithinPartitions(*order)
+    writer = shaped.write.mode("append" if append else "overwrite").partitionBy(*partitions)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
+def publish_staged(
+    spark: SparkSession, target: str, schema: T.StructType, partition_by: str | Sequence[str], staging: str
+) -> None:
+    """Put merges that were staged but not published into the table.
+
+    There is at most one: a writer publishes what it staged before it stages more.
+    """
+    done = set(committed_dirs(spark, staging, MERGE, PUBLISHED))
+    for name in committed_dirs(spark, staging, MERGE):
+        if name not in done:
+            staged = read_stored(spark, f"{staging}/{name}", schema)
+            write_partitioned(staged, target, partition_by, dynamic=True, reshuffle=False)
+            _empty_left_partitions(staged, target, _names(partition_by), f"{staging}/touched-{name}")
+            mark(spark, f"{staging}/{name}", PUBLISHED)
+
+
+def _empty_left_partitions(staged: DataFrame, target: str, partitions: list[str], touched: str) -> None:
+    """Empty the touched partitions to which a merge gave no rows: overwriting skips them."""
+    spark = staged.sparkSession
+    if not is_complete(spark, touched):
+        return
+    keys = spark.read.schema(staged.select(*partitions).schema).parquet(touched)
+    for key in keys.join(staged.select(*partitions).distinct(), partitions, "left_anti").collect():
+        folder = "/".join([target, *(f"{name}={value}" for name, value in key.asDict().items())])
+        if exists(spark, folder):
+            staged.drop(*partitions).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def upsert_partitions(
     spark: SparkSession,
     target: str,
     schema: T.StructType,
-    partition_col: str,
+    partition_by: str | Sequence[str],
     touched: DataFrame,
     combine: Callable[[DataFrame | None], DataFrame],
     staging: str,
     cluster_by: Sequence[str] = (),
     by_range: bool = True,
     touched_bound: int | None = None,
+    rows_move: bool = False,
 ) -> None:
     """Replace the ``touched`` partitions of ``target`` with ``combine(existing)``.
 
-    ``touched`` has one column, ``partition_col``, naming the partitions the
+    ``touched`` has the partition columns and names the partitions the
     batch writes.  ``combine`` receives the stored rows of those partitions
     (``None`` for a new table) and returns their full new content.
     ``touched_bound`` states a known upper bound on distinct partitions (such
     as a bucket count); within the broadcast limit it saves the size check.
     ``staging`` is the table's folder for staged copies.  A copy is already
-    clustered, so publishing it moves no rows between tasks.
+    clustered, so publishing it moves no rows between tasks.  ``rows_move`` says that a
+    merge can leave a partition without rows, which is then emptied.
     """
-    def publish(name: str) -> None:
-        staged = read_stored(spark, f"{staging}/{name}", schema)
-        write_partitioned(staged, target, partition_col, cluster_by, dynamic=True, reshuffle=False)
-        mark(spark, f"{staging}/{name}", PUBLISHED)
-
+    partitions = _names(partition_by)
     if not is_complete(spark, target):
-        write_partitioned(combine(None).select(*schema.fieldNames()), target, partition_col, cluster_by, by_range=by_range)
+        write_partitioned(combine(None).select(*schema.fieldNames()), target, partitions, cluster_by, by_range=by_range)
         return
-    # At most one: a writer publishes what it staged before it stages more.
-    done = set(committed_dirs(spark, staging, "merge-", PUBLISHED))
-    for name in committed_dirs(spark, staging, "merge-"):
-        if name not in done:
-            publish(name)
+    publish_staged(spark, target, schema, partitions, staging)
+    name = f"{MERGE}{uuid.uuid4().hex}"
+    touched = touched.distinct()
+    if rows_move:
+        touched = stage_once(touched, f"{staging}/touched-{name}")
     if touched_bound is not None and touched_bound <= MAX_TOUCHED_PARTITIONS:
-        keys = F.broadcast(touched.distinct())
+        keys = F.broadcast(touched)
     else:
-        keys = bounded_broadcast(touched.distinct(), MAX_TOUCHED_PARTITIONS)
-    existing = read_stored(spark, target, schema).join(keys, partition_col, "left_semi")
-    name = f"merge-{uuid.uuid4().hex}"
+        keys = bounded_broadcast(touched, MAX_TOUCHED_PARTITIONS)
+    existing = read_stored(spark, target, schema).join(keys, partitions, "left_semi")
     merged = combine(existing).select(*schema.fieldNames())
-    write_partitioned(merged, f"{staging}/{name}", partition_col, cluster_by, by_range=by_range)
-    publish(name)
+    write_partitioned(merged, f"{staging}/{name}", partitions, cluster_by, by_range=by_range)
+    publish_staged(spark, target, schema, partitions, staging)
 
 
 def stage_once(df: DataFrame, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that run again on tables they already keep (all messages are made up)."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,19 +75,25 @@ def test_streams_with_a_new_checkpoint_keep_new_records(spark, tmp_path):
     assert read_counts(spark, hourly).agg(F.sum("records")).first()[0] == 6
 
 
-def test_a_merge_that_was_staged_but_not_published_is_not_lost(spark, tmp_path, monkeypatch):
-    run_history_ingest(spark, readings(spark, 2), ledger(spark, []), str(tmp_path))
+@contextmanager
+def failing_to_publish(monkeypatch):
+    """A merge in this block is staged and then breaks off."""
     write = sinks.write_partitioned
 
-    def fail_to_publish(*args, reshuffle=True, **kwargs):
+    def fail(*args, reshuffle=True, **kwargs):
         if not reshuffle:
             raise RuntimeError("planned failure")
         write(*args, reshuffle=reshuffle, **kwargs)
 
-    monkeypatch.setattr(sinks, "write_partitioned", fail_to_publish)
-    with pytest.raises(RuntimeError, match="planned failure"):
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="planned failure"):
+        patched.setattr(sinks, "write_partitioned", fail)
+        yield
+
+
+def test_a_merge_that_was_staged_but_not_published_is_not_lost(spark, tmp_path, monkeypatch):
+    run_history_ingest(spark, readings(spark, 2), ledger(spark, []), str(tmp_path))
+    with failing_to_publish(monkeypatch):
         run_history_ingest(spark, readings(spark, 4), ledger(spark, []), str(tmp_path))
-    monkeypatch.undo()
     late = log(spark, [("h", 0, 9, 9, "d1", envelope(code="late", device_time="2026-03-01 11:00:00"))])
     tables = run_history_ingest(spark, late, ledger(spark, []), str(tmp_path))
     assert read_history(spark, tables.history).count() == 5
@@ -105,11 +113,12 @@ def test_a_range_across_midnight_holds_in_every_zone(spark, zone):
 
 
 def test_only_one_json_object_and_only_decimal_numbers_count(spark):
-    texts = ['{"type":"ts"}', '{"type":"ts"} \n', '{"type":"ts"}}', '{"type":"ts"}{"type":"ts"}', "[1]", "x", None]
+    trailing = ["}", '{"type":"ts"}', "]", "][1", " ] x", ",1", ",1]", "],0", " 0"]
+    texts = ['{"type":"ts"}', '{"type":"ts"} \n', *('{"type":"ts"}' + text for text in trailing), "[1]", "x", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     kept = rows.where(is_json_object(parse_outer(F.col("t")), F.col("t"))).collect()
     assert sorted(row.i for row in kept) == [0, 1]
-    values = ["12.5", "-1e2", "12d", "NaN", "Infinity", "1f", "", "null", None]
+    values = ["12.5", "-1e2", "12d", "NaN", "Infinity", "1e999", "1f", "", "null", None]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     found = rows.select("i", to_double(F.col("v")).alias("x")).where("x IS NOT NULL").collect()
     assert {row.i: row.x for row in found} == {0: 12.5, 1: -100.0}
@@ -164,14 +173,35 @@ def test_a_backfill_replaces_one_date_alone(spark, tmp_path):
     def names():
         return {row.event_date.day: row.data_name for row in read_history(spark, tables.history).collect()}
 
-    history_backfill(spark, dated(spark, 0, 1, 2, 3, name="new"), tables.history, "2026-03-02")
+    history_backfill(spark, dated(spark, 0, 1, 2, 3, name="new"), tables, "2026-03-02")
     assert names() == {1: "temp", 2: "new", 3: "temp"}
-    history_backfill(spark, dated(spark, 0, 1, 3, name="new"), tables.history, "2026-03-02")
+    history_backfill(spark, dated(spark, 0, 1, 3, name="new"), tables, "2026-03-02")
     assert names() == {1: "temp", 3: "temp"}
     run_history_ingest(spark, dated(spark, 9, 2, name="late"), ledger(spark, []), str(tmp_path))
     assert names() == {1: "temp", 2: "late", 3: "temp"}
 
 
+def test_a_compaction_that_broke_off_keeps_readings_appended_since(spark, tmp_path, monkeypatch):
+    tables = HistoryTables(str(tmp_path))
+    for offset in (0, 5):
+        ingest_batch(spark, dated(spark, offset, 1, 2), tables, f"a{offset}", append=True)
+    with failing_to_publish(monkeypatch):
+        compact_history(spark, tables)
+    ingest_batch(spark, dated(spark, 9, 1, 2, code="other"), tables, "b", append=True)
+    compact_history(spark, tables)
+    assert read_history(spark, tables.history).count() == 4
+
+
+def test_a_merge_that_broke_off_does_not_undo_a_later_backfill(spark, tmp_path, monkeypatch):
+    tables = run_history_ingest(spark, dated(spark, 0, 1, 2), ledger(spark, []), str(tmp_path))
+    with failing_to_publish(monkeypatch):
+        run_history_ingest(spark, dated(spark, 4, 2, name="merged"), ledger(spark, []), str(tmp_path))
+    history_backfill(spark, dated(spark, 8, 2, name="filled"), tables, "2026-03-02")
+    run_history_ingest(spark, dated(spark, 9, 3), ledger(spark, []), str(tmp_path))
+    names = {row.event_date.day: row.data_name for row in read_history(spark, tables.history).collect()}
+    assert names == {1: "temp", 2: "filled", 3: "temp"}
+
+
 def test_lookups_read_only_requested_dates_of_a_stored_table(spark, tmp_path):
     tables = run_history_ingest(spark, dated(spark, 0, 1, 2, 3, 4), ledger(spark, []), str(tmp_path))
     asked = [(1, "33", "collection", "2026-03-02 23:00:00", "2026-03-03 12:00:00"), (2, "33", "collection", "x", "y")]
