@@ -58,6 +58,13 @@ def cells_to_rows(
     return scoped.groupBy(*group).agg(*aggs)
 
 
+def dated_cells_to_rows(cells: DataFrame, qualifiers: Mapping[str, str], family: str = INFO_FAMILY) -> DataFrame:
+    """One row per row key with a struct ``cell_<column>`` of ``value`` and ``cell_time`` per qualifier."""
+    cell = F.struct("value", "cell_time")
+    aggs = [F.max(F.when(F.col("qualifier") == q, cell)).alias(f"cell_{c}") for q, c in qualifiers.items()]
+    return cells.where(F.col("family") == family).groupBy("row_key").agg(*aggs)
+
+
 def rows_to_cells(df: DataFrame, key: str, columns: Mapping[str, str], family: str) -> DataFrame:
     """Unpivot ``columns`` (column -> qualifier) into non-NULL text cells."""
     staged = df.select(

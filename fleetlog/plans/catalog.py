@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlog.plans import devices, history, lookups, offsets, quality, warehouse
+from fleetlog.plans import devices, history, lookups, offsets, quality, timelines, upkeep, warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -76,4 +76,12 @@ def batch_queries() -> dict[str, Query]:
         "warehouse_slice": warehouse.warehouse_slice,
         "warehouse_day_counts": warehouse.warehouse_day_counts,
         "warehouse_duplicate_rows": warehouse.warehouse_duplicate_rows,
+        "readings_with_position": timelines.readings_with_position,
+        "profile_periods": timelines.profile_periods,
+        "state_cells_history_join": timelines.state_cells_history_join,
+        "device_daily_distance": timelines.device_daily_distance,
+        "device_outages": timelines.device_outages,
+        "history_daily_runs": upkeep.history_daily_runs,
+        "bad_time_replay": upkeep.bad_time_replay,
+        "warehouse_load": warehouse.warehouse_load,
     }

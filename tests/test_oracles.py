@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fleetlog.plans import devices, history, lookups, offsets, quality, warehouse
+from fleetlog.plans import devices, history, lookups, offsets, quality, timelines, upkeep, warehouse
 from fleetlog.plans.oracles import oracle_queries
 from tests.compare import assert_same
 
@@ -41,6 +41,14 @@ PLANS = {
     "firmware_changes": devices.firmware_changes,
     "router_fanout": devices.router_fanout,
     "profile_version_mix": devices.profile_version_mix,
+    "readings_with_position": timelines.readings_with_position,
+    "profile_periods": timelines.profile_periods,
+    "state_cells_history_join": timelines.state_cells_history_join,
+    "device_daily_distance": timelines.device_daily_distance,
+    "device_outages": timelines.device_outages,
+    "history_daily_runs": upkeep.history_daily_runs,
+    "bad_time_replay": upkeep.bad_time_replay,
+    "warehouse_load": warehouse.warehouse_load,
     "record_fields": devices.record_fields,
     "reject_quarantine": quality.reject_quarantine,
     "reject_summary": quality.reject_summary,
@@ -76,7 +84,7 @@ RUN_ELSEWHERE = {
     "history_stream", "position_stream", "position_stream_from_ledger", "profile_stream",
     "hourly_reading_counts", "crash_restart_recovery",
 }
-SLOW = {"position_batch_fold"}
+SLOW = {"position_batch_fold", "history_daily_runs"}
 
 
 def test_every_sql_has_a_plan():
