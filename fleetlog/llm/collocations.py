@@ -57,12 +57,11 @@ class Occurrences:
     """Phrases of one length by the place of their first word, in order.
 
     ``at`` has for each place the phrase that starts there as a row of ``phrases``, or -1: places at the
-    end of a piece hold none, nor do those whose phrase was left out.  ``last`` has each phrase's last word.
+    end of a piece hold none, nor do those whose phrase was left out.
     """
 
     at: np.ndarray
     phrases: pa.Array
-    last: pa.Array
 
     @staticmethod
     def of_words(texts: pa.Array) -> Occurrences:
@@ -73,7 +72,7 @@ class Occurrences:
         real = pc.not_equal(words, pa.scalar(END, pa.large_binary())).to_numpy(zero_copy_only=False)
         rows = np.where(real, np.cumsum(real) - 1, -1)
         words = words.filter(pa.array(real)).cast(pa.large_string())
-        return Occurrences(rows[coded.indices.to_numpy()].astype(np.int32), words, words)
+        return Occurrences(rows[coded.indices.to_numpy()].astype(np.int32), words)
 
     def joined(self) -> Occurrences:
         """Phrases one word longer: of each phrase and the one that starts at the next place."""
@@ -82,17 +81,33 @@ class Occurrences:
         pairs, found = np.unique(first[places].astype(np.int64) << 32 | second[places], return_inverse=True)
         at = np.full(len(first), -1, np.int32)
         at[places] = found
-        last = self.last.take(pa.array(pairs & 0xFFFFFFFF))
+        last = pc.replace_substring_regex(self.phrases, "(?s)^.* ", "").take(pa.array(pairs & 0xFFFFFFFF))
         space = pa.scalar(" ", pa.large_string())
-        return Occurrences(at, pc.binary_join_element_wise(self.phrases.take(pa.array(pairs >> 32)), last, space), last)
+        return Occurrences(at, pc.binary_join_element_wise(self.phrases.take(pa.array(pairs >> 32)), last, space))
 
-    def only(self, frequent: np.ndarray) -> Occurrences:
-        """Without the occurrences of phrases that the filter does not know."""
-        hashes = np.fromiter((xxhash.xxh64_intdigest(p, _SEED) for p in self.phrases.cast(pa.large_binary()).to_pylist()), np.uint64, len(self.phrases))
+    def only(self, lang: str, frequent: np.ndarray) -> Occurrences:
+        """Without the occurrences of phrases that the filter does not know in this language."""
+        seed = xxhash.xxh64_intdigest(lang.encode(), _SEED)
+        phrases = self.phrases.cast(pa.large_binary()).to_pylist()
+        hashes = np.fromiter((xxhash.xxh64_intdigest(phrase, seed) for phrase in phrases), np.uint64, len(phrases))
         places = hashes & np.uint64(len(frequent) * 8 - 1)
         keep = frequent[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 == 1
         rows = np.append(np.where(keep, np.cumsum(keep) - 1, -1), -1)
-        return Occurrences(rows[self.at].astype(np.int32), self.phrases.filter(pa.array(keep)), self.last.filter(pa.array(keep)))
+        return Occurrences(rows[self.at].astype(np.int32), self.phrases.filter(pa.array(keep)))
+
+    def packed(self) -> bytes:
+        """One row for each place in Arrow's compressed form."""
+        rows = pa.DictionaryArray.from_arrays(pa.array(self.at, mask=self.at < 0), self.phrases)
+        batch = pa.record_batch({"phrase": rows})
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(batch)
+        return out.getvalue().to_pybytes()
+
+    @staticmethod
+    def unpacked(data: pa.Buffer) -> Occurrences:
+        rows = pa.ipc.open_stream(data).read_next_batch().column(0)
+        return Occurrences(rows.indices.fill_null(-1).to_numpy(zero_copy_only=False), rows.dictionary)
 
     def counts(self) -> np.ndarray:
         return np.bincount(self.at[self.at >= 0], minlength=len(self.phrases))
@@ -100,7 +115,7 @@ class Occurrences:
 
 # ---------------------------------------------------------------- over the corpus
 
-RELATION = "lang string, places bigint, at binary, phrases array<string>, last array<string>"
+RELATION = "lang string, occurrences binary"
 COUNTS = "lang string, phrase string, n bigint"
 
 Blocks = Iterator[tuple[str, Occurrences]]
@@ -116,9 +131,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
 def _longer_blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
     for batch in batches:
         for i in range(batch.num_rows):
-            lang, places, at, phrases, last = (column[i] for column in batch.columns)
-            at = np.frombuffer(pa.decompress(at.as_buffer(), places.as_py() * 4, "lz4"), np.int32)
-            yield lang.as_py(), Occurrences(at, *(words.values.cast(pa.large_string()) for words in (phrases, last))).joined()
+            yield batch.column(0)[i].as_py(), Occurrences.unpacked(batch.column(1)[i].as_buffer()).joined()
 
 
 def count_phrases(source: DataFrame, blocks: Callable[[Iterator[pa.RecordBatch]], Blocks]) -> DataFrame:
@@ -135,7 +148,7 @@ def count_phrases(source: DataFrame, blocks: Callable[[Iterator[pa.RecordBatch]]
 def frequent_filter(phrases: DataFrame) -> np.ndarray:
     """Bits by the hash of each phrase, eight to a number; at most ``2 ** MOST_BITS``."""
     bits = 1 << min(MOST_BITS, max(LEAST_BITS, (phrases.count() * BITS_EACH).bit_length()))
-    place = F.xxhash64("phrase").bitwiseAND(F.lit(bits - 1))
+    place = F.xxhash64("lang", "phrase").bitwiseAND(F.lit(bits - 1))
     places = phrases.select(F.shiftright(place, 20).alias("segment"), place.bitwiseAND(F.lit(SEGMENT - 1)).alias("bit")).distinct()
 
     def pack(table: pa.Table) -> pa.Table:
@@ -156,11 +169,8 @@ def keep_frequent(source: DataFrame, blocks: Callable[[Iterator[pa.RecordBatch]]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found in blocks(batches):
-            found = found.only(known.value)
-            words = [pa.array([column.to_pylist()], pa.list_(pa.string())) for column in (found.phrases, found.last)]
-            data = pa.compress(found.at.tobytes(), "lz4", asbytes=True)
-            columns = [pa.array([lang], pa.string()), pa.array([len(found.at)]), pa.array([data], pa.binary()), *words]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "places", "at", "phrases", "last"])
+            data = found.only(lang, known.value).packed()
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([data], pa.binary())], ["lang", "occurrences"])
 
     return computed_once(source.mapInArrow(keep, RELATION))
 
