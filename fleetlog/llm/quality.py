@@ -34,7 +34,7 @@ MIN_WORDS = 50
 MAX_REPEATED = 50
 #: Words from which each histogram is judged, and the largest distance that is kept.
 CHARACTERS_FROM, CHARACTERS_MOST = 50, 0.25
-COMMON_FROM, COMMON_MOST = 100, 0.3
+COMMON_FROM, COMMON_MOST = 100, 0.27
 
 
 def _sum(values: Column | str) -> Column:
