@@ -8,14 +8,13 @@ evidence is the difference of its two log-likelihoods per word, where a word cou
 only as far as one class makes it ``exp(MARGIN)`` times likelier than the other: the
 many small differences of ordinary words would else add up to more than an insult.
 
-The character models serve all languages and also judge words that were never seen.  Insults
-of one language may look like ordinary words of another, so whole words are counted for each
-language on its own: how much likelier a word is in its toxic texts is the second evidence.
-A logistic curve fitted on labelled texts outside the models' training part turns both into
-a score.
-
-The models are fitted on a bounded sample of the labelled texts of each language, so they can
-be sent to every executor.  Scoring is one pass over the texts without a shuffle.
+Whole words are the level above the characters: each class counts in how many texts a word
+stands, and both back off to the counts of the two together.  The character models also judge
+words that were never seen.  A logistic curve fitted on labelled texts outside the models'
+training part turns both kinds of evidence into a score.
+
+The models are fitted on a bounded sample of the labelled texts, so they can be sent to every
+executor.  Scoring is one pass over the texts without a shuffle, a bounded piece at a time.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.llm.tables import computed_once, corpus_table
+from fleetlog.llm.tokens import slices
 from fleetlog.llm.words import WHITE_SPACE, encode_words, lower_ascii, split_words, sums_by_text
 
 #: Characters of the longest n-gram.
@@ -39,17 +39,15 @@ ORDER = 6
 SHARED_ORDERS = (4, 2)
 #: Subtracted from each count and given to the lower order.
 DISCOUNT = 0.75
-#: Log-likelihood differences up to this count as none.
+#: Log-likelihood differences up to this count as none.  Chosen by cross-validation on training texts.
 MARGIN = 3.0
-#: The same for whole words, which are fewer and surer.
-WORD_MARGIN = 1.5
-#: Texts that a word is taken to have been seen in beforehand, shared out like all words.
-PRIOR_TEXTS = 4.0
-#: Labelled texts of each class that are used for about: by the character models, and in each
-#: language by its words.
+#: Labelled texts of each class that are used for about: by the character models, and to count words.
 MAX_TEXTS_PER_CLASS = 2500
+MAX_WORD_TEXTS_PER_CLASS = 10_000
 #: One of so many labelled texts fits the logistic curve, the others the models.
 CURVE_SHARE = 4
+#: Text that is scored at once, in bytes.
+SLICE_BYTES = 2 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,7 +56,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class ToxicityModel:
     """Evidence of n-grams and of contexts whose n-gram is new, sorted by hash.
 
-    ``words`` has each language's telling words and their evidence.  The curve has one slope
+    ``words`` has the telling words and ``words_evidence`` what they tell.  The curve has one slope
     for the evidence of characters and one for that of words.
     """
 
@@ -66,7 +64,8 @@ class ToxicityModel:
     gram_evidence: np.ndarray
     contexts: np.ndarray
     context_evidence: np.ndarray
-    words: dict[str, tuple[pa.Array, np.ndarray]] = field(default_factory=dict)
+    words: pa.Array = field(default_factory=lambda: pa.array([], pa.large_binary()))
+    words_evidence: np.ndarray = field(default_factory=lambda: np.empty(0))
     slopes: tuple[float, float] = (1.0, 1.0)
     offset: float = 0.0
 
@@ -157,20 +156,20 @@ def word_evidence(model: ToxicityModel, words: list[str]) -> np.ndarray:
     return np.sign(evidence) * np.maximum(np.abs(evidence) - MARGIN, 0)
 
 
-def text_evidence(model: ToxicityModel, texts: pa.Array, langs: pa.Array) -> np.ndarray:
+def text_evidence(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     """Evidence per word of each text, from characters and from whole words; 0 without words."""
+    parts = [_part_evidence(model, part.column(0)) for part in slices(pa.record_batch([texts], ["text"]), 0, SLICE_BYTES)]
+    return np.concatenate([np.empty((0, 2)), *parts])
+
+
+def _part_evidence(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     words, bounds = split_words(texts)
     codes, distinct = encode_words(words)
-    lengths = np.diff(bounds)
-    characters = word_evidence(model, [word.decode() for word in distinct.to_pylist()])[codes]
-    whole = np.zeros(len(codes))
-    lang_of = np.array([lang or "" for lang in langs.to_pylist()], object)
-    for lang in model.words.keys() & set(lang_of):
-        known, evidence = model.words[lang]
-        own = np.repeat(lang_of == lang, lengths)
-        at = pc.fill_null(pc.index_in(distinct, value_set=known), len(known)).to_numpy()
-        whole[own] = np.append(evidence, 0.0)[at[codes[own]]]
-    return np.column_stack([sums_by_text(values, bounds) for values in (characters, whole)]) / np.maximum(lengths, 1)[:, None]
+    characters = word_evidence(model, [word.decode() for word in distinct.to_pylist()])
+    at = pc.fill_null(pc.index_in(distinct, value_set=model.words), len(model.words)).to_numpy()
+    whole = np.append(model.words_evidence, 0.0)[at]
+    sums = [sums_by_text(values[codes], bounds) for values in (characters, whole)]
+    return np.column_stack(sums) / np.maximum(np.diff(bounds), 1)[:, None]
 
 
 def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[tuple[float, ...], float]:
@@ -197,66 +196,58 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[tuple[float, ...
     return tuple((found[:-1] / scale).tolist()), float(found[-1])
 
 
-def sample_labelled(documents: DataFrame, labels: DataFrame, most: int = MAX_TEXTS_PER_CLASS) -> DataFrame:
-    """About ``most`` labelled documents of each class and language, the same ones on every run.
+def sample_labelled(labels: DataFrame, most: int = MAX_WORD_TEXTS_PER_CLASS, characters: int = MAX_TEXTS_PER_CLASS) -> DataFrame:
+    """About ``most`` labelled texts of each class, the same ones on every run.
 
-    Columns: ``doc_id``, ``toxic``, and ``for_characters``, which holds for about ``most`` of
+    Columns: ``doc_id``, ``toxic``, and ``for_characters``, which holds for about ``characters`` of
     each class.  A text that is labelled twice counts as toxic if either label says so.  Null
     labels and ids are left out.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = computed_once(documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang")).join(known, "doc_id"))
-    in_lang = known.groupBy("lang", "toxic").agg(F.count("*").alias("in_lang"))
-    in_class = known.groupBy("toxic").agg(F.count("*").alias("in_class"))
-    # One row for each language and class.
-    sized = known.join(F.broadcast(in_lang.join(in_class, "toxic")), ["lang", "toxic"])
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = sized.where(place * F.col("in_lang") < most)
-    return chosen.groupBy("doc_id", "toxic").agg(F.max(place * F.col("in_class") < most).alias("for_characters"))
-
-
-def telling_words(counts: DataFrame) -> dict[str, tuple[pa.Array, np.ndarray]]:
-    """Each language's words that are much likelier in one class, with their evidence.
-
-    ``counts`` has ``lang``, ``word``, and how many ``ordinary`` and ``toxic`` texts hold it.
-    A language with texts of one class only has none.
+    known = computed_once(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    sizes = known.groupBy("toxic").agg(F.count("*").alias("size"))  # one row for each class
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) * F.col("size")
+    chosen = known.join(F.broadcast(sizes), "toxic").where(place < most)
+    return chosen.select("doc_id", "toxic", (place < characters).alias("for_characters"))
+
+
+def telling_words(counts: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """Words that one class makes much likelier, and their evidence beyond the margin.
+
+    ``counts`` has ``word``, and how many ``ordinary`` and ``toxic`` texts hold it.  With texts of one
+    class only there are none.
     """
-    totals = counts.groupBy("lang").agg((F.sum("toxic") / F.sum(F.col("toxic") + F.col("ordinary"))).alias("share"))
-    # One row for each language.
-    sized = counts.join(F.broadcast(totals.where("share > 0 AND share < 1")), "lang")
-    share = F.col("share")
-    odds = (F.col("toxic") + PRIOR_TEXTS * share) / (F.col("ordinary") + PRIOR_TEXTS * (1 - share))
-    evidence = F.log(odds * (1 - share) / share)
-    found = sized.select("lang", "word", evidence.alias("evidence")).where(F.abs("evidence") > WORD_MARGIN)
-    rows = found.orderBy("lang", "word").toArrow().to_pandas()
-    return {
-        lang: (
-            pa.array([word.encode() for word in own["word"]], pa.large_binary()),
-            (own["evidence"] - np.sign(own["evidence"]) * WORD_MARGIN).to_numpy(np.float64),
-        )
-        for lang, own in rows.groupby("lang")
+    classes = ("toxic", "ordinary")
+    sums = counts.agg(*[F.sum(c).alias(c) for c in classes], *[F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in classes]).first()
+    if not all(sums[c] for c in classes):
+        return pa.array([], pa.large_binary()), np.empty(0)
+    shared = (F.col("toxic") + F.col("ordinary")) / F.lit(sums["toxic"] + sums["ordinary"])
+    likely = {
+        c: (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + F.lit(DISCOUNT * sums[f"kinds_{c}"]) * shared) / F.lit(sums[c]) for c in classes
     }
+    found = counts.select("word", F.log(likely["toxic"] / likely["ordinary"]).alias("evidence")).where(F.abs("evidence") > MARGIN)
+    rows = found.orderBy("word").toArrow()
+    evidence = rows["evidence"].to_numpy()
+    return rows["word"].combine_chunks().cast(pa.large_binary()), evidence - np.sign(evidence) * MARGIN
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, most: int = MAX_TEXTS_PER_CLASS) -> ToxicityModel:
+def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the models and the curve on labelled texts.
 
-    ``documents`` has ``doc_id``, ``text`` and ``lang``, ``labels`` has ``doc_id`` and
-    ``toxic``.  Of the sample only the character models' word counts and the telling words
-    come to the driver.  With labels of one class only, every score says "ordinary".
+    ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``.  Of the sample
+    only the character models' word counts and the telling words come to the driver.  With labels
+    of one class only, every score says "ordinary".
     """
-    sample = documents.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    # About ``2 * most`` rows for each language.
-    sample = computed_once(sample.join(F.broadcast(sample_labelled(documents, labels, most)), "doc_id"))
+    # About ``2 * MAX_WORD_TEXTS_PER_CLASS`` rows; the labels of the sample are as few.
+    sample = computed_once(documents.select("doc_id", "text").join(F.broadcast(sample_labelled(labels)), "doc_id"))
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(CURVE_SHARE)) == 0
     words = F.array_distinct(F.split(lower_ascii(F.col("text")), WHITE_SPACE))
     toxic, for_characters = F.col("toxic") == 1, F.col("for_characters")
     counts = computed_once(
         sample.where(~for_curve)
-        .select("lang", "toxic", "for_characters", F.explode(words).alias("word"))
+        .select("toxic", "for_characters", F.explode(words).alias("word"))
         .where(F.col("word") != "")
-        .groupBy("lang", "word")
+        .groupBy("word")
         .agg(
             F.count_if(~toxic).alias("ordinary"),
             F.count_if(toxic).alias("toxic"),
@@ -265,32 +256,33 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, most: int = MAX_TEXT
         )
     )
     by_class = counts.unpivot("word", ["0", "1"], "class", "n").where("n > 0")
-    by_class = by_class.groupBy("word", F.col("class").cast("int").alias("toxic")).agg(F.sum("n").alias("n"))
-    model = replace(fit_models(by_class.toArrow().to_pandas()), words=telling_words(counts))
+    by_class = by_class.select("word", F.col("class").cast("int").alias("toxic"), "n")
+    known, known_evidence = telling_words(counts)
+    model = replace(fit_models(by_class.toArrow().to_pandas()), words=known, words_evidence=known_evidence)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")
-    def evidence(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        return pa.array(list(text_evidence(shared.value, texts, langs)), pa.list_(pa.float64()))
+    def evidence(texts: pa.Array) -> pa.Array:
+        return pa.array(list(text_evidence(shared.value, texts)), pa.list_(pa.float64()))
 
-    held = sample.where(for_curve).select("toxic", evidence("text", "lang").alias("evidence"))
+    held = sample.where(for_curve).select("toxic", evidence("text").alias("evidence"))
     held = held.orderBy("evidence", "toxic").toArrow().to_pandas()
     slopes, offset = fit_curve(np.array(held["evidence"].to_list()).reshape(-1, 2), held["toxic"].to_numpy())
     return replace(model, slopes=slopes, offset=offset)
 
 
-def toxicity_column(spark: SparkSession, model: ToxicityModel) -> Callable[[Column, Column], Column]:
-    """A function from a text and its language to a score in 0 to 1; 0.5 and more means toxic.
+def toxicity_column(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
+    """A function from a text to a score in 0 to 1; 0.5 and more means toxic.
 
     Null and empty texts have no evidence and get the score that the curve gives to none.
     """
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array, langs: pa.Array) -> pa.Array:
+    def score(texts: pa.Array) -> pa.Array:
         model = shared.value
         with np.errstate(over="ignore"):
-            return pa.array(1 / (1 + np.exp(-(text_evidence(model, texts, langs) @ np.array(model.slopes) + model.offset))))
+            return pa.array(1 / (1 + np.exp(-(text_evidence(model, texts) @ np.array(model.slopes) + model.offset))))
 
     return score
 
@@ -301,10 +293,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     The fifth that is left out, by the checksum of the id, is flagged ``held_out`` so
     that the scores can be judged on it.
     """
-    documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = train_toxicity(documents, corpus_table(spark, tables_dir, "labels").where(~held_out))
-    score = toxicity_column(spark, model)(F.col("text"), F.col("lang"))
+    score = toxicity_column(spark, model)(F.col("text"))
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -312,4 +304,4 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not toxic, with all their columns; learns from every label."""
     model = train_toxicity(documents, labels)
-    return documents.where(toxicity_column(documents.sparkSession, model)(F.col("text"), F.col("lang")) < 0.5)
+    return documents.where(toxicity_column(documents.sparkSession, model)(F.col("text")) < 0.5)

@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 import xxhash
@@ -151,20 +152,19 @@ def test_toxic_texts_are_told_apart(spark, nothing):
     assert toxicity.drop_toxic(nothing, labels).count() == 0
 
 
-def test_toxic_words_of_a_rarer_language_are_found(spark):
-    # Made-up insults: one stem with many endings in French, where English has it in ordinary words.
-    def text(i, lang, toxic):
-        stem = "gredin" if (lang == "fr") == toxic else "plain"
-        ordinary = [f"{lang}{(i * 7 + j) % 40}" for j in range(60)]
-        return " ".join([*ordinary, *(f"{stem}{(i + k) % 9}" for k in range(4))])
-
-    kinds = [("fr" if i % 5 == 0 else "en", i % 4 == 0) for i in range(600)]
-    texts = [(i, text(i, *kind), kind[0]) for i, kind in enumerate(kinds)]
-    documents = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
-    labels = spark.createDataFrame([(i, int(kinds[i][1])) for i in range(400)], "doc_id bigint, toxic int")
-    kept = {r.doc_id for r in toxicity.drop_toxic(documents, labels).collect()}
-    french = [i for i in range(400, 600) if kinds[i][0] == "fr"]
-    assert [i in kept for i in french] == [not kinds[i][1] for i in french]
+def test_a_score_depends_on_the_text_alone(spark, monkeypatch):
+    # Made-up insults; every text comes once in each language.
+    texts = [" ".join(f"plain{(i * 7 + j) % 40}" for j in range(60)) + " varlet" * (i % 3) for i in range(90)] + ["", None]
+    documents = spark.createDataFrame([(i, texts[i // 2], "fr" if i % 2 else "en") for i in range(182)], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i // 2 % 3 > 0)) for i in range(120)], "doc_id bigint, toxic int")
+    model = toxicity.train_toxicity(documents, labels)
+    score = toxicity.toxicity_column(spark, model)(F.col("text"))
+    scores = [row.score for row in documents.select("doc_id", score.alias("score")).orderBy("doc_id").collect()]
+    assert scores[::2] == scores[1::2]
+    assert [x >= 0.5 for x in scores[::2]] == [i % 3 > 0 for i in range(90)] + [False, False]
+    whole = toxicity.text_evidence(model, pa.array(texts))
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 700)
+    assert (toxicity.text_evidence(model, pa.array(texts)) == whole).all()
 
 
 def test_no_source_is_a_block_off_its_share(documents, nothing):
