@@ -155,7 +155,7 @@ def test_toxic_texts_are_told_apart(spark, nothing):
 def test_a_score_depends_on_the_text_alone(spark, monkeypatch):
     # Made-up insults; every text comes once in each language.
     texts = [" ".join(f"plain{(i * 7 + j) % 40}" for j in range(60)) + " varlet" * (i % 3) for i in range(90)] + ["", None]
-    documents = spark.createDataFrame([(i, texts[i // 2], "fr" if i % 2 else "en") for i in range(182)], "doc_id bigint, text string, lang string")
+    documents = spark.createDataFrame([(i, texts[i // 2], "fr" if i % 2 else "en") for i in range(184)], "doc_id bigint, text string, lang string")
     labels = spark.createDataFrame([(i, int(i // 2 % 3 > 0)) for i in range(120)], "doc_id bigint, toxic int")
     model = toxicity.train_toxicity(documents, labels)
     score = toxicity.toxicity_column(spark, model)(F.col("text"))
