@@ -69,6 +69,7 @@ def batch_queries() -> dict[str, Query]:
         "resume_read": offsets.resume_read,
         "starting_offsets_seed": offsets.starting_offsets_seed,
         "offset_commit": offsets.offset_commit,
+        "concurrent_offset_commits": offsets.concurrent_offset_commits,
         "heavy_devices_approx": offsets.heavy_devices_approx,
         "distinct_devices_daily_approx": offsets.distinct_devices_daily_approx,
         "reject_quarantine": quality.reject_quarantine,

@@ -7,12 +7,17 @@ ledger never points past data that was not written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlog.functions.fields import REQUIRED_FIELDS, field, split_fields
 from fleetlog.functions.times import utc_date
 from fleetlog.operators.envelopes import parse_envelopes
+from fleetlog.operators.joins import bounded_broadcast
 from fleetlog.operators.logs import RECORD_ID, distinct_records
 from fleetlog.operators.offsets import (
     consumer_lag as lag_of,
@@ -152,6 +157,64 @@ def offset_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_ingest_jobs(spark, tables_dir, new_work_dir(spark, "offset-commit")).read()
 
 
+GROUP_BATCHES = 3
+
+
+def unread_ranges(bounds: DataFrame, ledger: DataFrame, group: str) -> DataFrame:
+    """What ``group`` has yet to read: ``topic``, ``partition``, ``low`` and the exclusive ``high``.
+
+    It reads the topics that it has any ledger row for, new partitions from their start.  A
+    stored offset outside the partition counts as its nearest end.
+    """
+    stored = group_ledger(ledger, group)
+    ours = bounds.join(stored.select("topic").distinct(), "topic", "left_semi").join(stored, ["topic", "partition"], "left")
+    high = F.col("max_offset") + 1
+    low = F.least(F.greatest("until_offset", "min_offset"), high)
+    return ours.select("topic", "partition", low.alias("low"), high.alias("high"))
+
+
+def consume(
+    log: DataFrame, ranges: DataFrame, ledger: LedgerStore, group: str, work: Callable[[DataFrame, int], None],
+    batches: int = GROUP_BATCHES,
+) -> None:
+    """Hand the unread ``ranges`` of ``log`` to ``work`` in batches of equal offset ranges.
+
+    The group's next offsets are stored after each batch, once ``work`` has returned.
+    """
+    edge = "low + (high - low) * {} DIV {}".format
+    for number in range(batches):
+        parts = ranges.selectExpr("topic", "partition", f"{edge(number, batches)} AS low", f"{edge(number + 1, batches)} AS high")
+        read = log.join(bounded_broadcast(parts), ["topic", "partition"]).where("offset >= low AND offset < high")
+        work(read.drop("low", "high"), number)
+        ledger.commit(parts.select(F.lit(group).alias("group_id"), "topic", "partition", F.col("high").alias("until_offset")))
+
+
+def concurrent_offset_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shared ledger after every consumer group read its topics to the end, all at the same time.
+
+    Each group's job writes how many records of each partition it read, then its offsets.
+    """
+    root = new_work_dir(spark, "consumer-groups")
+    store = LedgerStore(spark, f"{root}/ledger")
+    store.replace(offset_ledger(spark, tables_dir))
+    log = _both_logs(spark, tables_dir, *RECORD_ID)
+    bounds = partition_bounds(log).checkpoint()  # one row per partition, read by every group
+    ledger = store.read()
+    # As many jobs as groups: the ledger holds a few rows for each.
+    groups = [row[0] for row in ledger.select("group_id").distinct().orderBy("group_id").collect()]
+
+    def run(place: int) -> None:
+        def count(batch: DataFrame, number: int) -> None:
+            marks_of(batch).write.parquet(f"{root}/job-{place}/batch-{number}")
+
+        consume(log, unread_ranges(bounds, ledger, groups[place]).checkpoint(), store, groups[place], count)
+
+    if groups:
+        with ThreadPoolExecutor(len(groups)) as jobs:
+            list(jobs.map(inheritable_thread_target(spark)(run), range(len(groups))))
+    return store.read()
+
+
 HEAVY_SHARE = 0.01
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import errno
+import os
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS = "_SUCCESS"
@@ -41,3 +45,37 @@ def committed_dirs(spark: SparkSession, path: str, prefix: str, marker: str = SU
     if found is None:
         return []
     return sorted(st.getPath().getParent().getName() for st in found)
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> bool:
+    """Rename the folder ``staged`` to ``path`` in one step; False if ``path`` has content already.
+
+    Of several writers that publish under one name exactly one succeeds.  That needs a file
+    system that renames folders atomically, as HDFS and local disks do and plain object
+    stores do not.
+    """
+    fs, target = _fs(spark, path)
+    source = _fs(spark, staged)[1]
+    if fs.getUri().getScheme() == "file":
+        # Hadoop's local file system looks for the target first and renames after that.
+        try:
+            os.rename(source.toUri().getPath(), target.toUri().getPath())
+        except OSError as error:
+            if error.errno in (errno.ENOTEMPTY, errno.EEXIST):
+                return False
+            raise
+        return True
+    return _rename_to_new(spark, source, target)
+
+
+def _rename_to_new(spark: SparkSession, source, target) -> bool:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(source, target, no_options)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
+    return True

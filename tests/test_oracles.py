@@ -54,6 +54,7 @@ PLANS = {
     "reject_summary": quality.reject_summary,
     "heavy_devices_approx": offsets.heavy_devices_approx,
     "offset_commit": offsets.offset_commit,
+    "concurrent_offset_commits": offsets.concurrent_offset_commits,
     "position_batch_fold": devices.position_batch_fold,
     "history_ingest": history.history_ingest,
     "identity_overwrites": history.identity_overwrites,
