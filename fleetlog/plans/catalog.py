@@ -74,6 +74,7 @@ def batch_queries() -> dict[str, Query]:
         "distinct_devices_daily_approx": offsets.distinct_devices_daily_approx,
         "reject_quarantine": quality.reject_quarantine,
         "reject_summary": quality.reject_summary,
+        "json_leaf_census": quality.json_leaf_census,
         "warehouse_slice": warehouse.warehouse_slice,
         "warehouse_day_counts": warehouse.warehouse_day_counts,
         "warehouse_duplicate_rows": warehouse.warehouse_duplicate_rows,

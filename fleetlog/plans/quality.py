@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlog.functions.fields import field, split_fields
 from fleetlog.operators.envelopes import classify_envelopes
-from fleetlog.operators.logs import RECORD_ID
-from fleetlog.operators.records import classify_record_jobs
+from fleetlog.operators.leaves import leaf_census
+from fleetlog.operators.logs import RECORD_ID, distinct_records
+from fleetlog.operators.records import classify_record_jobs, filter_data_code
 from fleetlog.session import new_work_dir
 from fleetlog.sinks.rejects import REJECT_COLUMNS, write_rejects
 from fleetlog.sources.tables import envelope_log, record_log
@@ -60,3 +62,11 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where(F.col("reason").isNotNull()).select(
         "job", "topic", "reason", "rejected", "read", (F.col("rejected") / F.col("read")).alias("share")
     )
+
+
+def json_leaf_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which JSON fields producers send on both topics, at any depth, with type, counts and first and last arrival."""
+    payload = field(split_fields(F.col("value")), "payload")
+    logs = envelope_log(spark, tables_dir).select(*RECORD_ID, "timestamp", F.col("value").alias("document"))
+    messages = filter_data_code(record_log(spark, tables_dir)).select(*RECORD_ID, "timestamp", payload.alias("document"))
+    return leaf_census(distinct_records(logs.unionByName(messages)))

@@ -52,6 +52,7 @@ PLANS = {
     "record_fields": devices.record_fields,
     "reject_quarantine": quality.reject_quarantine,
     "reject_summary": quality.reject_summary,
+    "json_leaf_census": quality.json_leaf_census,
     "heavy_devices_approx": offsets.heavy_devices_approx,
     "offset_commit": offsets.offset_commit,
     "concurrent_offset_commits": offsets.concurrent_offset_commits,
