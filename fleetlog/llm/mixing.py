@@ -3,7 +3,9 @@
 Each source's text is cut into blocks of equal size.  A source of weight ``w`` must deliver
 its block ``j`` between ``(j - 1) / w`` and ``j / w``: it is released at the first time and
 due at the second.  At every step the released block that is due first goes next, so no
-source is ever a whole block ahead of or behind its share.
+source is ever a whole block ahead of or behind its share.  Documents stay whole and go with
+the block that they begin in, so counted in characters a source may be off by one block and
+its longest document.
 
 With weights in whole parts the schedule repeats after as many steps as there are parts.
 Only that one period is worked out, from the weights alone; every block then finds its own

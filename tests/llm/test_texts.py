@@ -99,10 +99,30 @@ def test_pieces_hold_every_id_once_in_full_sequences(documents, nothing):
         assert p.offset == filled[p.sequence_id]
         filled[p.sequence_id] += p.length
     sizes = {p.sequence_id: p.sequence_tokens for p in pieces}
-    assert sum(filled[s] < sizes[s] for s in sizes) <= len({s // packing._PER_TASK for s in sizes})
+    assert sorted(sizes) == list(range(len(sizes)))
+    assert sum(filled[s] < sizes[s] for s in sizes) <= documents.rdd.getNumPartitions()
     assert packing.pack_documents(nothing, folder).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [0, 1000])
+def test_sequences_follow_the_stored_order_and_fill_step_groups(spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr(packing, "MAX_BROADCAST_RUNS", broadcast)
+    # Larger files come later, and Spark reads them first.
+    texts = [(n, "word " * (40 + n)) for n in range(400)]
+    spark.createDataFrame(texts, "doc_id long, text string").repartitionByRange(5, "doc_id").write.parquet(str(tmp_path / "t"))
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    pieces = packing.pack_documents(stored, os.environ["TOKENIZER_DIR"], step_tokens=4096).collect()
+    file_of = {row.doc_id: row.f for row in stored.selectExpr("doc_id", "_metadata.file_name AS f").collect()}
+    files = [file_of[p.doc_id] for p in sorted(pieces, key=lambda p: p.sequence_id)]
+    assert len(set(files)) == 5 and files == sorted(files)
+    groups = collections.defaultdict(set)
+    for p in pieces:
+        groups[p.sequence_tokens, p.step_id].add(p.sequence_id)
+    for tier in {tier for tier, _ in groups}:
+        held = [len(groups[key]) * tier for key in sorted(groups) if key[0] == tier]
+        assert all(tokens == 4096 for tokens in held[:-1]) and held[-1] <= 4096
+
+
 @pytest.mark.parametrize("broadcast", [4, 1_000_000])
 def test_plain_scores_equal_exact_counts(documents, monkeypatch, broadcast):
     monkeypatch.setattr(language_model, "MAX_BROADCAST_WORDS", broadcast)
