@@ -7,6 +7,24 @@ from pyspark.sql import functions as F
 
 from fleetlog.llm.tables import computed_once
 
+#: Rows of one key from which they are joined where they lie.
+HOT_ROWS = 200_000
+
+
+def join_counted(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``found``, which has one row per ``key`` and in ``n`` how many rows have it.
+
+    Rows of a key with more than ``HOT_ROWS`` never meet in one task: such keys are broadcast.
+    There is at most one of them for every ``HOT_ROWS`` rows.
+    """
+    found = computed_once(found)
+    hot, others = found.where(F.col("n") > HOT_ROWS).drop("n"), found.where(F.col("n") <= HOT_ROWS).drop("n")
+    if hot.isEmpty():
+        return rows.join(others, key)
+    spread = rows.join(F.broadcast(hot), key)
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return spread.unionByName(rest.join(others, key))
+
 
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first())
@@ -16,7 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each linked node: columns ``node`` and ``component``.
 
     ``links`` has two columns of one ordered type; direction, repeats and self-links do
-    not matter, and links with a null end are ignored.  Nodes without links are absent.
+    not matter, and links with a null end are ignored.  Nodes without links are absent, and a
+    component's smallest node may be.
 
     Each pass first points the larger neighbours of every node at its smallest
     neighbour, then does the same for the smaller ones, until nothing changes.  The edge
@@ -30,10 +49,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (now := _fingerprint(edges)) != before:
         before = now
         both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
-        lowest = both.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("lowest"))
-        larger = both.where("low > node").join(lowest, "node")
-        edges = larger.select(F.col("low").alias("node"), F.col("lowest").alias("low")).distinct()
-        lowest = edges.groupBy("node").agg(F.min("low").alias("lowest"))
-        smaller = edges.join(lowest, "node").where("low != lowest").select(F.col("low").alias("node"), F.col("lowest").alias("low"))
-        edges = computed_once(smaller.unionByName(lowest.toDF("node", "low")).distinct())
+        lowest = both.groupBy("node").agg(F.least(F.min("low"), F.col("node")).alias("lowest"), F.count("*").alias("n"))
+        larger = join_counted(both.where("low > node"), lowest, "node")
+        edges = computed_once(larger.select(F.col("low").alias("node"), F.col("lowest").alias("low")).distinct())
+        lowest = edges.groupBy("node").agg(F.min("low").alias("lowest"), F.count("*").alias("n"))
+        smaller = join_counted(edges, lowest, "node").where("low != lowest")
+        smaller = smaller.select(F.col("low").alias("node"), F.col("lowest").alias("low"))
+        lowest = lowest.select("node", F.col("lowest").alias("low"))
+        edges = computed_once(smaller.unionByName(lowest).distinct())
     return edges.toDF("node", "component")

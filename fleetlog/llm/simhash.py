@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm.components import connected_components
+from fleetlog.llm.components import connected_components, join_counted
 from fleetlog.llm.tables import computed_once, corpus_table
 
 BITS = 64
@@ -161,13 +161,18 @@ def near_duplicate_groups(
     """
     marked = documents.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint"))
     marked = computed_once(marked)
-    kinds = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    kinds = computed_once(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
     groups = connected_components(linked_fingerprints(kinds.select("fingerprint"), distance))
-    kinds = kinds.join(groups, kinds["fingerprint"] == groups["node"], "left")
-    kinds = kinds.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = kinds.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = kinds.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    roots = groups.select(F.col("component").alias("node"), "component").distinct()
+    groups = groups.unionByName(roots).distinct()
+    # Most texts have no near duplicate but copies: their group is their fingerprint.
+    linked = kinds.withColumnRenamed("n", "texts").join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    alone = linked.where("component IS NULL").select("fingerprint", F.col("first").alias("component_id"), F.col("texts").alias("n"))
+    linked = computed_once(linked.where("component IS NOT NULL"))
+    smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("n"))
+    named = join_counted(linked, smallest, "component").select("fingerprint", "component_id", F.col("texts").alias("n"))
+    found = join_counted(marked, alone.unionByName(named), "fingerprint")
+    return found.select("doc_id", "fingerprint", "component_id")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
-from fleetlog.llm import language_model, licence_scan, mixing, packing, quality, simhash, toxicity, urls
+from fleetlog.llm import components, language_model, licence_scan, mixing, packing, quality, simhash, toxicity, urls
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, words string, row int, kept int"
 LONG = " ".join(f"word{i % 977}" for i in range(6000))
@@ -65,6 +65,27 @@ def test_groups_equal_a_comparison_of_all_pairs(documents, nothing):
     assert simhash.near_duplicate_groups(nothing).count() == 0
 
 
+def test_a_large_group_is_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(components, "HOT_ROWS", 20)
+    base = " ".join(f"w{n}" for n in range(400))
+    # Copies of one text, texts that differ from it in one word, and a few others.
+    texts = [base] * 200 + [f"{base} x{n}" for n in range(60)] + [f"alone {n} " * 9 for n in range(5)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    found = simhash.near_duplicate_groups(documents)
+    prints = {r.doc_id: r.fingerprint % 2**64 for r in found.collect()}
+    group = {r.doc_id: r.component_id for r in found.collect()}
+    assert len(group) == len(texts) and all(group[n] == 0 for n in range(200))
+    for a in prints:
+        for b in prints:
+            assert (prints[a] ^ prints[b]).bit_count() > 4 or group[a] == group[b]
+    tasks = found.where("component_id = 0").select(F.spark_partition_id()).distinct().count()
+    assert tasks >= 8
+
+    star = spark.createDataFrame([(0, n) for n in range(1, 100)] + [(n, n + 100) for n in range(1, 100)], "a long, b long")
+    reached = {(r.node, r.component) for r in components.connected_components(star).collect()}
+    assert reached | {(0, 0)} == {(n, 0) for n in range(200) if n != 100}
+
+
 def test_links_join_long_runs_and_chains():
     rng = np.random.default_rng(1)
     chain = np.bitwise_xor.accumulate(np.uint64(1) << rng.integers(0, 64, 200).astype(np.uint64))
