@@ -144,6 +144,18 @@ def test_sequences_follow_the_stored_order_and_fill_step_groups(spark, tmp_path,
         assert all(tokens == 4096 for tokens in held[:-1]) and held[-1] <= 4096
 
 
+def test_pairs_weigh_what_makes_their_tokens_likeliest():
+    rng = np.random.default_rng(5)
+    level, step = rng.integers(1, 4, 3000), rng.integers(-20, 60, 3000)
+    step[rng.random(3000) < 0.5] = language_model._UNSEEN
+    weights = language_model.fit_weights(level, step, np.full(3000, 10))
+    ratio = np.where(step == language_model._UNSEEN, 0, 2.0 ** (step / language_model.RATIO_STEPS))
+    tried = np.linspace(0.001, 0.999, 999)
+    for own in (1, 2, 3):
+        best = tried[np.argmax(np.log(1 - tried[:, None] + tried[:, None] * ratio[level == own]).sum(1))]
+        assert abs(weights[own] - best) < 0.01
+
+
 @pytest.mark.parametrize("broadcast", [4, 1_000_000])
 def test_plain_scores_equal_exact_counts(documents, monkeypatch, broadcast):
     monkeypatch.setattr(language_model, "MAX_BROADCAST_WORDS", broadcast)
