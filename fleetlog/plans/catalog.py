@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlog.plans import devices, history, lookups, offsets, quality, timelines, upkeep, warehouse
+from fleetlog.plans import archive, current, devices, history, lookups, offsets, quality, timelines, upkeep, warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -86,4 +86,7 @@ def batch_queries() -> dict[str, Query]:
         "history_daily_runs": upkeep.history_daily_runs,
         "bad_time_replay": upkeep.bad_time_replay,
         "warehouse_load": warehouse.warehouse_load,
+        "topic_archive": archive.topic_archive,
+        "device_current_readings": current.device_current_readings,
+        "readings_at_range_start": current.readings_at_range_start,
     }

@@ -51,7 +51,7 @@ from fleetlog.operators.history import in_time_range
 from fleetlog.operators.latest import latest_by_key, rank_by_time
 from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, distinct_records, records_id, with_arrival, with_computed
 from fleetlog.operators.offsets import offset_marks, resume
-from fleetlog.session import new_work_dir
+from fleetlog.session import checkpoint_root, new_work_dir
 from fleetlog.sinks.files import is_complete
 from fleetlog.sinks.ledger import LedgerStore
 from fleetlog.sinks.rejects import reject_rows, write_rejects
@@ -239,6 +239,14 @@ def read_appended_history(spark: SparkSession, path: str) -> DataFrame:
     return history_view(reduce_history(stored.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)))
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """Data files and their bytes per event date of a stored history table."""
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    date = F.regexp_extract("path", r"/event_date=(\d{4}-\d{2}-\d{2})/", 1)
+    files = stored.load(path).select(F.to_date(F.when(date != "", date)).alias("event_date"), "length")
+    return files.groupBy("event_date").agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+
+
 def partition_stats(spark: SparkSession, path: str) -> DataFrame:
     """Rows, data files and bytes per event date of a stored history table, to plan compaction.
 
@@ -246,28 +254,51 @@ def partition_stats(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = read_stored(spark, path, STORED_HISTORY_SCHEMA).select("event_date", *IDENTITY).distinct()
     rows = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
-    stored = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
-    date = F.regexp_extract("path", r"/event_date=(\d{4}-\d{2}-\d{2})/", 1)
-    files = stored.load(path).select(F.to_date(F.when(date != "", date)).alias("event_date"), "length")
-    files = files.groupBy("event_date").agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
-    return rows.join(files, "event_date")
+    return rows.join(data_files(spark, path), "event_date")
 
 
-def compact_history(spark: SparkSession, tables: HistoryTables) -> None:
-    """Rewrite the event dates that hold an identity more than once, with its newest row alone.
+# Size of a compacted file.  It stays within one row group, which one task copies into the table.
+COMPACT_FILE_BYTES = 64 << 20
 
-    Run it while no stream writes to the table.
+
+def compact_history(spark: SparkSession, tables: HistoryTables, file_bytes: int = COMPACT_FILE_BYTES) -> None:
+    """Keep the newest row alone of each identity, and merge the small files of each event date.
+
+    Dates that hold no identity twice and no files to merge are left as they are.  Run it while
+    no stream writes to the table.
     """
     tables.settle(spark)
     stored = read_stored(spark, tables.history, STORED_HISTORY_SCHEMA)
     repeated = stored.groupBy("event_date", *IDENTITY).count().where("count > 1").select("event_date")
+    now = data_files(spark, tables.history)
+    wanted = now.select("event_date", F.col("files").alias("now"), F.least("files", F.ceil(F.col("bytes") / file_bytes)).alias("files"))
+    checkpoint_root(spark)
+    wanted = wanted.checkpoint()  # one row per date, as it is before files are replaced
     upsert_partitions(
-        spark, tables.history, STORED_HISTORY_SCHEMA, "event_date", repeated,
+        spark, tables.history, STORED_HISTORY_SCHEMA, "event_date",
+        repeated.unionByName(wanted.where("files < now").select("event_date")),
         lambda rows: reduce_history(rows.select(*IDENTITY, *HISTORY_VALUES, *ARRIVAL_COLUMNS)),
-        tables.staging, HISTORY_CLUSTER,
+        tables.staging, HISTORY_CLUSTER, files=wanted.select("event_date", "files"),
     )
 
 
+def compaction_report(spark: SparkSession, tables: HistoryTables) -> DataFrame:
+    """Compact a history table; return per event date its stored rows and files before and after."""
+
+    def layout(rows: str, files: str) -> DataFrame:
+        stored = read_stored(spark, tables.history, STORED_HISTORY_SCHEMA)
+        counts = stored.groupBy("event_date").agg(F.count(F.lit(1)).alias(rows))
+        found = data_files(spark, tables.history).select("event_date", F.col("files").alias(files))
+        return counts.join(found, "event_date").checkpoint()  # one row per date
+
+    checkpoint_root(spark)
+    tables.settle(spark)
+    before = layout("stored_before", "files_before")
+    compact_history(spark, tables)
+    after = layout("rows", "files_after")
+    return after.join(before, "event_date").select("event_date", "rows", "stored_before", "files_before", "files_after")
+
+
 def run_history_ingest(spark: SparkSession, log: DataFrame, ledger: DataFrame, root: str) -> HistoryTables:
     """Ingest a whole log into the tables under ``root`` and commit its offsets."""
     tables = HistoryTables(root)

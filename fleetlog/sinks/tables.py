@@ -51,6 +51,7 @@ def write_partitioned(
     by_range: bool = True,
     reshuffle: bool = True,
     append: bool = False,
+    files: DataFrame | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``, or add it to what is there with ``append``.
 
@@ -62,11 +63,17 @@ def write_partitioned(
     which a small one is written by one task and a large one by several.
     Rows are sorted within tasks either way.  ``reshuffle=False`` writes rows
     as they are laid out, for input that is already clustered (a staged copy).
+    ``files`` has the partition columns and ``files``, and sets into how many files at most
+    the rows of each partition go; evenly spread, they are not clustered between files.
     """
     partitions = _names(partition_by)
     order = [*partitions, *cluster_by]
     if not reshuffle:
         shaped = df
+    elif files is not None:
+        placed = df.join(bounded_broadcast(files, MAX_TOUCHED_PARTITIONS), partitions, "left")
+        share = F.pmod(F.xxhash64(*(cluster_by or partitions)), F.coalesce("files", F.lit(1)))
+        shaped = placed.repartition(*map(F.col, partitions), share).sortWithinPartitions(*order).select(*df.columns)
     elif by_range:
         shaped = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
     else:
@@ -118,6 +125,7 @@ def upsert_partitions(
     by_range: bool = True,
     touched_bound: int | None = None,
     rows_move: bool = False,
+    files: DataFrame | None = None,
 ) -> None:
     """Replace the ``touched`` partitions of ``target`` with ``combine(existing)``.
 
@@ -128,7 +136,8 @@ def upsert_partitions(
     as a bucket count); within the broadcast limit it saves the size check.
     ``staging`` is the table's folder for staged copies.  A copy is already
     clustered, so publishing it moves no rows between tasks.  ``rows_move`` says that a
-    merge can leave a partition without rows, which is then emptied.
+    merge can leave a partition without rows, which is then emptied.  ``files`` is as for
+    :func:`write_partitioned`.
     """
     partitions = _names(partition_by)
     if not is_complete(spark, target):
@@ -145,7 +154,7 @@ def upsert_partitions(
         keys = bounded_broadcast(touched, MAX_TOUCHED_PARTITIONS)
     existing = read_stored(spark, target, schema).join(keys, partitions, "left_semi")
     merged = combine(existing).select(*schema.fieldNames())
-    write_partitioned(merged, f"{staging}/{name}", partitions, cluster_by, by_range=by_range)
+    write_partitioned(merged, f"{staging}/{name}", partitions, cluster_by, by_range=by_range, files=files)
     publish_staged(spark, target, schema, partitions, staging)
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fleetlog.plans import devices, history, lookups, offsets, quality, timelines, upkeep, warehouse
+from fleetlog.plans import archive, current, devices, history, lookups, offsets, quality, timelines, upkeep, warehouse
 from fleetlog.plans.oracles import oracle_queries
 from tests.compare import assert_same
 
@@ -49,6 +49,9 @@ PLANS = {
     "history_daily_runs": upkeep.history_daily_runs,
     "bad_time_replay": upkeep.bad_time_replay,
     "warehouse_load": warehouse.warehouse_load,
+    "topic_archive": archive.topic_archive,
+    "device_current_readings": current.device_current_readings,
+    "readings_at_range_start": current.readings_at_range_start,
     "record_fields": devices.record_fields,
     "reject_quarantine": quality.reject_quarantine,
     "reject_summary": quality.reject_summary,
@@ -84,7 +87,7 @@ PLANS = {
 # runners live; here every other SQL file must name a plan.
 RUN_ELSEWHERE = {
     "history_stream", "position_stream", "position_stream_from_ledger", "profile_stream",
-    "hourly_reading_counts", "crash_restart_recovery",
+    "hourly_reading_counts", "crash_restart_recovery", "live_device_board",
 }
 SLOW = {"position_batch_fold", "history_daily_runs"}
 
