@@ -5,6 +5,9 @@ position, is joined with itself where one phrase starts a word after another: bo
 phrase one word longer.  Its phrases are counted over the whole corpus, occurrences of rare ones
 are left out, and the next length extends what remains.
 
+Most phrases are rare.  Their text is never built or sent: longer phrases are first counted by a
+number that few others share, and only those whose number is common are then counted by text.
+
 The relation is stored in blocks, each a run of texts of one language.  A block's rows lie in
 order, so the merge join compares neighbours, and only counts move between machines.  Frequent
 phrases reach the blocks as a filter of bounded size: it may let rare ones through, which costs
@@ -40,6 +43,8 @@ TOP = 2000
 LEAST_BITS, MOST_BITS, BITS_EACH = 20, 29, 16
 #: Bits of the filter that one task packs.
 SEGMENT = 1 << 20
+#: Longer phrases are first counted in this many buckets.  Phrases that share one are told apart later.
+BUCKETS = 1 << 40
 #: Text of a block, in bytes.
 BLOCK_BYTES = 6 << 20
 
@@ -74,26 +79,28 @@ class Occurrences:
         words = words.filter(pa.array(real)).cast(pa.large_string())
         return Occurrences(rows[coded.indices.to_numpy()].astype(np.int32), words)
 
-    def joined(self) -> Occurrences:
-        """Phrases one word longer: of each phrase and the one that starts at the next place."""
+    def hashes(self, lang: str) -> np.ndarray:
+        """Spark's ``xxhash64`` of the language and each phrase."""
+        seed = xxhash.xxh64_intdigest(lang.encode(), _SEED)
+        phrases = self.phrases.cast(pa.large_binary()).to_pylist()
+        return np.fromiter((xxhash.xxh64_intdigest(phrase, seed) for phrase in phrases), np.uint64, len(phrases))
+
+    def only(self, lang: str, frequent: np.ndarray) -> Occurrences:
+        """Without the occurrences of phrases that the filter does not know in this language."""
+        keep = _known(self.hashes(lang), frequent)
+        return Occurrences(_renumbered(self.at, keep), self.phrases.filter(pa.array(keep)))
+
+    def pairs(self, lang: str) -> Pairs:
+        """Each phrase with the one that starts at the next place."""
         first, second = self.at[:-1], self.at[1:]
         places = np.flatnonzero((first >= 0) & (second >= 0))
         pairs, found = np.unique(first[places].astype(np.int64) << 32 | second[places], return_inverse=True)
         at = np.full(len(first), -1, np.int32)
         at[places] = found
-        last = pc.replace_substring_regex(self.phrases, "(?s)^.* ", "").take(pa.array(pairs & 0xFFFFFFFF))
-        space = pa.scalar(" ", pa.large_string())
-        return Occurrences(at, pc.binary_join_element_wise(self.phrases.take(pa.array(pairs >> 32)), last, space))
-
-    def only(self, lang: str, frequent: np.ndarray) -> Occurrences:
-        """Without the occurrences of phrases that the filter does not know in this language."""
-        seed = xxhash.xxh64_intdigest(lang.encode(), _SEED)
-        phrases = self.phrases.cast(pa.large_binary()).to_pylist()
-        hashes = np.fromiter((xxhash.xxh64_intdigest(phrase, seed) for phrase in phrases), np.uint64, len(phrases))
-        places = hashes & np.uint64(len(frequent) * 8 - 1)
-        keep = frequent[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 == 1
-        rows = np.append(np.where(keep, np.cumsum(keep) - 1, -1), -1)
-        return Occurrences(rows[self.at].astype(np.int32), self.phrases.filter(pa.array(keep)))
+        first, second, hashes = pairs >> 32, pairs & 0xFFFFFFFF, self.hashes(lang)
+        mixed = hashes[first] * np.uint64(0x9E3779B97F4A7C15) + hashes[second]
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+        return Pairs(self.phrases, at, first, second, mixed >> np.uint64(24))
 
     def packed(self) -> bytes:
         """One row for each place in Arrow's compressed form."""
@@ -109,8 +116,40 @@ class Occurrences:
         rows = pa.ipc.open_stream(data).read_next_batch().column(0)
         return Occurrences(rows.indices.fill_null(-1).to_numpy(zero_copy_only=False), rows.dictionary)
 
-    def counts(self) -> np.ndarray:
-        return np.bincount(self.at[self.at >= 0], minlength=len(self.phrases))
+
+@dataclass(frozen=True)
+class Pairs:
+    """Phrases one word longer than ``phrases``, as the rows there of their first and last words.
+
+    ``at`` is as for :class:`Occurrences`, and ``buckets`` has a number below ``BUCKETS`` for each pair.
+    """
+
+    phrases: pa.Array
+    at: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    buckets: np.ndarray
+
+    def joined(self, common: np.ndarray) -> Occurrences:
+        """The phrases whose bucket the filter knows."""
+        keep = _known(self.buckets, common)
+        last = pc.replace_substring_regex(self.phrases, "(?s)^.* ", "").take(pa.array(self.second[keep]))
+        first = self.phrases.take(pa.array(self.first[keep]))
+        return Occurrences(_renumbered(self.at, keep), pc.binary_join_element_wise(first, last, pa.scalar(" ", pa.large_string())))
+
+
+def _known(numbers: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    places = numbers & np.uint64(len(bits) * 8 - 1)
+    return bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def _renumbered(at: np.ndarray, keep: np.ndarray) -> np.ndarray:
+    """Places of the kept rows by their new numbers; -1 for the others."""
+    return np.append(np.where(keep, np.cumsum(keep) - 1, -1), -1)[at].astype(np.int32)
+
+
+def _counts(at: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(at[at >= 0], minlength=size)
 
 
 # ---------------------------------------------------------------- over the corpus
@@ -128,10 +167,15 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
                 yield lang, Occurrences.of_words(part.column(1).filter(pc.equal(part.column(0), lang)))
 
 
-def _longer_blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
+def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
     for batch in batches:
         for i in range(batch.num_rows):
-            yield batch.column(0)[i].as_py(), Occurrences.unpacked(batch.column(1)[i].as_buffer()).joined()
+            yield batch.column(0)[i].as_py(), Occurrences.unpacked(batch.column(1)[i].as_buffer())
+
+
+def _relation(blocks: Blocks) -> Iterator[pa.RecordBatch]:
+    for lang, found in blocks:
+        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([found.packed()], pa.binary())], ["lang", "occurrences"])
 
 
 def count_phrases(source: DataFrame, blocks: Callable[[Iterator[pa.RecordBatch]], Blocks]) -> DataFrame:
@@ -139,17 +183,30 @@ def count_phrases(source: DataFrame, blocks: Callable[[Iterator[pa.RecordBatch]]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found in blocks(batches):
-            columns = [pa.repeat(lang, len(found.phrases)), found.phrases.cast(pa.string()), pa.array(found.counts())]
+            columns = [pa.repeat(lang, len(found.phrases)), found.phrases.cast(pa.string()), pa.array(_counts(found.at, len(found.phrases)))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     return source.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def frequent_filter(phrases: DataFrame) -> np.ndarray:
-    """Bits by the hash of each phrase, eight to a number; at most ``2 ** MOST_BITS``."""
-    bits = 1 << min(MOST_BITS, max(LEAST_BITS, (phrases.count() * BITS_EACH).bit_length()))
-    place = F.xxhash64("lang", "phrase").bitwiseAND(F.lit(bits - 1))
-    places = phrases.select(F.shiftright(place, 20).alias("segment"), place.bitwiseAND(F.lit(SEGMENT - 1)).alias("bit")).distinct()
+def common_buckets(relation: DataFrame, rarest: int) -> DataFrame:
+    """The buckets in which phrases one word longer occur ``rarest`` times and more."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, found in _stored_blocks(batches):
+            pairs = found.pairs(lang)
+            columns = [pa.array(pairs.buckets.astype(np.int64)), pa.array(_counts(pairs.at, len(pairs.buckets)))]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "n"])
+
+    counts = relation.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+    return computed_once(counts.where(F.col("n") >= rarest).select("bucket"))
+
+
+def number_filter(numbers: DataFrame) -> np.ndarray:
+    """Bits by the only column of ``numbers``, eight to a number; at most ``2 ** MOST_BITS``."""
+    bits = 1 << min(MOST_BITS, max(LEAST_BITS, (numbers.count() * BITS_EACH).bit_length()))
+    place = F.col(numbers.columns[0]).bitwiseAND(F.lit(bits - 1))
+    places = numbers.select(F.shiftright(place, 20).alias("segment"), place.bitwiseAND(F.lit(SEGMENT - 1)).alias("bit")).distinct()
 
     def pack(table: pa.Table) -> pa.Table:
         found = np.zeros(SEGMENT, np.uint8)
@@ -163,16 +220,24 @@ def frequent_filter(phrases: DataFrame) -> np.ndarray:
     return packed.ravel()
 
 
-def keep_frequent(source: DataFrame, blocks: Callable[[Iterator[pa.RecordBatch]], Blocks], frequent: DataFrame) -> DataFrame:
-    """The relation of the blocks' occurrences of frequent phrases, stored for the next length."""
-    known = source.sparkSession.sparkContext.broadcast(frequent_filter(frequent))
+def frequent_words(texts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The stored relation of the texts' frequent words."""
+    known = texts.sparkSession.sparkContext.broadcast(number_filter(frequent.select(F.xxhash64("lang", "phrase"))))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, found in blocks(batches):
-            data = found.only(lang, known.value).packed()
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([data], pa.binary())], ["lang", "occurrences"])
+        return _relation((lang, found.only(lang, known.value)) for lang, found in _word_blocks(batches))
+
+    return computed_once(texts.mapInArrow(keep, RELATION))
 
-    return computed_once(source.mapInArrow(keep, RELATION))
+
+def longer_phrases(relation: DataFrame, rarest: int) -> DataFrame:
+    """The relation of phrases one word longer, without nearly all that occur less than ``rarest`` times."""
+    common = relation.sparkSession.sparkContext.broadcast(number_filter(common_buckets(relation, rarest)))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _relation((lang, found.pairs(lang).joined(common.value)) for lang, found in _stored_blocks(batches))
+
+    return relation.mapInArrow(join, RELATION)
 
 
 def mine_phrases(documents: DataFrame, rarest: int = RAREST) -> tuple[DataFrame, DataFrame]:
@@ -182,17 +247,20 @@ def mine_phrases(documents: DataFrame, rarest: int = RAREST) -> tuple[DataFrame,
     has ``lang``, ``phrase``, its number of ``words`` and ``n``, for phrases of up to ``LONGEST`` words
     that occur ``rarest`` times in the language and more; the second ``lang`` and ``n``.
     """
-    source, blocks = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), _word_blocks
-    found = []
-    for words in range(1, LONGEST + 1):
-        counts = count_phrases(source, blocks)
-        if words == 1:
-            counts = computed_once(counts)
-            totals = computed_once(counts.groupBy("lang").agg(F.sum("n").alias("n")))
-        frequent = computed_once(counts.where(F.col("n") >= rarest).select("lang", "phrase", F.lit(words).alias("words"), "n"))
-        found.append(frequent)
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+
+    def frequent(counts: DataFrame, words: int) -> DataFrame:
+        return computed_once(counts.where(F.col("n") >= rarest).select("lang", "phrase", F.lit(words).alias("words"), "n"))
+
+    counts = computed_once(count_phrases(texts, _word_blocks))
+    totals = computed_once(counts.groupBy("lang").agg(F.sum("n").alias("n")))
+    found = [frequent(counts, 1)]
+    relation = frequent_words(texts, found[0])
+    for words in range(2, LONGEST + 1):
+        relation = longer_phrases(relation, rarest)
         if words < LONGEST:
-            source, blocks = keep_frequent(source, blocks, frequent), _longer_blocks
+            relation = computed_once(relation)  # read by this count and twice by the next length
+        found.append(frequent(count_phrases(relation, _stored_blocks), words))
     phrases = found[0]
     for longer in found[1:]:
         phrases = phrases.unionByName(longer)

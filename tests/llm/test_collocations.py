@@ -56,7 +56,7 @@ def test_phrases_equal_a_count_of_all(spark, monkeypatch):
 def test_a_full_filter_changes_no_count(spark, monkeypatch):
     rows = made_up_texts(60)
     table = spark.createDataFrame(rows, "lang string, text string")
-    monkeypatch.setattr(mined, "frequent_filter", lambda phrases: mined.np.full(1 << 17, 255, "uint8"))
+    monkeypatch.setattr(mined, "number_filter", lambda numbers: mined.np.full(1 << 17, 255, "uint8"))
     assert sorted(map(tuple, mined.collocations(table, rarest=5).collect())) == expected(rows, 5, 2000)
 
 
