@@ -9,8 +9,10 @@ size follows the corpus up to ``MAX_FILTER_BYTES``; beyond that it keeps every n
 false answers become likelier.
 
 A pair's probability is interpolated with its word's.  How much the pair weighs depends on
-how often its first word was seen.  The weights are fitted on a fixed share of the distinct
-texts, as if each had not been counted; only a histogram of their tokens leaves the tasks.
+how often its first word was seen.  The weights are fitted on all distinct texts that were
+learnt, as if each had not been counted; only a histogram of their tokens leaves the tasks.
+Both that and the scores need no more of a text than the levels of its words and pairs, so
+every text is looked up in the filter once and its levels are kept, two bytes a token.
 
 Beside the model's score each text gets a plain score from exact word counts.  Counts of
 the ``MAX_BROADCAST_WORDS`` most frequent words are broadcast; the others are joined.
@@ -23,8 +25,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +41,13 @@ MAX_LEVEL = 64
 BITS_PER_ENTRY = 8
 PROBES = 5
 MAX_FILTER_BYTES = 512 << 20
-#: Parts in which the filter is built, by tasks of their own.
-SEGMENTS = 1024
+#: Parts in which n-grams are counted and the filter is built, by the first bits of a hash.
+SEGMENT_BITS = 10
+SEGMENTS = 1 << SEGMENT_BITS
 #: Exact word counts that are broadcast, 16 bytes each.
 MAX_BROADCAST_WORDS = 1_000_000
-#: One of so many distinct texts helps to fit the weights of pairs.
-TUNING_SHARE = 16
+#: Text that is looked up at once, in bytes.
+LOOKUP_BYTES = 4 << 20
 #: Steps of the histogram for each doubling of how much likelier a pair makes a token.
 RATIO_STEPS = 8
 #: The step of tokens whose pair was never seen.
@@ -71,18 +74,53 @@ def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, _mixed(_mixed(before) + tokens), bounds
 
 
-def count_tokens(texts: DataFrame, pairs: bool) -> DataFrame:
-    """Counts ``n`` of every distinct token, and of pairs if asked, by hash ``gram``."""
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def _summed(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of lists of them, and the sum of the counts of each."""
+    grams = pc.list_flatten(packed["grams"]).to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    grams = grams[order]
+    starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    n = pc.list_flatten(packed["n"]).to_numpy()[order].astype(np.int64)
+    return grams[starts], np.add.reduceat(n, starts) if len(n) else n
+
+
+def count_tokens(texts: DataFrame) -> DataFrame:
+    """Counts of all words, text ends and pairs of them: a row for each segment of hashes.
+
+    ``grams`` and ``n`` are the hashes of its words and ends and their exact counts, ``bits``
+    its part of the filter, which holds the pairs too.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 0)):
             tokens, closed, _ = text_tokens(batch.column(0))
-            grams, n = np.unique(np.concatenate([tokens, closed]) if pairs else tokens, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+            for pairs, grams in ((False, tokens), (True, closed)):
+                grams, n = np.unique(grams, return_counts=True)
+                # Hashes in order are in the order of their segments.
+                segment, starts = np.unique(_segments(grams), return_index=True)
+                bounds = np.append(starts, len(grams))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(segment), pa.array(np.full(len(segment), pairs)),
+                     _lists(grams.view(np.int64), bounds), _lists(n.astype(np.int32), bounds)],
+                    ["segment", "pairs", "grams", "n"],
+                )
+
+    def build(packed: pa.Table) -> pa.Table:
+        words, n = _summed(packed.filter(pc.invert(packed["pairs"])))
+        pairs, n_pairs = _summed(packed.filter(packed["pairs"]))
+        bits = filter_bits(np.concatenate([words, pairs]), np.concatenate([n, n_pairs]))
+        whole = np.array([0, len(words)])
+        return pa.table(
+            {"segment": packed["segment"][:1], "bits": pa.array([bits], pa.binary()),
+             "grams": _lists(words.view(np.int64), whole), "n": _lists(n, whole)}
+        )
 
-    found = texts.select("text").mapInArrow(count, "gram bigint, n bigint")
-    by_segment = found.withColumn("segment", F.pmod("gram", F.lit(SEGMENTS))).repartition("segment")
-    return by_segment.groupBy("segment", "gram").agg(F.sum("n").alias("n"))
+    found = texts.select("text").mapInArrow(count, "segment bigint, pairs boolean, grams array<bigint>, n array<int>")
+    return found.groupBy("segment").applyInArrow(build, "segment bigint, bits binary, grams array<bigint>, n array<bigint>")
 
 
 @dataclass(frozen=True)
@@ -111,7 +149,7 @@ class CountFilter:
 
 
 def _segments(grams: np.ndarray) -> np.ndarray:
-    return grams.view(np.int64) % SEGMENTS
+    return (grams >> np.uint64(64 - SEGMENT_BITS)).astype(np.int64)
 
 
 def _places(grams: np.ndarray, level: int | np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
@@ -133,23 +171,21 @@ def counts_of_levels() -> np.ndarray:
     return np.concatenate([[0], (edges[:-1] + np.maximum(edges[1:] - 1, edges[:-1])) / 2])
 
 
-def build_filter(counts: DataFrame) -> CountFilter:
-    """The filter of all counts; only its bits come to the driver, ``MAX_FILTER_BYTES`` at most."""
+def filter_bits(grams: np.ndarray, n: np.ndarray) -> bytes:
+    """The part of the filter that holds the n-grams of one segment, each at the level of its count."""
+    levels = level_of(n)
+    size = min(int(levels.sum()) * BITS_PER_ENTRY + 7 & ~7, MAX_FILTER_BYTES // SEGMENTS * 8)
+    entries = np.repeat(grams, levels)
+    level = np.arange(len(entries)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
+    held = np.zeros(size, bool)
+    for place in _places(entries, level, np.array(size)):
+        held[place] = True
+    return np.packbits(held, bitorder="little").tobytes()
+
 
-    def build(counted: pa.Table) -> pa.Table:
-        grams = counted["gram"].to_numpy().view(np.uint64)
-        levels = level_of(counted["n"].to_numpy())
-        size = min(int(levels.sum()) * BITS_PER_ENTRY + 7 & ~7, MAX_FILTER_BYTES // SEGMENTS * 8)
-        entries = np.repeat(grams, levels)
-        level = np.arange(len(entries)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-        held = np.zeros(size, bool)
-        for place in _places(entries, level, np.array(size)):
-            held[place] = True
-        bits = np.packbits(held, bitorder="little").tobytes()
-        return pa.table({"segment": counted["segment"][:1], "bits": pa.array([bits], pa.binary())})
-
-    parts = counts.groupBy("segment").applyInArrow(build, "segment bigint, bits binary").toArrow().to_pandas()
-    parts = parts.sort_values("segment")
+def join_filter(counts: DataFrame) -> CountFilter:
+    """The filter of all counts; only its bits come to the driver, ``MAX_FILTER_BYTES`` at most."""
+    parts = counts.select("segment", "bits").toArrow().to_pandas().sort_values("segment")
     sizes = np.zeros(SEGMENTS, np.int64)
     sizes[parts["segment"].to_numpy(np.int64)] = parts["bits"].map(len).to_numpy(np.int64) * 8
     return CountFilter(np.frombuffer(b"".join(parts["bits"]), np.uint8), np.cumsum(sizes) - sizes, sizes)
@@ -157,38 +193,37 @@ def build_filter(counts: DataFrame) -> CountFilter:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Quantised counts, and the number of tokens and of distinct ones."""
+    """Probabilities of tokens from the levels of their counts.
+
+    ``tokens`` and ``distinct`` are the number of tokens learnt and of distinct ones.  Levels
+    are those of whole texts that follow each other, so an end stands before each text.
+    """
 
-    counts: CountFilter
     tokens: int
     distinct: int
 
-    def _parts(self, tokens: np.ndarray, closed: np.ndarray, less: int = 0) -> tuple[np.ndarray, ...]:
+    def _parts(self, words: np.ndarray, pairs: np.ndarray, less: int = 0) -> tuple[np.ndarray, ...]:
         """Word probability, pair probability and level of the first token of each pair."""
         middle = np.maximum(counts_of_levels() - less, 0)
-        words, word_of = np.unique(np.append(tokens, _END), return_inverse=True)
-        pairs, pair_of = np.unique(closed, return_inverse=True)
-        level = self.counts.levels(words)[word_of]
-        before = np.concatenate([level[-1:], level[:-2]])
-        word = (middle[level[:-1]] + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
-        pair = middle[self.counts.levels(pairs)[pair_of]] / np.maximum(middle[before], 1)
-        return word, np.minimum(pair, 1.0), before
+        before = np.concatenate([words[-1:], words[:-1]])
+        word = (middle[words] + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
+        return word, np.minimum(middle[pairs] / np.maximum(middle[before], 1), 1.0), before
 
-    def log10(self, tokens: np.ndarray, closed: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Log-probability of each token after the one before it; texts follow each other.
+    def log10(self, words: np.ndarray, pairs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Log-probability of each token after the one before it.
 
         ``weights`` holds the weight of a pair for each level of its first token.
         """
-        word, pair, before = self._parts(tokens, closed)
+        word, pair, before = self._parts(words, pairs)
         weight = weights[before]
         return np.log10((1 - weight) * word + weight * pair)
 
-    def ratio_steps(self, tokens: np.ndarray, closed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def ratio_steps(self, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Level of each first token, and how much likelier the pair makes the second one.
 
         The tokens are taken as counted once too often.
         """
-        word, pair, before = self._parts(tokens, closed, less=1)
+        word, pair, before = self._parts(words, pairs, less=1)
         seen = pair > 0
         steps = np.full(len(word), _UNSEEN)
         steps[seen] = np.rint(RATIO_STEPS * np.log2(pair[seen] / word[seen]))
@@ -206,23 +241,32 @@ def fit_weights(level: np.ndarray, step: np.ndarray, n: np.ndarray) -> np.ndarra
     return weights
 
 
-def train_language_model(texts: DataFrame, words: DataFrame) -> tuple[Broadcast[LanguageModel], np.ndarray]:
-    """The broadcast model of all ``texts``, given their word counts, and its weights of pairs."""
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    counts = build_filter(count_tokens(texts, pairs=True))
-    model = texts.sparkSession.sparkContext.broadcast(LanguageModel(counts, *total))
+def _by_text(levels: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One byte for each token, as a binary value for each text."""
+    held = levels.astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(held)])
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, 0)):
-            tokens, closed, _ = text_tokens(batch.column(0))
-            found, n = np.unique(np.column_stack(model.value.ratio_steps(tokens, closed)), axis=0, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (found[:, 0], found[:, 1], n))], ["level", "step", "n"])
 
-    share = texts.where(F.pmod(F.xxhash64("text"), F.lit(TUNING_SHARE)) == 0).select("text").distinct()
-    steps = share.mapInArrow(measure, "level bigint, step bigint, n bigint").groupBy("level", "step").agg(F.sum("n").alias("n"))
+def _levels(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8)
+
+
+def train_weights(model: LanguageModel, learnt: DataFrame) -> np.ndarray:
+    """The weights of pairs from the levels of all learnt texts, copies of a text taken once."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                level, step = model.ratio_steps(_levels(batch.column(0)), _levels(batch.column(1)))
+                found, n = np.unique((level.astype(np.int64) << 32) + step, return_counts=True)
+                step = found.astype(np.int32).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (found - step >> 32, step, n))], ["level", "step", "n"])
+
+    texts = learnt.dropDuplicates(["text_hash"]).select("word_levels", "pair_levels")
+    steps = texts.mapInArrow(measure, "level bigint, step bigint, n bigint").groupBy("level", "step").agg(F.sum("n").alias("n"))
     # A row for each level and step: some thousands, however many texts there are.
     found = steps.orderBy("level", "step").toArrow()
-    return model, fit_weights(*(found[name].to_numpy() for name in ("level", "step", "n")))
+    return fit_weights(*(found[name].to_numpy() for name in ("level", "step", "n")))
 
 
 def _frequent(words: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -250,59 +294,63 @@ def score_texts(documents: DataFrame, learnt_from: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text",
-        F.coalesce(learnt_from, F.lit(False)).alias("learnt"),
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
+        F.coalesce(learnt_from, F.lit(False)).alias("learnt"), F.xxhash64("text").alias("text_hash"), "text",
     )
-    learnt = texts.where("learnt").select("row", "text")
-    words = computed_once(count_tokens(learnt, pairs=False))
-    model, weights = train_language_model(learnt, words)
-    least, grams, counts = _frequent(words)
-    train_tokens, distinct = model.value.tokens, model.value.distinct
+    counts = computed_once(count_tokens(texts.where("learnt")))
+    words = counts.select(F.inline(F.arrays_zip("grams", "n"))).toDF("gram", "n")
+    train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    model = LanguageModel(train_tokens, distinct)
+    least, *known_words = _frequent(words)
     scale = float(np.log10(train_tokens + ADDED * (distinct + 1)))
-    frequent = spark.sparkContext.broadcast((grams, counts))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = frequent.value
-        for batch in (part for whole in batches for part in slices(whole, 2)):
-            tokens, closed, bounds = text_tokens(batch.column(2))
-            at = np.minimum(np.searchsorted(grams, tokens), max(len(grams) - 1, 0))
-            known = grams[at] == tokens if len(grams) else np.zeros(len(tokens), bool)
-            base = np.zeros(len(tokens))
-            base[known] = np.log10(counts[at[known]] + ADDED) - scale
-            rows = batch.num_rows
-            # A text's own row meets any key: it asks for no word.
+    lookup = spark.sparkContext.broadcast((join_filter(counts), *known_words))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, grams, n = lookup.value
+        for batch in (part for whole in batches for part in slices(whole, 4, LOOKUP_BYTES)):
+            tokens, closed, bounds = text_tokens(batch.column(4))
+            found, place = np.unique(tokens, return_inverse=True)
+            at = np.minimum(np.searchsorted(grams, found), max(len(grams) - 1, 0))
+            known = grams[at] == found if len(grams) else np.zeros(len(found), bool)
+            base = np.full(len(found), np.log10(ADDED) - scale)
+            base[known] = np.log10(n[at[known]] + ADDED) - scale
+            pairs, pair_place = np.unique(closed, return_inverse=True)
+            known_tokens = known[place]
+            asked = np.concatenate([[0], np.cumsum(~known_tokens)])[bounds]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), batch.column(0), pa.array(np.zeros(rows, np.int64)),
-                 pa.array(np.diff(bounds)), pa.array(sums_by_text(known.astype(np.int64), bounds)),
-                 pa.array(sums_by_text(base, bounds)), pa.array(sums_by_text(model.value.log10(tokens, closed, weights), bounds))],
-                names,
-            )
-            owner = np.repeat(np.arange(rows), np.diff(bounds))[~known]
-            asked = np.unique(np.rec.fromarrays([owner, tokens[~known].view(np.int64)]), return_counts=True)
-            owner, times = pa.array(asked[0]["f0"]), asked[1]
-            nothing = pa.array(np.zeros(len(times), np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(asked[0]["f1"].copy()),
-                 pa.array(times), nothing, nothing, nothing.cast("double"), nothing.cast("double")],
+                [*batch.columns[:4], pa.array(np.diff(bounds)), pa.array(sums_by_text(known_tokens.astype(np.int64), bounds)),
+                 pa.array(sums_by_text(base[place], bounds)), _by_text(held.levels(found)[place], bounds),
+                 _by_text(held.levels(pairs)[pair_place], bounds), _lists(tokens[~known_tokens].view(np.int64), asked)],
                 names,
             )
 
-    names = "row doc_id gram times n_tokens n_known base_score score".split()
-    kinds = ["bigint"] * 6 + ["double"] * 2
-    parts = texts.select("row", "doc_id", "text").mapInArrow(score, ", ".join(map(" ".join, zip(names, kinds))))
-    rare = words.where(F.col("n") < least).select("gram", "n")
-    parts = parts.join(rare, "gram", "left")
-    asked = F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + ADDED) - scale)
-    return (
-        parts.groupBy("row", "doc_id")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(F.col("n").isNull(), 0).otherwise(F.col("times"))).alias("n_known"),
-            F.lit(int(train_tokens)).cast("bigint").alias("train_tokens"),
-            F.sum(F.col("base_score") + asked).alias("base_score"),
-            F.sum("score").alias("score"),
-        )
-        .drop("row")
+    names = "row doc_id learnt text_hash n_tokens n_known base_score word_levels pair_levels asked".split()
+    kinds = "bigint bigint boolean bigint bigint bigint double binary binary array<bigint>".split()
+    found = computed_once(texts.mapInArrow(look_up, ", ".join(map(" ".join, zip(names, kinds)))))
+    weights = train_weights(model, found.where("learnt"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = model.log10(_levels(batch.column(5)), _levels(batch.column(6)), weights)
+            bounds = np.concatenate([[0], np.cumsum(batch.column(2).to_numpy())]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sums_by_text(tokens, bounds))], scored)
+
+    scored = "row doc_id n_tokens n_known base_score score".split()
+    scores = found.select(*scored[:-1], "word_levels", "pair_levels").mapInArrow(
+        score, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    )
+    # Words too rare to be broadcast: the plain score took them as never seen.
+    rare = words.where(F.col("n") < least)
+    seen = found.select("row", F.explode("asked").alias("gram")).join(rare, "gram").groupBy("row").agg(
+        F.count("*").alias("seen"), F.sum(F.log10((F.col("n") + ADDED) / ADDED)).alias("gain")
+    )
+    return scores.join(seen, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
+        F.lit(int(train_tokens)).cast("bigint").alias("train_tokens"),
+        (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
+        "score",
     )
 
 
