@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlog.functions.times import utc_date, utc_hour_start
 from fleetlog.operators.envelopes import IDENTITY, accepted_readings
-from fleetlog.operators.logs import RECORD_ID, distinct_records, records_id
+from fleetlog.operators.logs import RECORD_ID, distinct_records, evenly_spread, records_id
 from fleetlog.operators.offsets import resume
 from fleetlog.plans.devices import StateKind, StateTables, merge_batch, seed_state
 from fleetlog.plans.history import HISTORY_GROUP, HistoryTables, ingest_batch
@@ -66,7 +66,8 @@ def start_history_stream(
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         ingest_batch(
-            spark, batch, tables, f"epoch-{epoch_id}", after_data_write=after_data_write, monotonic_offsets=True, append=True
+            spark, evenly_spread(batch), tables, f"epoch-{epoch_id}",
+            after_data_write=after_data_write, monotonic_offsets=True, append=True,
         )
 
     return _start(log_stream, process, checkpoint, trigger, "history_stream")
@@ -162,7 +163,7 @@ def start_hourly_counts(
     """
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        acc = accepted_readings(batch).select(
+        acc = accepted_readings(evenly_spread(batch)).select(
             *RECORD_ID,
             *IDENTITY,
             event_hour(F.col("event_time")).alias("event_hour"),

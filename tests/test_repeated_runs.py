@@ -75,6 +75,23 @@ def test_streams_with_a_new_checkpoint_keep_new_records(spark, tmp_path):
     assert read_counts(spark, hourly).agg(F.sum("records")).first()[0] == 6
 
 
+def test_several_tasks_parse_a_batch_of_one_file(spark, tmp_path):
+    source, tables = str(tmp_path / "log"), HistoryTables(str(tmp_path / "tables"))
+    readings(spark, 9).coalesce(1).write.parquet(source)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        stream = spark.readStream.schema(LOG_SCHEMA).parquet(source)
+        query = start_history_stream(spark, stream, tables, str(tmp_path / "checkpoint"), trigger="1 second")
+        query.processAllAvailable()
+        query.stop()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(spark.read.parquet(f"{tables.outcomes}/*").inputFiles()) > 1
+    assert read_appended_history(spark, tables.history).count() == 9
+
+
 @contextmanager
 def failing_to_publish(monkeypatch):
     """A merge in this block is staged and then breaks off."""
