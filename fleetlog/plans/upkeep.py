@@ -9,17 +9,19 @@ from pyspark.sql import types as T
 from fleetlog.functions.times import parse_utc_time, utc_date
 from fleetlog.operators.envelopes import HISTORY_VALUES, IDENTITY, parse_envelopes
 from fleetlog.operators.history import reduce_history
-from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, records_id, with_arrival
+from fleetlog.operators.logs import ARRIVAL_COLUMNS, RECORD_ID, arrival_order, evenly_spread, records_id, with_arrival
 from fleetlog.plans.devices import arrival_days, arrived_on
 from fleetlog.plans.history import (
     HISTORY_JOB,
     STORED_HISTORY_SCHEMA,
     HistoryTables,
+    compact_history,
     ingest_batch,
     merge_readings,
     run_history_ingest,
 )
 from fleetlog.session import new_work_dir
+from fleetlog.sinks.files import is_complete
 from fleetlog.sinks.rejects import read_rejects, release
 from fleetlog.sinks.tables import read_stored, stage_once
 from fleetlog.sources.tables import envelope_log, offset_ledger
@@ -38,12 +40,22 @@ def ingest_by_day(spark: SparkSession, log: DataFrame, tables: HistoryTables) ->
 
     ``inserted`` and ``replaced`` count reading identities that the table lacked and had.  A day
     that runs again replaces its own rows by equal ones and inserts none.
+
+    A day's readings fall on several event dates, so each run appends its rows instead of
+    rewriting those dates, and the replaced versions are dropped once, after the last day.  If the
+    days break off, ``read_appended_history`` reads the table, and the next call tidies it.
     """
-    runs = []
+    runs, rows = [], 0
+    if is_complete(spark, tables.history):
+        tables.settle(spark)
+        rows = read_stored(spark, tables.history, STORED_HISTORY_SCHEMA).select(*IDENTITY).distinct().count()
     for day in arrival_days(log):
-        done = ingest_batch(spark, log.where(arrived_on(day)), tables, day.isoformat(), report=True)
-        rows = read_stored(spark, tables.history, STORED_HISTORY_SCHEMA).count()
+        batch = evenly_spread(log.where(arrived_on(day)))
+        done = ingest_batch(spark, batch, tables, day.isoformat(), append=True, report=True)
+        rows += done.inserted
         runs.append((day, done.records, done.rejected, done.inserted, done.replaced, done.event_dates, rows))
+    if runs:
+        compact_history(spark, tables)
     return spark.createDataFrame(runs, RUN_SCHEMA)  # one row per day
 
 

@@ -9,8 +9,9 @@ from fleetlog.plans.history import HISTORY_JOB, STORED_HISTORY_SCHEMA, read_hist
 from fleetlog.plans.upkeep import ingest_by_day, replay_bad_times
 from fleetlog.plans.history import HistoryTables
 from fleetlog.plans.warehouse import load_warehouse, read_warehouse
+from fleetlog.sinks.files import committed_dirs
 from fleetlog.sinks.rejects import read_rejects
-from fleetlog.sinks.tables import read_stored
+from fleetlog.sinks.tables import MERGE, read_stored
 from tests.logs import at, envelope, ledger, log
 
 
@@ -71,6 +72,17 @@ def test_a_day_that_runs_again_inserts_nothing(spark, tmp_path):
     assert read_stored(spark, tables.history, STORED_HISTORY_SCHEMA).count() == 3
 
 
+def test_days_rewrite_no_stored_rows_until_the_last_one(spark, tmp_path):
+    tables = HistoryTables(str(tmp_path))
+    same, other = "2026-03-01 10:00:00", "2026-03-02 10:00:00"
+    rows = [("h", 0, i, 1440 * i, "d1", envelope(code=c, device_time=t, name=f"n{i}"))
+            for i, (c, t) in enumerate([("a", same), ("b", same), ("a", same), ("c", other), ("c", "bad")])]
+    report = [tuple(row)[1:] for row in ingest_by_day(spark, log(spark, rows), tables).collect()]
+    assert report == [(1, 0, 1, 0, 1, 1), (1, 0, 1, 0, 1, 2), (1, 0, 0, 1, 1, 2), (1, 0, 1, 0, 1, 3), (1, 1, 0, 0, 0, 3)]
+    assert {row.data_code: row.data_name for row in read_history(spark, tables.history).collect()} == {"a": "n2", "b": "n1", "c": "n3"}
+    assert len(committed_dirs(spark, tables.staging, MERGE)) == 1
+
+
 def test_a_load_keeps_equal_rows_and_moves_replaced_ones(spark, tmp_path):
     first, second = "2026-03-01 10:00:00", "2026-03-05 10:00:00"
     loaded = timed(spark, (0, "a", first, first, "x"), (1, "b", first, first, "x"), (2, "c", first, second, "x"))
