@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlog.operators.joins import bounded_broadcast
+from fleetlog.operators.latest import rank_by_time
 from fleetlog.session import checkpoint_root
 from fleetlog.sinks.files import committed_dirs, exists, is_complete, mark
 
@@ -27,6 +28,10 @@ from fleetlog.sinks.files import committed_dirs, exists, is_complete, mark
 MAX_TOUCHED_PARTITIONS = 100_000
 # Tasks that can write one hash bucket at the same time.
 TASKS_PER_PARTITION = 64
+# Column that says which of a partition's tasks writes a row.
+SHARE = "__share"
+# Column that ranks the rows of one key.
+RANK = "__rank"
 # Starts the name of a staged copy.
 MERGE = "merge-"
 # Marks a staged copy whose rows are in the table.
@@ -42,18 +47,16 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
-def write_partitioned(
+def laid_out(
     df: DataFrame,
-    path: str,
-    partition_by: str | Sequence[str],
+    partitions: Sequence[str],
     cluster_by: Sequence[str] = (),
-    dynamic: bool = False,
     by_range: bool = True,
-    reshuffle: bool = True,
-    append: bool = False,
     files: DataFrame | None = None,
-) -> None:
-    """Write ``df`` partitioned by ``partition_by``, or add it to what is there with ``append``.
+    key: Sequence[str] = (),
+    newest: Sequence[str] = (),
+) -> DataFrame:
+    """``df`` as tasks write it into ``partitions``: moved once and sorted once.
 
     With ``by_range`` rows are range-partitioned on the partition columns and
     ``cluster_by``, so a large partition (one busy day) is split over many
@@ -61,24 +64,51 @@ def write_partitioned(
     (tight min/max statistics for pushdown).  Otherwise rows are hashed on the
     partition column and a share of ``cluster_by``: right for hash buckets, of
     which a small one is written by one task and a large one by several.
-    Rows are sorted within tasks either way.  ``reshuffle=False`` writes rows
-    as they are laid out, for input that is already clustered (a staged copy).
+    Rows are sorted within tasks either way.
     ``files`` has the partition columns and ``files``, and sets into how many files at most
     the rows of each partition go; evenly spread, they are not clustered between files.
+
+    With ``key``, which begins with ``cluster_by``, each partition keeps of every key only
+    the row with the greatest ``newest`` columns.  Rows of one key meet in the task that
+    writes them, so that takes no shuffle or sort of its own.
     """
-    partitions = _names(partition_by)
     order = [*partitions, *cluster_by]
-    if not reshuffle:
-        shaped = df
-    elif files is not None:
-        placed = df.join(bounded_broadcast(files, MAX_TOUCHED_PARTITIONS), partitions, "left")
-        share = F.pmod(F.xxhash64(*(cluster_by or partitions)), F.coalesce("files", F.lit(1)))
-        shaped = placed.repartition(*map(F.col, partitions), share).sortWithinPartitions(*order).select(*df.columns)
-    elif by_range:
-        shaped = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
+    same = [*partitions, *key]
+    if by_range and files is None:
+        placed = df.repartitionByRange(*[F.col(c) for c in order])
     else:
-        share = F.pmod(F.xxhash64(*(cluster_by or partitions)), F.lit(TASKS_PER_PARTITION))
-        shaped = df.repartition(*map(F.col, partitions), share).sortWithinPartitions(*order)
+        placed, shares = df, F.lit(TASKS_PER_PARTITION)
+        if files is not None:
+            placed = df.join(bounded_broadcast(files, MAX_TOUCHED_PARTITIONS), partitions, "left")
+            shares = F.coalesce("files", F.lit(1))
+        share = F.pmod(F.xxhash64(*(cluster_by or partitions)), shares)
+        placed = placed.withColumn(SHARE, share).repartition(*partitions, SHARE)
+        same.append(SHARE)  # a function of the key; naming it shows Spark that the rows are together
+    if key:
+        placed = rank_by_time(placed, same, [F.col(c).desc() for c in newest], 1, RANK)
+    return placed.sortWithinPartitions(*order).select(*df.columns)
+
+
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    partition_by: str | Sequence[str],
+    cluster_by: Sequence[str] = (),
+    dynamic: bool = False,
+    by_range: bool = True,
+    reshuffle: bool = True,
+    append: bool = False,
+    files: DataFrame | None = None,
+    key: Sequence[str] = (),
+    newest: Sequence[str] = (),
+) -> None:
+    """Write ``df`` partitioned by ``partition_by``, or add it to what is there with ``append``.
+
+    Rows are moved and sorted as :func:`laid_out` says.  ``reshuffle=False`` writes them
+    as they come, for input that is already clustered (a staged copy).
+    """
+    partitions = _names(partition_by)
+    shaped = laid_out(df, partitions, cluster_by, by_range, files, key, newest) if reshuffle else df
     writer = shaped.write.mode("append" if append else "overwrite").partitionBy(*partitions)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -126,6 +156,8 @@ def upsert_partitions(
     touched_bound: int | None = None,
     rows_move: bool = False,
     files: DataFrame | None = None,
+    key: Sequence[str] = (),
+    newest: Sequence[str] = (),
 ) -> None:
     """Replace the ``touched`` partitions of ``target`` with ``combine(existing)``.
 
@@ -136,12 +168,13 @@ def upsert_partitions(
     as a bucket count); within the broadcast limit it saves the size check.
     ``staging`` is the table's folder for staged copies.  A copy is already
     clustered, so publishing it moves no rows between tasks.  ``rows_move`` says that a
-    merge can leave a partition without rows, which is then emptied.  ``files`` is as for
-    :func:`write_partitioned`.
+    merge can leave a partition without rows, which is then emptied.  ``files``, ``key`` and
+    ``newest`` are as for :func:`laid_out`.
     """
     partitions = _names(partition_by)
     if not is_complete(spark, target):
-        write_partitioned(combine(None).select(*schema.fieldNames()), target, partitions, cluster_by, by_range=by_range)
+        rows = combine(None).select(*schema.fieldNames())
+        write_partitioned(rows, target, partitions, cluster_by, by_range=by_range, key=key, newest=newest)
         return
     publish_staged(spark, target, schema, partitions, staging)
     name = f"{MERGE}{uuid.uuid4().hex}"
@@ -154,7 +187,9 @@ def upsert_partitions(
         keys = bounded_broadcast(touched, MAX_TOUCHED_PARTITIONS)
     existing = read_stored(spark, target, schema).join(keys, partitions, "left_semi")
     merged = combine(existing).select(*schema.fieldNames())
-    write_partitioned(merged, f"{staging}/{name}", partitions, cluster_by, by_range=by_range, files=files)
+    write_partitioned(
+        merged, f"{staging}/{name}", partitions, cluster_by, by_range=by_range, files=files, key=key, newest=newest
+    )
     publish_staged(spark, target, schema, partitions, staging)
 
 

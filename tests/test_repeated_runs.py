@@ -153,6 +153,20 @@ def test_several_tasks_write_one_bucket(spark, tmp_path):
     assert len(list((tmp_path / "state" / "bucket=1").glob("*.parquet"))) > 1
 
 
+@pytest.mark.parametrize("layout", ["range", "hash", "files"])
+def test_newest_rows_are_chosen_where_they_are_written(spark, layout):
+    rows = [("a", 1, "x", 1, "old"), ("a", 1, "x", 3, "new"), ("a", 1, "x", None, "undated"), ("a", 1, "y", 2, "other")]
+    rows += [("b", 1, "x", 2, "b"), ("a", None, "x", 1, "old"), ("a", None, "x", 2, "new"), ("a", 2, "x", None, "undated")]
+    df = spark.createDataFrame(rows, "day string, entity int, code string, seen int, name string")
+    files = spark.createDataFrame([("a", 3)], "day string, files int") if layout == "files" else None
+    found = sinks.laid_out(df, ["day"], ["entity"], layout == "range", files, ["entity", "code"], ["seen"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange rangepartitioning") + plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
+    assert sorted((r.day, r.entity or 0, r.code, r.name) for r in found.collect()) == [
+        ("a", 0, "x", "new"), ("a", 1, "x", "new"), ("a", 1, "y", "other"), ("a", 2, "x", "undated"), ("b", 1, "x", "b"),
+    ]
+
+
 def dated(spark, offset, *days, code="sn", name="temp"):
     times = [f"2026-03-{day:02d} 10:00:00" for day in days]
     rows = [("h", 0, offset + i, offset + i, "d1", envelope(code=code, name=name, device_time=t)) for i, t in enumerate(times)]
